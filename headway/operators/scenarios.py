@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 from headway.operators.distribution import distribution_from_events, range_events, wait_quantiles
 from headway.schemas import WAIT_RANGE
 
-ZERO = F.lit(0).cast("bigint")
+
+def _zero() -> Column:
+    return F.lit(0).cast("bigint")
 
 
 def sorted_offsets(c: str | Column = "arrival_offsets") -> Column:
@@ -27,8 +29,8 @@ def sorted_offsets(c: str | Column = "arrival_offsets") -> Column:
 def offset_wait_ranges(offsets: Column, period: Column) -> Column:
     """``[max(0, ai - L), ai - a(i-1)]`` per offset, a0 = 0, in order."""
     return F.transform(offsets, lambda a, i: F.struct(
-        F.greatest(ZERO, a - period).alias("lo"),
-        (a - F.when(i == 0, ZERO).otherwise(F.element_at(offsets, i))).alias("hi"),
+        F.greatest(_zero(), a - period).alias("lo"),
+        (a - F.when(i == 0, _zero()).otherwise(F.element_at(offsets, i))).alias("hi"),
     )).cast(T.ArrayType(WAIT_RANGE))
 
 
@@ -38,9 +40,9 @@ def offset_average_wait(offsets: Column, period: Column) -> Column:
     NULL for an empty pattern.
     """
     gaps = F.aggregate(
-        F.transform(offsets, lambda a, i: a - F.when(i == 0, ZERO).otherwise(F.element_at(offsets, i))),
-        ZERO, lambda acc, g: acc + g * g)
-    over = F.greatest(ZERO, F.element_at(offsets, -1) - period)
+        F.transform(offsets, lambda a, i: a - F.when(i == 0, _zero()).otherwise(F.element_at(offsets, i))),
+        _zero(), lambda acc, g: acc + g * g)
+    over = F.greatest(_zero(), F.element_at(offsets, -1) - period)
     value = (gaps - over * over).cast("double") / (period * 2).cast("double")
     return F.when(F.size(offsets) > 0, value)
 
@@ -56,10 +58,10 @@ def wait_curve_vertices(offsets: Column, period: Column) -> Column:
         return F.struct(time.alias("time"), wait.alias("wait"), (time > period).alias("_after"))
 
     def prev(a: Column, i: Column) -> Column:
-        return F.when(i == 0, ZERO).otherwise(F.element_at(offsets, i))
+        return F.when(i == 0, _zero()).otherwise(F.element_at(offsets, i))
 
     peaks = F.transform(offsets, lambda a, i: vertex(prev(a, i), a - prev(a, i)))
-    troughs = F.transform(offsets, lambda a, i: vertex(a, ZERO))
+    troughs = F.transform(offsets, lambda a, i: vertex(a, _zero()))
     last = F.element_at(offsets, -1)
     boundary = F.when(
         (F.size(offsets) > 0) & (last > period),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from headway.functions.labels import route_short_name
 
-SERVICE = F.struct(F.col("service_id"), F.col("trip_headsign"))
 
 
 def scheduled_stop_visits(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
@@ -31,7 +30,7 @@ def route_stop_services(visits: DataFrame) -> DataFrame:
     group together, and a NULL headsign is a value of its own.
     """
     return visits.groupBy("route_id", "direction_id", "stop_id").agg(
-        F.array_sort(F.collect_set(SERVICE)).alias("services"),
+        F.array_sort(F.collect_set(F.struct(F.col("service_id"), F.col("trip_headsign")))).alias("services"),
         F.count(F.lit(1)).alias("visits"),
     ).withColumn("route_short_name", route_short_name("route_id")).select(
         "route_id", "direction_id", "stop_id", "route_short_name", "services", "visits")
