@@ -431,3 +431,57 @@ def scenario_wait_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     _s(spark)
     return scenarios.scenario_wait_summary(Tables(spark, data_dir).arrival_offsets)
+
+
+# ---------------------------------------------------------------- static schedule
+
+def static_schedule_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the five schedule tables as snapshots (loaded twice: the second replaces the first)."""
+    _s(spark)
+    from headway.plans.schedule_load import load_static_schedule
+
+    t = Tables(spark, data_dir)
+    names = ["gtfs_routes", "gtfs_stops", "gtfs_shapes", "gtfs_trips", "gtfs_stop_times"]
+    out = run_dir(spark, "static_schedule")
+    load_static_schedule(spark, {n: getattr(t, n) for n in names}, out)
+    return load_static_schedule(spark, {n: getattr(t, n) for n in names}, out)
+
+
+# ---------------------------------------------------------------- incremental loading
+
+def feed_catch_up(spark: SparkSession, data_dir: str, loaded_through: dt.date = dt.date(2024, 11, 3),
+                  today: dt.date = dt.date(2024, 11, 12), first_date: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Resume the daily loader on histories holding the files through ``loaded_through``."""
+    _s(spark)
+    from headway.plans.catch_up import catch_up, initial_load
+
+    t = Tables(spark, data_dir)
+    folder = run_dir(spark, "feed_catch_up")
+    before = F.col("feed_date") <= F.lit(loaded_through)
+    initial_load(spark, t.feed_trips.where(before), t.feed_stop_times.where(before), folder)
+    return catch_up(spark, t.feed_trips, t.feed_stop_times, folder, today, first_date)
+
+
+def incremental_hourly_refresh(spark: SparkSession, data_dir: str, built_through: dt.date = dt.date(2024, 11, 6),
+                               last_day: dt.date = dt.date(2024, 11, 10)) -> DataFrame:
+    """Hourly table kept current day by day after a build over the files through ``built_through``."""
+    _s(spark)
+    from headway.plans.catch_up import initial_load
+    from headway.plans.refresh import apply_batch, read_hourly, write_hourly
+    from headway.sources.sinks import replace_table
+
+    t = Tables(spark, data_dir)
+    folder = run_dir(spark, "incremental_hourly_refresh")
+    before = F.col("feed_date") <= F.lit(built_through)
+    state = initial_load(spark, t.feed_trips.where(before), t.feed_stop_times.where(before), folder)
+    dim = replace_table(build.stops_cleaned_frame(spark, data_dir), f"{folder}/stops_cleaned")
+    hourly_path = f"{folder}/hourly_avg_wait_time"
+    arrivals = arr.build_route_stop_arrivals(spark.read.parquet(state.stop_history),
+                                             spark.read.parquet(state.trip_history), dim)
+    write_hourly(waits.hourly_waits(arrivals), hourly_path)
+    day = built_through + dt.timedelta(days=1)
+    while day <= last_day:
+        on_day = F.col("feed_date") == F.lit(day)
+        apply_batch(spark, state, dim, hourly_path, t.feed_trips.where(on_day), t.feed_stop_times.where(on_day))
+        day += dt.timedelta(days=1)
+    return read_hourly(spark, hourly_path)

@@ -84,3 +84,11 @@ TABLES = {
 }
 
 WAIT_RANGE = T.StructType([T.StructField("lo", L, True), T.StructField("hi", L, True)])
+
+# Stored hourly wait table (partitioned by arrival_date).
+HOURLY_TABLE = _struct(
+    ("route_id", S), ("stop_id", S), ("stop_name", S), ("stop_name_full", S), ("arrival_date", D),
+    ("start_timestamp", TS), ("period_seconds", L), ("arrivals_in_period", T.ArrayType(TS)),
+    ("next_arrival_after_period", TS), ("num_arrivals", L), ("avg_wait_seconds", DBL),
+    ("wait_time_ranges", T.ArrayType(WAIT_RANGE)),
+)
