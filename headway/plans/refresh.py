@@ -35,12 +35,14 @@ from headway.sources.sinks import materialize, replace_partitions
 HOUR = "_hour"
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
+def _match(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join on ``cols`` where NULL matches NULL (a NULL route is a series of its own)."""
+    keyed = right.select(*[F.col(c).alias(f"_key_{c}") for c in cols])
+    cond: Column | None = None
     for c in cols:
-        part = left[c].eqNullSafe(right[c])
+        part = F.col(c).eqNullSafe(F.col(f"_key_{c}"))
         cond = part if cond is None else cond & part
-    return cond
+    return left.join(keyed, cond, how)
 
 
 def touched_hours(stop_keys: DataFrame | None, added_trips: DataFrame | None, stops: DataFrame | None,
@@ -82,16 +84,16 @@ def refresh_hourly(spark: SparkSession, hourly_path: str, touched: DataFrame, ne
     stop_slice = new_stops.withColumn(HOUR, hour_of).join(
         needed.select("stop_id", HOUR).distinct(), ["stop_id", HOUR], "left_semi").drop(HOUR)
     enriched = arr.enrich_arrivals(stop_slice, new_trips, dimension).withColumn(HOUR, hour_of)
-    window = enriched.join(needed, _null_safe(enriched, needed, [*SERIES_KEYS, HOUR]), "left_semi").drop(HOUR)
+    window = _match(enriched, needed, [*SERIES_KEYS, HOUR], "left_semi").drop(HOUR)
     fresh = waits.hourly_waits(arr.neighbor_arrivals(window, bucket_seconds=period), period=period,
                                max_gap=max_gap, tz=tz)
     fresh = fresh.withColumn(HOUR, epoch("start_timestamp"))
-    fresh = materialize(fresh.join(affected, _null_safe(fresh, affected, [*SERIES_KEYS, HOUR]), "left_semi"))
+    fresh = materialize(_match(fresh, affected, [*SERIES_KEYS, HOUR], "left_semi"))
 
     dates = affected.select(local_date(instant(F.col(HOUR)), tz).alias("arrival_date")).distinct()
     old = spark.read.schema(HOURLY_TABLE).parquet(hourly_path)
     old_in_dates = old.join(dates, "arrival_date", "left_semi").withColumn(HOUR, epoch("start_timestamp"))
-    kept = old_in_dates.join(affected, _null_safe(old_in_dates, affected, [*SERIES_KEYS, HOUR]), "left_anti")
+    kept = _match(old_in_dates, affected, [*SERIES_KEYS, HOUR], "left_anti")
     rewritten = materialize(kept.unionByName(fresh).drop(HOUR).select(*waits.HOURLY_COLUMNS))
     replace_partitions(rewritten, hourly_path, ["arrival_date"])
     return fresh.drop(HOUR)
