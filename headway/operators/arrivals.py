@@ -9,11 +9,10 @@ A plain window over the whole series would put a busy platform's full history
 into one task.  Instead the lookup runs per (series, hour): the previous
 arrival of an hour's first train is the last arrival of the previous non-empty
 hour, and the next arrival of its last train is the first arrival of the next
-one.  Those two values come from a small per-hour summary (bounded by the
-number of hours, not trains) and enter each hour's window as sentinel rows, so
-plain ``lag``/``lead`` return the right neighbors everywhere.  The hourly
-aggregation that follows groups by the same (series, hour) keys and reuses the
-window's shuffle.
+one.  Those two values come from a small per-hour summary, whose per-series
+window is bounded by the number of hours rather than trains.  The hourly
+aggregation that follows groups by the same (series, hour) columns and reuses
+the window's shuffle.
 """
 
 from __future__ import annotations
@@ -27,6 +26,9 @@ from headway.config import MAX_GAP_SECONDS, PERIOD_SECONDS, SERIES_KEYS, TIME_ZO
 from headway.functions.timecols import epoch, instant, local_date, period_start
 
 BUCKET = "_period_start"
+SERIES = "_series"
+# Bucket of rows without a time: after every real hour.
+NULL_BUCKET = 2 ** 62
 
 ARRIVAL_COLUMNS = ["route_id", "stop_id", "trip_uid", "trip_id", "direction_id", "start_time", "track",
                    "arrival_time", "departure_time", "last_observed", "marked_past", "stop_name",
@@ -55,32 +57,42 @@ def neighbor_arrivals(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, time_col
     """Previous and next ``time_col`` of each row within its series, however far away.
 
     Order within a series is by time ascending with NULL last, then by
-    ``tiebreak``.  Rows with a NULL time are ordered after all others: the
-    first of them sees the series' last arrival as previous.  The result keeps
-    the bucket column ``_period_start`` (epoch seconds of the row's hour) so a
-    following aggregation by (series, hour) needs no new shuffle.
+    ``tiebreak``; rows with a NULL time form the last bucket, and the first of
+    them sees the series' last arrival as previous.  The input is read once:
+    one window per (series, hour) gives the neighbors inside the hour and
+    marks each hour's first and last rows, and the per-hour summary supplies
+    the neighbors across hours.  The result keeps the series struct
+    ``_series`` and the hour ``_period_start`` (epoch seconds) with the
+    partitioning on them, so an aggregation by (series, hour) needs no new
+    shuffle.
     """
     keys = list(keys)
     t = epoch(time_col)
-    rows = df.withColumns({"_t": t, BUCKET: period_start(t, bucket_seconds), "_kind": F.lit(1)})
-
-    per_bucket = rows.groupBy(*keys, BUCKET).agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
-    across = Window.partitionBy(*keys).orderBy(F.col(BUCKET).asc_nulls_last())
-    bounds = per_bucket.select(*keys, BUCKET, F.lag("_hi").over(across).alias("_before"),
+    rows = df.withColumns({
+        SERIES: F.struct(*[F.col(k) for k in keys]),
+        "_t": t,
+        BUCKET: F.coalesce(period_start(t, bucket_seconds), F.lit(NULL_BUCKET)),
+    })
+    within = Window.partitionBy(SERIES, BUCKET).orderBy(
+        F.col("_t").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak])
+    rows = rows.withColumns({
+        "_lag": F.lag("_t").over(within),
+        "_lead": F.lead("_t").over(within),
+        "_first": F.row_number().over(within) == 1,
+        "_last": F.lead(F.lit(1)).over(within).isNull(),
+    })
+    # Built from each hour's first and last rows, so it reads the window's
+    # already shuffled rows instead of evaluating the input a second time.
+    edges = rows.where(F.col("_first") | F.col("_last"))
+    per_bucket = edges.groupBy(SERIES, BUCKET).agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
+    across = Window.partitionBy(SERIES).orderBy(BUCKET)
+    bounds = per_bucket.select(SERIES, BUCKET, F.lag("_hi").over(across).alias("_before"),
                                F.lead("_lo").over(across).alias("_after"))
-    before = bounds.where(F.col("_before").isNotNull()).select(
-        *keys, BUCKET, F.col("_before").alias("_t"), F.lit(0).alias("_kind"))
-    after = bounds.where(F.col("_after").isNotNull()).select(
-        *keys, BUCKET, F.col("_after").alias("_t"), F.lit(2).alias("_kind"))
-
-    stacked = rows.unionByName(before, allowMissingColumns=True).unionByName(after, allowMissingColumns=True)
-    within = Window.partitionBy(*keys, BUCKET).orderBy(
-        F.col("_t").asc_nulls_last(), F.col("_kind"), *[F.col(c).asc_nulls_last() for c in tiebreak])
-    out = stacked.select(
-        "*", F.lag("_t").over(within).alias("_prev"), F.lead("_t").over(within).alias("_next"))
-    return out.where(F.col("_kind") == 1).withColumns(
-        {prev_col: instant("_prev"), next_col: instant("_next")}
-    ).drop("_t", "_kind", "_prev", "_next")
+    out = rows.join(bounds, [SERIES, BUCKET], "left")
+    return out.withColumns({
+        prev_col: instant(F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_lag"))),
+        next_col: instant(F.when(F.col("_last"), F.col("_after")).otherwise(F.col("_lead"))),
+    }).drop("_t", "_lag", "_lead", "_first", "_last", "_before", "_after")
 
 
 def censor_long_gaps(df: DataFrame, max_gap: int = MAX_GAP_SECONDS, time_col: str = "arrival_time",

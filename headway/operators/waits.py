@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from headway.config import MAX_GAP_SECONDS, PERIOD_SECONDS, SERIES_KEYS, TIME_ZONE
 from headway.functions.timecols import epoch, instant, local_date, period_start
-from headway.operators.arrivals import BUCKET, censor_long_gaps
+from headway.operators.arrivals import BUCKET, SERIES, censor_long_gaps
 from headway.schemas import WAIT_RANGE
 
 HOURLY_COLUMNS = ["route_id", "stop_id", "stop_name", "stop_name_full", "arrival_date", "start_timestamp",
@@ -69,10 +69,12 @@ def hourly_waits(arrivals: DataFrame, keys: Sequence[str] = SERIES_KEYS, period:
     rows = arrivals.where(F.col("arrival_time").isNotNull())
     if BUCKET not in rows.columns or period != PERIOD_SECONDS:
         rows = rows.withColumn(BUCKET, period_start(epoch("arrival_time"), period))
+    if SERIES not in rows.columns or list(keys) != list(SERIES_KEYS):
+        rows = rows.withColumn(SERIES, F.struct(*[F.col(k) for k in keys]))
     rows = censor_long_gaps(rows, max_gap)
     end = F.col(BUCKET) + F.lit(period)
     nxt = epoch("next_arrival_time")
-    grouped = rows.groupBy(*keys, BUCKET).agg(
+    grouped = rows.groupBy(SERIES, BUCKET).agg(
         F.first("stop_name", ignorenulls=True).alias("stop_name"),
         F.first("stop_name_full", ignorenulls=True).alias("stop_name_full"),
         F.array_sort(F.collect_list(epoch("arrival_time"))).alias("_arrivals"),
@@ -81,7 +83,7 @@ def hourly_waits(arrivals: DataFrame, keys: Sequence[str] = SERIES_KEYS, period:
     start = F.col(BUCKET)
     ranges = wait_ranges_expr(F.col("_arrivals"), start, F.lit(period).cast("bigint"), F.col("_next"))
     return grouped.select(
-        *keys,
+        *[F.col(f"{SERIES}.{k}").alias(k) for k in keys],
         "stop_name",
         "stop_name_full",
         local_date(instant(start), tz).alias("arrival_date"),

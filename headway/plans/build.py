@@ -64,7 +64,7 @@ def run_route_stop_arrivals(spark: SparkSession, data_dir: str, out_dir: str) ->
     dimension = run_stops_cleaned(spark, data_dir, out_dir)
     frame = arr.build_route_stop_arrivals(stop_time_history_frame(spark, data_dir),
                                           trip_history_frame(spark, data_dir), dimension)
-    return replace_table(frame.drop(arr.BUCKET), f"{out_dir}/route_stop_arrivals")
+    return replace_table(frame.drop(arr.BUCKET, arr.SERIES), f"{out_dir}/route_stop_arrivals")
 
 
 def run_hourly(spark: SparkSession, data_dir: str, out_dir: str, tz: str = TIME_ZONE) -> DataFrame:
@@ -78,5 +78,5 @@ def run_hourly(spark: SparkSession, data_dir: str, out_dir: str, tz: str = TIME_
     frame = arr.build_route_stop_arrivals(stop_time_history_frame(spark, data_dir),
                                           trip_history_frame(spark, data_dir, tz), dimension)
     arrivals = materialize(frame)
-    replace_table(arrivals.drop(arr.BUCKET), f"{out_dir}/route_stop_arrivals")
+    replace_table(arrivals.drop(arr.BUCKET, arr.SERIES), f"{out_dir}/route_stop_arrivals")
     return replace_table(waits.hourly_waits(arrivals, tz=tz), f"{out_dir}/hourly_avg_wait_time")
