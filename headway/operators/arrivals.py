@@ -27,8 +27,8 @@ from headway.functions.timecols import epoch, instant, local_date, period_start
 
 BUCKET = "_period_start"
 SERIES = "_series"
-# Bucket of rows without a time: after every real hour.
-NULL_BUCKET = 2 ** 62
+# Bucket of rows without a time: later than every real hour, yet still a valid instant.
+NULL_BUCKET = 10 ** 12
 
 ARRIVAL_COLUMNS = ["route_id", "stop_id", "trip_uid", "trip_id", "direction_id", "start_time", "track",
                    "arrival_time", "departure_time", "last_observed", "marked_past", "stop_name",

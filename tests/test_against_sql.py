@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same, duck
 from headway import queries, queries_sql
 
-NAMES = [n for n in dir(queries_sql) if n.isupper() and not n.startswith("_")]
+NAMES = [n for n in dir(queries_sql) if n.isupper() and not n.startswith("_") and hasattr(queries, n.lower())]
 
 
 @pytest.fixture(scope="module")

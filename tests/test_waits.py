@@ -110,3 +110,13 @@ def test_censor_keeps_exact_limit(spark):
     assert rows[0]["next_arrival_time"] is not None
     assert rows[1]["prev_arrival_time"] is not None and rows[1]["next_arrival_time"] is None
     assert rows[2]["prev_arrival_time"] is None
+
+
+def test_time_slice_over_series_with_missing_times(spark):
+    from headway.operators import distribution as dist
+
+    series = {("3", "C03N"): [0, 1200, None, None], ("3", "X"): [None]}
+    hourly = _hourly(spark, series)
+    rows = dist.select_periods(hourly, "3", "C03N", 8, "weekday").collect()
+    assert rows == []
+    assert hourly.count() == 1
