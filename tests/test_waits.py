@@ -117,6 +117,9 @@ def test_time_slice_over_series_with_missing_times(spark):
 
     series = {("3", "C03N"): [0, 1200, None, None], ("3", "X"): [None]}
     hourly = _hourly(spark, series)
+    # S0 is 08:00 on a Tuesday in New York.
     rows = dist.select_periods(hourly, "3", "C03N", 8, "weekday").collect()
-    assert rows == []
+    assert [r["num_arrivals"] for r in rows] == [2]
+    assert [(x["lo"], x["hi"]) for x in rows[0]["wait_time_ranges"]] == [(0, 0), (0, 1200)]
+    assert dist.select_periods(hourly, "3", "C03N", 8, "weekend").collect() == []
     assert hourly.count() == 1
