@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from headway.config import MAX_GAP_SECONDS, PERIOD_SECONDS, SERIES_KEYS, TIME_ZONE
 from headway.functions.timecols import epoch, instant, local_date, period_start
+from headway.operators.sizing import bounded_broadcast
 
 BUCKET = "_period_start"
 SERIES = "_series"
@@ -41,14 +42,14 @@ def enrich_arrivals(stop_times: DataFrame, trips: DataFrame, dimension: DataFram
     Unknown trips and platforms drop out (inner joins).  Route, trip id,
     direction and start come from the trip; the four instants and the track from
     the stop-time row; the names from the dimension.  The dimension is one row
-    per platform of the static schedule and is broadcast; the two histories
-    meet in a shuffle join on trip_uid.
+    per platform of the static schedule and is broadcast after its size is
+    checked; the two histories meet in a shuffle join on trip_uid.
     """
     st = stop_times.select("trip_uid", "stop_id", "track", "arrival_time", "departure_time",
                            "last_observed", "marked_past")
     tr = trips.select("trip_uid", "route_id", "trip_id", "direction_id", "start_time")
-    names = dimension.select("stop_id", "stop_name", "stop_name_full")
-    return st.join(tr, "trip_uid", "inner").join(F.broadcast(names), "stop_id", "inner").select(*ARRIVAL_COLUMNS)
+    names = bounded_broadcast(dimension.select("stop_id", "stop_name", "stop_name_full"))
+    return st.join(tr, "trip_uid", "inner").join(names, "stop_id", "inner").select(*ARRIVAL_COLUMNS)
 
 
 def neighbor_arrivals(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, time_col: str = "arrival_time",

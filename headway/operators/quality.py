@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.timecols import instant
+from headway.operators.sizing import bounded_broadcast
 
 BATCH = "feed_date"
 
@@ -56,8 +57,8 @@ def trip_feed_quality(raw_trips: DataFrame) -> DataFrame:
 
 def unknown_stop_sightings(raw_stop_times: DataFrame, dimension: DataFrame) -> DataFrame:
     """Observed platforms missing from the stop dimension, whose arrivals are dropped."""
-    known = dimension.select("stop_id")
-    unknown = raw_stop_times.where(F.col("stop_id").isNotNull()).join(F.broadcast(known), "stop_id", "left_anti")
+    known = bounded_broadcast(dimension.select("stop_id"))
+    unknown = raw_stop_times.where(F.col("stop_id").isNotNull()).join(known, "stop_id", "left_anti")
     return unknown.groupBy("stop_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("trip_uid").alias("trips"))
 
