@@ -109,3 +109,30 @@ def average_wait_cross_check(hourly: DataFrame, tolerance: float = 1e-9) -> Data
     diff = F.abs(F.col("avg_wait_seconds") - F.col("offsets_avg_seconds"))
     scale = F.greatest(F.abs(F.col("avg_wait_seconds")), F.abs(F.col("offsets_avg_seconds")))
     return out.withColumn("agree", diff <= F.lit(tolerance) * scale)
+
+
+def headway_regularity(arrivals: DataFrame, max_gap: int = 7200) -> DataFrame:
+    """How regular each series' headways are, and the wait they imply.
+
+    Headways are the gaps between consecutive arrivals of a route at a platform,
+    up to ``max_gap`` seconds (longer gaps are service breaks).  For riders who
+    arrive at random, the mean wait is sum(h^2) / (2 sum(h)) = mean(h) (1 + cv^2) / 2,
+    so irregular service (a high coefficient of variation) lengthens waits even
+    at the same number of trains.  One partial aggregate per series.
+    """
+    from headway.operators.arrivals import censor_long_gaps
+
+    gap = epoch("next_arrival_time") - epoch("arrival_time")
+    rows = censor_long_gaps(arrivals, max_gap).where(
+        F.col("arrival_time").isNotNull() & F.col("next_arrival_time").isNotNull()).select(
+        "route_id", "stop_id", gap.alias("h"))
+    agg = rows.groupBy("route_id", "stop_id").agg(
+        F.count(F.lit(1)).alias("headways"),
+        F.avg("h").alias("mean_headway_seconds"),
+        F.stddev_pop("h").alias("stddev_headway_seconds"),
+        F.sum(F.col("h") * F.col("h")).alias("_sq"),
+        F.sum("h").alias("_sum"))
+    return agg.select(
+        "route_id", "stop_id", "headways", "mean_headway_seconds", "stddev_headway_seconds",
+        F.try_divide(F.col("stddev_headway_seconds"), F.col("mean_headway_seconds")).alias("headway_cv"),
+        F.try_divide(F.col("_sq").cast("double"), (F.col("_sum") * 2).cast("double")).alias("implied_wait_seconds"))

@@ -485,3 +485,9 @@ def incremental_hourly_refresh(spark: SparkSession, data_dir: str, built_through
         apply_batch(spark, state, dim, hourly_path, t.feed_trips.where(on_day), t.feed_stop_times.where(on_day))
         day += dt.timedelta(days=1)
     return read_hourly(spark, hourly_path)
+
+
+def route_headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of consecutive headways per route and platform, and the mean wait they imply."""
+    _s(spark)
+    return reports.headway_regularity(build.route_stop_arrivals_frame(spark, data_dir))

@@ -789,3 +789,12 @@ SELECT route_id, stop_id, {_ts('s')} AS start_timestamp,
        t AS time_seconds, w AS wait_seconds, inside AS in_period
 FROM vertices
 """
+
+ROUTE_HEADWAY_REGULARITY = f"""
+{_ARRIVALS_CTE},
+gaps AS (SELECT route_id, stop_id, nxt - a AS h FROM neighbors WHERE a IS NOT NULL AND nxt IS NOT NULL AND nxt - a <= 7200)
+SELECT route_id, stop_id, count(*) AS headways, avg(h) AS mean_headway_seconds, stddev_pop(h) AS stddev_headway_seconds,
+       CASE WHEN avg(h) = 0 THEN NULL ELSE stddev_pop(h) / avg(h) END AS headway_cv,
+       CASE WHEN sum(h) = 0 THEN NULL ELSE sum(h * h) / (2.0 * sum(h)) END AS implied_wait_seconds
+FROM gaps GROUP BY route_id, stop_id
+"""
