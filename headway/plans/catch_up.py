@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from headway.config import TIME_ZONE
 from headway.operators import ingest
-from headway.sources.sinks import append_by_name, materialize, replace_table, table_exists
+from headway.operators.sizing import bounded_broadcast
+from headway.sources.sinks import append_by_name, materialize, replace_partitions, replace_table, table_exists
 from headway.schemas import L, D, _struct
 
 PROGRESS = _struct(("load_date", D), ("rows_read", L), ("rows_kept", L))
@@ -59,15 +60,29 @@ def day_counts(raw: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, state: FeedState, which: str, batch: DataFrame) -> None:
-    """Merge deduplicated daily rows (with ``feed_date``) into the stored history."""
+    """Merge deduplicated daily rows (with ``feed_date``) into the stored history.
+
+    The history is partitioned by ``first_feed_date``.  Only the partitions
+    holding a key of the batch, and those of the batch's own dates, can change;
+    they are found from the key column alone, recomputed, and overwritten in
+    place of their old versions, so a daily merge does not rewrite the whole
+    history.
+    """
     trips = which == "trip"
     path = state.trip_history if trips else state.stop_history
+    keys = ingest.TRIP_KEY if trips else ingest.STOP_KEY
     history = read_if_present(spark, path)
     if history is None:
         merged = ingest.merge_trip_files(batch) if trips else ingest.merge_stop_time_files(batch)
-    else:
-        merged = (ingest.upsert_trips if trips else ingest.upsert_stop_times)(history, batch)
-    replace_table(materialize(merged), path)
+        replace_table(merged, path, [ingest.FIRST_BATCH])
+        return
+    batch_keys = batch.select(*keys).distinct()
+    touched = history.select(*keys, ingest.FIRST_BATCH).join(batch_keys, keys, "left_semi")
+    parts = materialize(touched.select(ingest.FIRST_BATCH).unionByName(
+        batch.select(F.col(BATCH).alias(ingest.FIRST_BATCH))).distinct())
+    current = history.join(bounded_broadcast(parts), ingest.FIRST_BATCH, "left_semi")
+    merged = (ingest.upsert_trips if trips else ingest.upsert_stop_times)(current, batch)
+    replace_partitions(materialize(merged), path, [ingest.FIRST_BATCH])
 
 
 def dedup_batch(which: str, raw: DataFrame, tz: str = TIME_ZONE) -> DataFrame:

@@ -39,3 +39,29 @@ def test_incremental_refresh_equals_rebuild(spark, sf001):
     inc = queries.incremental_hourly_refresh(spark, sf001)
     full = queries.hourly_avg_wait_time(spark, sf001).select(*inc.columns)
     assert spark_rows(inc) == spark_rows(full)
+
+
+def test_daily_merge_rewrites_only_touched_partitions(spark, sf001):
+    import glob
+    import os
+
+    from pyspark.sql import functions as F
+
+    from headway.config import run_dir
+    from headway.plans.catch_up import initial_load, merge_days
+    from headway.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    early = F.col("feed_date") <= F.lit(dt.date(2024, 11, 5))
+    state = initial_load(spark, t.feed_trips.where(early), t.feed_stop_times.where(early), run_dir(spark, "parts"))
+
+    def stamps():
+        return {os.path.basename(d): max(os.path.getmtime(f) for f in glob.glob(f"{d}/*.parquet"))
+                for d in glob.glob(f"{state.stop_history}/first_feed_date=*")}
+
+    before = stamps()
+    merge_days(spark, state, "stop", t.feed_stop_times, [dt.date(2024, 11, 6)])
+    after = stamps()
+    rewritten = {k for k in after if before.get(k) != after[k]}
+    assert "first_feed_date=2024-11-06" in rewritten
+    assert len(rewritten) < len(after) / 2
