@@ -51,3 +51,11 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(feed_date", plan)
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert set(re.findall(r"(\w+):", schema)) == {"trip_uid", "feed_date"}
+
+
+@pytest.mark.parametrize("which", ["trip", "stop_time"])
+def test_history_build_shuffles_once(spark, sf001, which):
+    from headway.plans import build
+
+    frame = build.trip_history_frame(spark, sf001) if which == "trip" else build.stop_time_history_frame(spark, sf001)
+    assert _plan(frame).count("Exchange hashpartitioning") == 1
