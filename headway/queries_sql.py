@@ -303,18 +303,42 @@ FROM gtfs_stop_times st JOIN gtfs_trips t ON st.trip_id = t.trip_id
 """
 
 NAMED_STOP_VISITS = """
-SELECT t.route_id, t.direction_id, st.stop_id, any_value(s.stop_name) AS stop_name,
-       list_sort(list(DISTINCT {'service_id': t.service_id, 'trip_headsign': t.trip_headsign})) AS services
-FROM gtfs_stop_times st JOIN gtfs_trips t USING (trip_id) JOIN gtfs_stops s ON s.stop_id = st.stop_id
-GROUP BY t.route_id, t.direction_id, st.stop_id
+WITH
+service_pairs AS (
+  SELECT DISTINCT t.route_id, t.direction_id, st.stop_id, t.service_id, t.trip_headsign
+  FROM gtfs_stop_times st JOIN gtfs_trips t USING (trip_id)
+),
+services AS (
+  SELECT route_id, direction_id, stop_id,
+         list({'service_id': service_id, 'trip_headsign': trip_headsign}
+              ORDER BY service_id NULLS FIRST, trip_headsign NULLS FIRST) AS services
+  FROM service_pairs GROUP BY route_id, direction_id, stop_id
+)
+SELECT v.route_id, v.direction_id, v.stop_id, s.stop_name, v.services
+FROM services v JOIN gtfs_stops s ON s.stop_id = v.stop_id
 """
 
 ROUTE_STOP_SERVICES = """
-SELECT t.route_id, t.direction_id, st.stop_id, regexp_replace(t.route_id, 'X$', '') AS route_short_name,
-       list_sort(list(DISTINCT {'service_id': t.service_id, 'trip_headsign': t.trip_headsign})) AS services,
-       count(*) AS visits
-FROM gtfs_stop_times st JOIN gtfs_trips t USING (trip_id)
-GROUP BY t.route_id, t.direction_id, st.stop_id
+WITH
+service_pairs AS (
+  SELECT DISTINCT t.route_id, t.direction_id, st.stop_id, t.service_id, t.trip_headsign
+  FROM gtfs_stop_times st JOIN gtfs_trips t USING (trip_id)
+),
+services AS (
+  SELECT route_id, direction_id, stop_id,
+         list({'service_id': service_id, 'trip_headsign': trip_headsign}
+              ORDER BY service_id NULLS FIRST, trip_headsign NULLS FIRST) AS services
+  FROM service_pairs GROUP BY route_id, direction_id, stop_id
+),
+visit_counts AS (
+  SELECT t.route_id, t.direction_id, st.stop_id, count(*) AS visits
+  FROM gtfs_stop_times st JOIN gtfs_trips t USING (trip_id) GROUP BY t.route_id, t.direction_id, st.stop_id
+)
+SELECT v.route_id, v.direction_id, v.stop_id, regexp_replace(v.route_id, 'X$', '') AS route_short_name,
+       v.services, c.visits
+FROM services v JOIN visit_counts c
+  ON c.route_id IS NOT DISTINCT FROM v.route_id AND c.direction_id IS NOT DISTINCT FROM v.direction_id
+ AND c.stop_id IS NOT DISTINCT FROM v.stop_id
 """
 
 # Arrivals with every column, and neighbors over whole series (ties broken by trip_uid).
@@ -560,19 +584,33 @@ FROM neighbors
 
 # Stop dimension with its sorted nested route details.
 _DIMENSION_CTE = """
-services AS (
-  SELECT t.route_id, t.direction_id, st.stop_id,
-         list_sort(list(DISTINCT {'service_id': t.service_id, 'trip_headsign': t.trip_headsign})) AS services
+service_pairs AS (
+  SELECT DISTINCT t.route_id, t.direction_id, st.stop_id, t.service_id, t.trip_headsign
   FROM gtfs_stop_times st JOIN gtfs_trips t USING (trip_id)
-  GROUP BY t.route_id, t.direction_id, st.stop_id
+),
+services AS (
+  SELECT route_id, direction_id, stop_id,
+         list({'service_id': service_id, 'trip_headsign': trip_headsign}
+              ORDER BY service_id NULLS FIRST, trip_headsign NULLS FIRST) AS services
+  FROM service_pairs GROUP BY route_id, direction_id, stop_id
+),
+route_services AS (
+  SELECT DISTINCT stop_id, route_id, services FROM services
+),
+route_lists AS (
+  SELECT stop_id,
+         list({'route_id': route_id, 'services': services}
+              ORDER BY route_id, list_transform(services, lambda x: [x.service_id, coalesce(x.trip_headsign, '')]))
+           AS route_details
+  FROM route_services GROUP BY stop_id
 ),
 details AS (
   SELECT v.stop_id, any_value(s.stop_name) AS stop_name,
          any_value(s.stop_name) || ' [' || string_agg(DISTINCT regexp_replace(v.route_id, 'X$', ''), ','
            ORDER BY regexp_replace(v.route_id, 'X$', '')) || ']' AS stop_name_full,
          list_sort(list(DISTINCT v.route_id)) AS route_ids, min(v.direction_id) AS direction_id,
-         list_sort(list(DISTINCT {'route_id': v.route_id, 'services': v.services})) AS route_details
-  FROM services v JOIN gtfs_stops s ON s.stop_id = v.stop_id
+         any_value(r.route_details) AS route_details
+  FROM services v JOIN gtfs_stops s ON s.stop_id = v.stop_id JOIN route_lists r ON r.stop_id = v.stop_id
   GROUP BY v.stop_id
 )"""
 
