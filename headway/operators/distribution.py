@@ -126,6 +126,16 @@ def wait_distribution(periods: DataFrame, keys: Sequence[str] = DISTRIBUTION_KEY
     return distribution_from_events(range_events(periods, keys), keys)
 
 
+def critical_points(periods: DataFrame, keys: Sequence[str] = DISTRIBUTION_KEYS) -> DataFrame:
+    """The knots of each group: distinct endpoints of its pooled ranges, numbered from 0."""
+    return wait_distribution(periods, keys).select(*keys, "knot_seconds", "knot_index")
+
+
+def range_coverage(periods: DataFrame, keys: Sequence[str] = DISTRIBUTION_KEYS) -> DataFrame:
+    """For each knot t, the number of pooled ranges with lo < t <= hi."""
+    return wait_distribution(periods, keys).select(*keys, "knot_seconds", "covering")
+
+
 def wait_quantiles(dist: DataFrame, keys: Sequence[str] = DISTRIBUTION_KEYS,
                    probs: Sequence[float] = QUARTILES) -> DataFrame:
     """Invert each group's CDF at ``probs`` by linear interpolation between knots.

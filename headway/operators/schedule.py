@@ -36,10 +36,14 @@ def route_stop_services(visits: DataFrame) -> DataFrame:
         "route_id", "direction_id", "stop_id", "route_short_name", "services", "visits")
 
 
+def attach_stop_names(df: DataFrame, stops: DataFrame) -> DataFrame:
+    """Add ``stop_name`` by an exact match on stop_id; rows of unlisted platforms drop out."""
+    return df.join(stops.select("stop_id", "stop_name"), "stop_id", "inner")
+
+
 def named_stop_visits(services: DataFrame, stops: DataFrame) -> DataFrame:
     """Route services with the platform name; platforms missing from the stop list drop out."""
-    names = stops.select("stop_id", "stop_name")
-    return services.join(names, "stop_id", "inner").select(
+    return attach_stop_names(services, stops).select(
         "route_id", "direction_id", "stop_id", "stop_name", "services")
 
 
@@ -52,7 +56,7 @@ def stops_cleaned(services: DataFrame, stops: DataFrame) -> DataFrame:
     * ``direction_id``: one direction of its visits (the smallest);
     * ``route_details``: the distinct (route_id, services) pairs, sorted.
     """
-    named = services.join(stops.select("stop_id", "stop_name"), "stop_id", "inner")
+    named = attach_stop_names(services, stops)
     return named.groupBy("stop_id").agg(
         F.first("stop_name").alias("stop_name"),
         F.array_join(F.array_sort(F.collect_set(route_short_name("route_id"))), ",").alias("_short"),

@@ -291,12 +291,12 @@ def _distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_knots(spark: SparkSession, data_dir: str) -> DataFrame:
     _s(spark)
-    return _distribution(spark, data_dir).select(*DIST_KEYS, "knot_seconds", "knot_index")
+    return dist.critical_points(_grouped_hourly(spark, data_dir), DIST_KEYS)
 
 
 def wait_range_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     _s(spark)
-    return _distribution(spark, data_dir).select(*DIST_KEYS, "knot_seconds", "covering")
+    return dist.range_coverage(_grouped_hourly(spark, data_dir), DIST_KEYS)
 
 
 def wait_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
