@@ -58,4 +58,7 @@ def materialize(df: DataFrame) -> DataFrame:
     so a lost executor does not force the whole lineage to be recomputed, and
     the result keeps its partitioning for the stages that follow.
     """
+    from headway.config import shared_dir
+
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
