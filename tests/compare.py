@@ -43,16 +43,34 @@ def _norm(v, digits: int):
     return v
 
 
-def spark_rows(df: DataFrame, digits: int = 6) -> list[tuple]:
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
+def _key(row: tuple, digits: int = 3) -> str:
+    def coarse(v):
+        if isinstance(v, float):
+            return round(v, digits)
+        if isinstance(v, tuple):
+            return tuple(coarse(x) for x in v)
+        return v
+    return repr(tuple(coarse(v) for v in row))
 
 
-def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6) -> list[tuple]:
-    return sorted((tuple(_norm(v, digits) for v in r) for r in con.sql(sql).fetchall()), key=repr)
+def spark_rows(df: DataFrame, digits: int = 12) -> list[tuple]:
+    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=_key)
 
 
-def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6) -> None:
+def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, digits: int = 12) -> list[tuple]:
+    return sorted((tuple(_norm(v, digits) for v in r) for r in con.sql(sql).fetchall()), key=_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 12) -> None:
     got, want = spark_rows(df, digits), duck_rows(con, sql, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
