@@ -73,10 +73,15 @@ def stops_cleaned(services: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
-def build_stops_cleaned(trips: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataFrame:
-    """Whole stop-dimension build from the three schedule tables, sorted by stop."""
+def build_stops_cleaned(trips: DataFrame, stop_times: DataFrame, stops: DataFrame, sort: bool = False) -> DataFrame:
+    """Whole stop-dimension build from the three schedule tables.
+
+    ``sort`` orders the rows by stop for a published table; joins do not need
+    it, and leaving it out spares a global sort.
+    """
     services = route_stop_services(scheduled_stop_visits(trips, stop_times))
-    return stops_cleaned(services, stops).orderBy("stop_id")
+    dim = stops_cleaned(services, stops)
+    return dim.orderBy("stop_id") if sort else dim
 
 
 def stop_labels(dimension: DataFrame) -> DataFrame:

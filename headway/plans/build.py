@@ -56,7 +56,10 @@ def run_history(spark: SparkSession, data_dir: str, out_dir: str, which: str) ->
 
 
 def run_stops_cleaned(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    return replace_table(stops_cleaned_frame(spark, data_dir), f"{out_dir}/stops_cleaned")
+    """Store the stop dimension, sorted by stop, in place of its previous version."""
+    t = Tables(spark, data_dir)
+    dim = schedule.build_stops_cleaned(t.gtfs_trips, t.gtfs_stop_times, t.gtfs_stops, sort=True)
+    return replace_table(dim, f"{out_dir}/stops_cleaned")
 
 
 def run_route_stop_arrivals(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ def load_static_schedule(spark: SparkSession, sources: dict[str, DataFrame], out
     their rows.  Returns one row per stored table with its row count.
     """
     stored = {name: replace_table(df, f"{out_dir}/{name}") for name, df in sources.items()}
-    dim = schedule.build_stops_cleaned(stored["gtfs_trips"], stored["gtfs_stop_times"], stored["gtfs_stops"])
+    dim = schedule.build_stops_cleaned(stored["gtfs_trips"], stored["gtfs_stop_times"], stored["gtfs_stops"],
+                                       sort=True)
     replace_table(dim, f"{out_dir}/stops_cleaned")
     counts = None
     for name in sources:
