@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.anchors import Anchors
-from headway.llm.common import whole_groups
+from headway.llm.common import store, whole_groups
 
 WIDE = 20_000
 SYMBOLS_AT_ONCE = 50_000
@@ -130,11 +130,11 @@ class _Batch:
         return np.fromiter((digest(text[a:b], p) for a, b, p in spans), np.uint64, len(at)).view(np.int64)
 
 
-def _read(batches: Iterator[pa.RecordBatch], column: int, anchors: Anchors) -> Iterator[tuple[pa.RecordBatch, _Batch]]:
+def _read(batches: Iterator[pa.RecordBatch], anchors: Anchors) -> Iterator[tuple[pa.RecordBatch, _Batch]]:
     """Some megabytes of texts at a time, beside the rows that they come from."""
     for batch in batches:
         texts, size, first = [], 0, 0
-        for at, text in enumerate(batch.column(column)):
+        for at, text in enumerate(batch.column("text")):
             texts.append((text.as_py() or "").encode())
             size += len(texts[-1])
             if size >= BYTES_AT_ONCE or at == batch.num_rows - 1:
@@ -228,7 +228,7 @@ def _compare(frame: pd.DataFrame, width: int) -> pd.DataFrame:
 def repeated_spans(texts: DataFrame, window: int = 400) -> DataFrame:
     """``a, b, spans``: where windows start that occur more than once, for texts ``a, b, text``.
 
-    ``a, b`` (longs) name a text. ``spans`` lists the first and last start of runs of repeated windows, in no
+    ``a, b`` (longs) name a text; other columns are ignored. ``spans`` lists the first and last start of runs of repeated windows, in no
     order. Texts without repeated windows are left out.
 
     Anchors are counted where they are read. Of a very frequent stretch each task passes on one
@@ -237,21 +237,21 @@ def repeated_spans(texts: DataFrame, window: int = 400) -> DataFrame:
     coarse, fine = max(1, window * 7 // 10), max(1, window * 24 // 25)
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, batch in _read(batches, 0, Anchors(window, coarse)):
+        for _, batch in _read(batches, Anchors(window, coarse)):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(batch.key), pa.array(batch.stretches(np.arange(len(batch.key))))], names=["anchor", "stretch"])
 
     def list_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, batch in _read(batches, 2, Anchors(window, coarse)):
+        for rows, batch in _read(batches, Anchors(window, coarse)):
             owner = pa.array(batch.owner)
-            yield pa.RecordBatch.from_arrays([rows.column(0).take(owner), rows.column(1).take(owner), pa.array(batch.key)],
+            yield pa.RecordBatch.from_arrays([rows.column("a").take(owner), rows.column("b").take(owner), pa.array(batch.key)],
                                              names=["a", "b", "anchor"])
 
     def list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(name, pa.binary() if kind == "binary" else pa.int64())
                             for name, kind in (field.split() for field in FOUND.split(", "))])
         chosen = (batch.filter(batch.column("anchor").is_valid()) for batch in batches)
-        for rows, batch in _read(chosen, 2, Anchors(window, coarse)):
+        for rows, batch in _read(chosen, Anchors(window, coarse)):
             for frame in _to_compare(rows, batch, Anchors(window, fine)):
                 yield pa.RecordBatch.from_pandas(frame, schema, preserve_index=False)
 
@@ -260,10 +260,11 @@ def repeated_spans(texts: DataFrame, window: int = 400) -> DataFrame:
             yield _compare(frame, window - fine + 1)
 
     # Kind 0: all stretches around the anchor are equal; 1: they differ; 2: they differ and are very many.
-    kinds = (texts.select("text").mapInArrow(list_anchors, "anchor long, stretch long").groupBy("anchor")
+    # They are written, so that the join can split the rows of a very frequent anchor.
+    kinds = store(texts.select("text").mapInArrow(list_anchors, "anchor long, stretch long").groupBy("anchor")
              .agg(F.count(F.lit(1)).alias("n"), F.min("stretch").alias("lo"), F.max("stretch").alias("hi")).where("n > 1")
              .select("anchor", F.when(F.col("lo") == F.col("hi"), 0).when(F.col("n") <= WIDE, 1).otherwise(2).alias("kind")))
-    owners = texts.mapInArrow(list_owners, "a long, b long, anchor long")
+    owners = texts.select("a", "b", "text").mapInArrow(list_owners, "a long, b long, anchor long")
     known = (owners.join(kinds, "anchor").groupBy("a", "b").agg(F.collect_set(F.struct("anchor", "kind")).alias("known"))
              .select("a", "b", "known.anchor", "known.kind"))
     return (texts.join(known, ["a", "b"], "left").mapInArrow(list_stretches, FOUND)
@@ -297,5 +298,6 @@ def cut_repeats(docs: DataFrame, window: int = 400, id_col: str = "doc_id", text
             rows.append((kept, len(data), len(data) - len(kept), n))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = named.join(repeated_spans(named.select("a", "b", "text"), window), ["a", "b"], "left")
+    # Both joins with the texts take the same columns, so that Spark shuffles the texts once.
+    joined = named.join(repeated_spans(named, window), ["a", "b"], "left")
     return joined.select(F.col("_id").alias(id_col), cut("text", "spans").alias("_cut")).select(id_col, "_cut.*")
