@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -70,11 +71,13 @@ class ItemIndex:
         self.block_first = np.searchsorted(block_term, np.arange(len(df) + 1))
         self.rare = df <= max(1, len(parts) // 20)
         common = ~self.rare[term]
-        self.common_most = np.bincount(item[common], self.gain[common], minlength=1).max() if len(parts) else 0.0
+        self.common = np.bincount(item[common], self.gain[common], minlength=max(1, len(parts)))
+        self.common_most = self.common.max()
+        self.gains = dict(zip(zip(term[common].tolist(), item[common].tolist()), self.gain[common].tolist()))
 
     def search(self, words: list[bytes], least: float) -> dict[int, tuple[float, int]]:
         """Items with a score of ``least`` or more in some passage, with the score and the passage's first word."""
-        terms = np.array(list(map(self.terms.get, words, [-1] * len(words))), np.int64)
+        terms = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words))
         at = np.flatnonzero(terms >= 0)
         terms = terms[at]
         rare = self.rare[terms]
@@ -89,18 +92,27 @@ class ItemIndex:
         n_blocks = int(self.block.max()) + 1
         spots, owner = np.unique(np.repeat(passage, n) * n_blocks + self.block[entry], return_inverse=True)
         bound = np.bincount(owner, self.block_gain[entry]) + self.common_most
+        open_spots = spots[bound >= least]
+        if not len(open_spots):
+            return {}
+        # Only items of blocks that can reach the score are added up, first over the rare words.
+        n = self.first[term + 1] - self.first[term]
+        entry = np.repeat(self.first[term] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        passage, item = np.repeat(passage, n), self.item[entry]
+        spot = passage * n_blocks + item // BLOCK
+        near = open_spots[np.minimum(np.searchsorted(open_spots, spot), len(open_spots) - 1)] == spot
+        n_items = len(self.ids)
+        pairs, owner = np.unique(passage[near] * n_items + item[near], return_inverse=True)
+        scores = np.bincount(owner, self.gain[entry[near]])
         found: dict[int, tuple[float, int]] = {}
-        for spot in spots[bound >= least]:
-            p, block = divmod(int(spot), n_blocks)
+        likely = scores + self.common[pairs % n_items] >= least
+        for pair, score in zip(pairs[likely].tolist(), scores[likely].tolist()):
+            p, i = divmod(pair, n_items)
             lo, hi = np.searchsorted(at, (p * self.passage, (p + 2) * self.passage))
-            scores = np.zeros(BLOCK)
-            for t in np.unique(terms[lo:hi]):
-                posting = slice(*np.searchsorted(self.item[self.first[t]:self.first[t + 1]],
-                                                 (block * BLOCK, (block + 1) * BLOCK)) + self.first[t])
-                scores[self.item[posting] - block * BLOCK] += self.gain[posting]
-            for k in np.flatnonzero(scores >= least):
-                i = block * BLOCK + int(k)
-                found[i] = max(found.get(i, (0.0, 0)), (float(scores[k]), max(0, p * self.passage)))
+            for t in np.unique(terms[lo:hi][~rare[lo:hi]]).tolist():
+                score += self.gains.get((t, i), 0.0)
+            if score >= least:
+                found[i] = max(found.get(i, (0.0, 0)), (score, max(0, p * self.passage)))
         return found
 
     def matches(self, text: str | None, least_score: float, least_overlap: float) -> Iterator[tuple]:
@@ -114,7 +126,7 @@ class ItemIndex:
                 yield self.ids[i], start, score, overlap, answer
 
 
-def find_benchmark_items(docs: DataFrame, items: DataFrame, least_score: float = 0.5, least_overlap: float = 0.8,
+def find_benchmark_items(docs: DataFrame, items: DataFrame, least_score: float = 0.6, least_overlap: float = 0.8,
                          items_at_once: int = 20_000, id_col: str = "doc_id", text_col: str = "text",
                          item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row per document and test item that it contains.
