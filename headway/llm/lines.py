@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from headway.llm.common import store
+
 
 def _keys(text: str | None) -> list[bytes]:
     """A 128-bit hash for each line: ASCII white space stripped, A-Z lower-cased; b"" for a blank line."""
@@ -42,11 +44,12 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, id_col: str = "d
     ``n_dropped``, replacing columns of these names. Every row counts as one document, also
     if rows repeat; a null text is read as empty and comes back empty.
 
-    The texts are shuffled once, to meet their common lines; a line that very many documents
-    share is counted where it is read before it is shuffled.
+    The texts are shuffled once, to meet their common lines. A line that very many documents share
+    is counted where it is read; the common lines are written before they are joined, so that
+    the join can split a frequent one.
     """
     keys = docs.select(F.col(id_col).alias("_id"), F.explode(_line_keys(text_col)).alias("_key"))
-    common = keys.groupBy("_key").count().where(F.col("count") >= min_documents).select("_key")
+    common = store(keys.groupBy("_key").count().where(F.col("count") >= min_documents).select("_key"))
     found = keys.join(common, "_key", "left_semi").groupBy("_id").agg(F.collect_set("_key").alias("_common"))
     joined = docs.drop("n_lines", "n_dropped").join(found, F.col(id_col).eqNullSafe(F.col("_id")), "left")
     cleaned = joined.withColumn("_clean", _without(text_col, "_common"))
