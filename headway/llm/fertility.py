@@ -7,14 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.common import store
+from headway.llm.packing import Encoder
 
 SYMBOLS = "#*$%&|<>"
-CACHED_WORDS = 200_000
 MEASURES = ("chars_per_token", "byte_share", "entropy")
 #: Width of a band in quartile ranges on both sides of the quartiles, and its least width for each measure.
 REACH = 4.0
@@ -41,27 +40,18 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 class Fertility:
-    """Tokens that a SentencePiece vocabulary needs for words, each encoded by itself."""
-
-    def __init__(self, model_file: str):
-        self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        self.is_byte = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
-        self.known: dict[bytes, bytes] = {}
-
-    def tokens(self, words: list[bytes]) -> np.ndarray:
-        new = list(set(words) - self.known.keys())
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set(words))
-        for word, ids in zip(new, self.model.encode([w.decode() for w in new], num_threads=1)):
-            self.known[word] = np.array(ids, np.uint32).tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
-
-    def measure(self, words: list[bytes], chars: int) -> tuple[float | None, float | None, float | None]:
+    """How well a byte-level vocabulary fits texts."""
+
+    def __init__(self, ranks_file: str):
+        self.encoder = Encoder(ranks_file)
+        #: Tokens that hold a single byte of a longer character: the vocabulary has no better piece for it.
+        self.is_byte = np.array([len(token) == 1 and token[0] > 127 for token in self.encoder.tokens])
+
+    def measure(self, text: str, chars: int) -> tuple[float | None, float | None, float | None]:
         """Characters per token, share of tokens that are single bytes, and entropy of the tokens from 0 to 1."""
-        ids = self.tokens(words)
-        if not len(ids):
+        if not chars:
             return None, None, None
+        ids = np.array(self.encoder(text))
         counts = np.bincount(ids)
         counts = counts[counts > 0]
         share = counts / len(ids)
@@ -69,7 +59,7 @@ class Fertility:
         return chars / len(ids), float(self.is_byte[ids].mean()), float(entropy)
 
 
-def measure_quality(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
+def measure_quality(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",
                     lang_col: str = "lang") -> DataFrame:
     """Word, line and token measures of every document, with its language; a null text has no words."""
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *MEASURES]
@@ -81,19 +71,19 @@ def measure_quality(docs: DataFrame, model_file: str, id_col: str = "doc_id", te
             chars = len(text) - sum(text.count(c) for c in " \t\n\v\f\r")
             lines = Counter(line for line in text.split("\n") if line.strip(" \t\n\v\f\r"))
             yield (len(words), chars, sum(text.count(c) for c in SYMBOLS), lines.total() - len(lines), repeated_words(words),
-                   *fertility.measure(words, chars))
+                   *fertility.measure(text, chars))
 
     @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
                   "chars_per_token double, byte_share double, entropy double")
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        fertility = Fertility(model_file)
+        fertility = Fertility(ranks_file)
         for texts in batches:
             yield pd.DataFrame(list(rows(texts, fertility)), columns=names)
 
     return docs.select(id_col, F.col(lang_col).alias("_lang"), measure(text_col).alias("_m")).select(id_col, "_lang", "_m.*")
 
 
-def apply_quality_rules(docs: DataFrame, model_file: str, min_words: int = 50, id_col: str = "doc_id",
+def apply_quality_rules(docs: DataFrame, ranks_file: str, min_words: int = 50, id_col: str = "doc_id",
                         text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Judge every document by repetition and by how a public vocabulary fits it.
 
@@ -102,7 +92,7 @@ def apply_quality_rules(docs: DataFrame, model_file: str, min_words: int = 50, i
     reaches REACH quartile ranges beyond the quartiles of all documents of the language that pass the base rules;
     documents without a language share a band. Measures are null for texts without words.
     """
-    measured = store(measure_quality(docs, model_file, id_col, text_col, lang_col).withColumn(
+    measured = store(measure_quality(docs, ranks_file, id_col, text_col, lang_col).withColumn(
         "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
     quartiles = [F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"_{m}") for m in MEASURES]
     bands = measured.where(~F.col("base_failed")).groupBy(F.col("_lang").alias("_band")).agg(*quartiles)

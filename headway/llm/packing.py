@@ -25,6 +25,7 @@ class Encoder:
     def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.tokens = sorted(ranks, key=ranks.__getitem__)
         self.plain, self.runs = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
                                  for name, pattern in (("plain", SPLIT), ("runs", SPLIT_RUNS)))
         self.has_runs = re.compile(r"\s\s").search

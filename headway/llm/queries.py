@@ -76,7 +76,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition and tokenizer-fit measures of each document, and whether they keep it."""
-    return fertility.apply_quality_rules(_documents(spark, data_dir), _tokenizer("piece_bpe_32k.model"))
+    return fertility.apply_quality_rules(_documents(spark, data_dir), _tokenizer("byte_bpe_50k.tiktoken"))
 
 
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
