@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from headway.config import MAX_GAP_SECONDS, PERIOD_SECONDS, SERIES_KEYS, TIME_ZONE
 from headway.functions.timecols import epoch, instant, local_date, period_start
-from headway.operators.sizing import bounded_broadcast
 
 BUCKET = "_period_start"
 SERIES = "_series"
-# Bucket of rows without a time: later than every real hour, yet still a valid instant.
+# First bucket of rows without a time: later than every real hour, yet still a valid instant.
 NULL_BUCKET = 10 ** 12
+# Rows without a time are dealt over so many buckets for each series.
+NULL_BUCKETS = 1024
 
 ARRIVAL_COLUMNS = ["route_id", "stop_id", "trip_uid", "trip_id", "direction_id", "start_time", "track",
                    "arrival_time", "departure_time", "last_observed", "marked_past", "stop_name",
@@ -41,14 +42,13 @@ def enrich_arrivals(stop_times: DataFrame, trips: DataFrame, dimension: DataFram
 
     Unknown trips and platforms drop out (inner joins).  Route, trip id,
     direction and start come from the trip; the four instants and the track from
-    the stop-time row; the names from the dimension.  The dimension is one row
-    per platform of the static schedule and is broadcast after its size is
-    checked; the two histories meet in a shuffle join on trip_uid.
+    the stop-time row; the names from the dimension.  The two histories meet in a
+    join on trip_uid; Spark picks each join's strategy from the sizes it finds.
     """
     st = stop_times.select("trip_uid", "stop_id", "track", "arrival_time", "departure_time",
                            "last_observed", "marked_past")
     tr = trips.select("trip_uid", "route_id", "trip_id", "direction_id", "start_time")
-    names = bounded_broadcast(dimension.select("stop_id", "stop_name", "stop_name_full"))
+    names = dimension.select("stop_id", "stop_name", "stop_name_full")
     return st.join(tr, "trip_uid", "inner").join(names, "stop_id", "inner").select(*ARRIVAL_COLUMNS)
 
 
@@ -58,9 +58,8 @@ def neighbor_arrivals(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, time_col
     """Previous and next ``time_col`` of each row within its series, however far away.
 
     Order within a series is by time ascending with NULL last, then by
-    ``tiebreak``; rows with a NULL time form the last bucket, and the first of
-    them sees the series' last arrival as previous.  The input is read once:
-    one window per (series, hour) gives the neighbors inside the hour and
+    ``tiebreak``; rows with a NULL time come last, dealt over many buckets, and
+    the first of them sees the series' last arrival as previous.  One window per (series, hour) gives the neighbors inside the hour and
     marks each hour's first and last rows, and the per-hour summary supplies
     the neighbors across hours.  The result keeps the series struct
     ``_series`` and the hour ``_period_start`` (epoch seconds) with the
@@ -72,7 +71,7 @@ def neighbor_arrivals(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, time_col
     rows = df.withColumns({
         SERIES: F.struct(*[F.col(k) for k in keys]),
         "_t": t,
-        BUCKET: F.coalesce(period_start(t, bucket_seconds), F.lit(NULL_BUCKET)),
+        BUCKET: F.coalesce(period_start(t, bucket_seconds), NULL_BUCKET + F.pmod(F.xxhash64(*tiebreak), F.lit(NULL_BUCKETS))),
     })
     within = Window.partitionBy(SERIES, BUCKET).orderBy(
         F.col("_t").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak])
@@ -82,11 +81,9 @@ def neighbor_arrivals(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, time_col
         "_first": F.row_number().over(within) == 1,
         "_last": F.lead(F.lit(1)).over(within).isNull(),
     })
-    # Built from each hour's first and last rows, so it reads the window's
-    # already shuffled rows instead of evaluating the input a second time.
-    edges = rows.where(F.col("_first") | F.col("_last"))
-    per_bucket = edges.groupBy(SERIES, BUCKET).agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
-    across = Window.partitionBy(SERIES).orderBy(BUCKET)
+    rank = F.struct(*[x for c in tiebreak for x in (F.col(c).isNull(), F.col(c))])
+    per_bucket = rows.groupBy(SERIES, BUCKET).agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"), F.min(rank).alias("_rank"))
+    across = Window.partitionBy(SERIES).orderBy(F.least(BUCKET, F.lit(NULL_BUCKET)), "_rank")
     bounds = per_bucket.select(SERIES, BUCKET, F.lag("_hi").over(across).alias("_before"),
                                F.lead("_lo").over(across).alias("_after"))
     out = rows.join(bounds, [SERIES, BUCKET], "left")

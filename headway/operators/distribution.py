@@ -53,9 +53,10 @@ def observed_periods(hourly: DataFrame, keys: Sequence[str] = DISTRIBUTION_KEYS)
     agg = hourly.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("periods"),
         F.min("period_seconds").alias("_lmin"), F.max("period_seconds").alias("_lmax"))
-    length = F.when(F.col("_lmin") != F.col("_lmax"),
-                    F.raise_error(F.lit("a distribution group mixes period lengths"))).otherwise(F.col("_lmin"))
-    return agg.select(*keys, "periods", length.cast("bigint").alias("period_seconds"))
+    # A filter, so that the check runs whichever columns are used.
+    one_length = F.when(F.col("_lmin") != F.col("_lmax"), F.raise_error(
+        F.lit("a distribution group mixes period lengths")).cast("boolean")).otherwise(F.lit(True))
+    return agg.where(one_length).select(*keys, "periods", F.col("_lmin").cast("bigint").alias("period_seconds"))
 
 
 def range_events(periods: DataFrame, keys: Sequence[str], ranges_col: str = "wait_time_ranges",

@@ -17,13 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.config import MAX_GAP_SECONDS, PERIOD_SECONDS, SERIES_KEYS, TIME_ZONE
 from headway.functions.timecols import epoch, instant, local_date, period_start
-from headway.operators.arrivals import BUCKET, SERIES, censor_long_gaps
+from headway.operators.arrivals import BUCKET, SERIES
 from headway.schemas import WAIT_RANGE
 
 HOURLY_COLUMNS = ["route_id", "stop_id", "stop_name", "stop_name_full", "arrival_date", "start_timestamp",
@@ -57,29 +57,25 @@ def average_wait_expr(ranges: Column) -> Column:
 
 def hourly_waits(arrivals: DataFrame, keys: Sequence[str] = SERIES_KEYS, period: int = PERIOD_SECONDS,
                  max_gap: int = MAX_GAP_SECONDS, tz: str = TIME_ZONE) -> DataFrame:
-    """The hourly wait table from arrivals with their neighbors.
+    """The hourly wait table from enriched arrivals.
 
     One row per series and period with at least one arrival.  Rows without an
-    arrival time are left out.  When ``arrivals`` carries the hour bucket of
-    the neighbor lookup (same period length), the aggregation reuses its
-    partitioning.  Each period's arrival list is bounded by how many trains
-    one route can run through one platform in one period.
+    arrival time are left out before the shuffle.  The next train after a period is
+    the first one of the next period that has any, so arrivals are reduced to
+    periods before they are put in order.  Each period's arrival list is bounded
+    by how many trains one route can run through one platform in one period.
     """
     keys = list(keys)
-    rows = arrivals.where(F.col("arrival_time").isNotNull())
-    if BUCKET not in rows.columns or period != PERIOD_SECONDS:
-        rows = rows.withColumn(BUCKET, period_start(epoch("arrival_time"), period))
-    if SERIES not in rows.columns or list(keys) != list(SERIES_KEYS):
-        rows = rows.withColumn(SERIES, F.struct(*[F.col(k) for k in keys]))
-    rows = censor_long_gaps(rows, max_gap)
-    end = F.col(BUCKET) + F.lit(period)
-    nxt = epoch("next_arrival_time")
-    grouped = rows.groupBy(SERIES, BUCKET).agg(
+    t = epoch("arrival_time")
+    rows = arrivals.where(F.col("arrival_time").isNotNull()).select(
+        F.struct(*keys).alias(SERIES), period_start(t, period).alias(BUCKET), t.alias("_t"), "stop_name", "stop_name_full")
+    periods = rows.groupBy(SERIES, BUCKET).agg(
         F.first("stop_name", ignorenulls=True).alias("stop_name"),
         F.first("stop_name_full", ignorenulls=True).alias("stop_name_full"),
-        F.array_sort(F.collect_list(epoch("arrival_time"))).alias("_arrivals"),
-        F.max(F.when(nxt >= end, nxt)).alias("_next"),
-    )
+        F.array_sort(F.collect_list("_t")).alias("_arrivals"))
+    following = F.lead(F.element_at("_arrivals", 1)).over(Window.partitionBy(SERIES).orderBy(BUCKET))
+    grouped = periods.withColumn("_following", following).withColumn(
+        "_next", F.when(F.col("_following") - F.element_at("_arrivals", -1) <= max_gap, F.col("_following")))
     start = F.col(BUCKET)
     ranges = wait_ranges_expr(F.col("_arrivals"), start, F.lit(period).cast("bigint"), F.col("_next"))
     return grouped.select(

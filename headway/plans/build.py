@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headway.config import TIME_ZONE
 from headway.operators import arrivals as arr
 from headway.operators import ingest, schedule, waits
-from headway.schemas import STOP_TIME_HISTORY, TRIP_HISTORY
-from headway.sources.sinks import create_table_if_missing, materialize, replace_table
+from headway.sources.sinks import replace_table
 from headway.sources.tables import Tables
 
 
@@ -40,19 +39,15 @@ def route_stop_arrivals_frame(spark: SparkSession, data_dir: str, tz: str = TIME
 
 def hourly_frame(spark: SparkSession, data_dir: str, tz: str = TIME_ZONE) -> DataFrame:
     """The hourly wait table, computed lazily from the landed tables."""
-    return waits.hourly_waits(route_stop_arrivals_frame(spark, data_dir, tz), tz=tz)
+    arrivals = arr.enrich_arrivals(stop_time_history_frame(spark, data_dir), trip_history_frame(spark, data_dir, tz),
+                                   stops_cleaned_frame(spark, data_dir))
+    return waits.hourly_waits(arrivals, tz=tz)
 
 
 def run_history(spark: SparkSession, data_dir: str, out_dir: str, which: str) -> DataFrame:
-    """Create the typed history table if missing, then write the merged history."""
-    path = f"{out_dir}/{which}_history"
-    if which == "trip":
-        create_table_if_missing(spark, path, TRIP_HISTORY)
-        frame = trip_history_frame(spark, data_dir)
-    else:
-        create_table_if_missing(spark, path, STOP_TIME_HISTORY)
-        frame = stop_time_history_frame(spark, data_dir)
-    return replace_table(frame, path)
+    """Write the merged history in place of its previous version."""
+    frame = (trip_history_frame if which == "trip" else stop_time_history_frame)(spark, data_dir)
+    return replace_table(frame, f"{out_dir}/{which}_history")
 
 
 def run_stops_cleaned(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -71,15 +66,6 @@ def run_route_stop_arrivals(spark: SparkSession, data_dir: str, out_dir: str) ->
 
 
 def run_hourly(spark: SparkSession, data_dir: str, out_dir: str, tz: str = TIME_ZONE) -> DataFrame:
-    """Build and store the stop dimension, the arrivals and then the hourly table.
-
-    The arrivals are computed once into the checkpoint folder; both the stored
-    arrivals table and the hourly aggregation read that copy, and the hourly
-    aggregation reuses its (series, hour) partitioning.
-    """
-    dimension = run_stops_cleaned(spark, data_dir, out_dir)
-    frame = arr.build_route_stop_arrivals(stop_time_history_frame(spark, data_dir),
-                                          trip_history_frame(spark, data_dir, tz), dimension)
-    arrivals = materialize(frame)
-    replace_table(arrivals.drop(arr.BUCKET, arr.SERIES), f"{out_dir}/route_stop_arrivals")
+    """Build and store the stop dimension, the arrivals and then, from the stored arrivals, the hourly table."""
+    arrivals = run_route_stop_arrivals(spark, data_dir, out_dir)
     return replace_table(waits.hourly_waits(arrivals, tz=tz), f"{out_dir}/hourly_avg_wait_time")

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from headway.config import TIME_ZONE
 from headway.operators import ingest
-from headway.operators.sizing import bounded_broadcast
 from headway.sources.sinks import append_by_name, materialize, replace_partitions, replace_table, table_exists
 from headway.schemas import L, D, _struct
 
@@ -80,9 +79,9 @@ def merge_batch(spark: SparkSession, state: FeedState, which: str, batch: DataFr
     touched = history.select(*keys, ingest.FIRST_BATCH).join(batch_keys, keys, "left_semi")
     parts = materialize(touched.select(ingest.FIRST_BATCH).unionByName(
         batch.select(F.col(BATCH).alias(ingest.FIRST_BATCH))).distinct())
-    current = history.join(bounded_broadcast(parts), ingest.FIRST_BATCH, "left_semi")
+    current = history.join(parts, ingest.FIRST_BATCH, "left_semi")
     merged = (ingest.upsert_trips if trips else ingest.upsert_stop_times)(current, batch)
-    replace_partitions(materialize(merged), path, [ingest.FIRST_BATCH])
+    replace_partitions(materialize(merged), history, path, ingest.FIRST_BATCH, parts)
 
 
 def dedup_batch(which: str, raw: DataFrame, tz: str = TIME_ZONE) -> DataFrame:

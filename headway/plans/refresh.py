@@ -33,6 +33,8 @@ from headway.schemas import HOURLY_TABLE
 from headway.sources.sinks import materialize, replace_partitions
 
 HOUR = "_hour"
+# What merges may have changed since the last refresh: stop-time keys, added trips, and hours of earlier arrivals.
+PENDING = "kind string, trip_uid string, stop_id string, route_id string, _hour long"
 
 
 def _match(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
@@ -85,8 +87,7 @@ def refresh_hourly(spark: SparkSession, hourly_path: str, touched: DataFrame, ne
         needed.select("stop_id", HOUR).distinct(), ["stop_id", HOUR], "left_semi").drop(HOUR)
     enriched = arr.enrich_arrivals(stop_slice, new_trips, dimension).withColumn(HOUR, hour_of)
     window = _match(enriched, needed, [*SERIES_KEYS, HOUR], "left_semi").drop(HOUR)
-    fresh = waits.hourly_waits(arr.neighbor_arrivals(window, bucket_seconds=period), period=period,
-                               max_gap=max_gap, tz=tz)
+    fresh = waits.hourly_waits(window, period=period, max_gap=max_gap, tz=tz)
     fresh = fresh.withColumn(HOUR, epoch("start_timestamp"))
     fresh = materialize(_match(fresh, affected, [*SERIES_KEYS, HOUR], "left_semi"))
 
@@ -95,7 +96,7 @@ def refresh_hourly(spark: SparkSession, hourly_path: str, touched: DataFrame, ne
     old_in_dates = old.join(dates, "arrival_date", "left_semi").withColumn(HOUR, epoch("start_timestamp"))
     kept = _match(old_in_dates, affected, [*SERIES_KEYS, HOUR], "left_anti")
     rewritten = materialize(kept.unionByName(fresh).drop(HOUR).select(*waits.HOURLY_COLUMNS))
-    replace_partitions(rewritten, hourly_path, ["arrival_date"])
+    replace_partitions(rewritten, old, hourly_path, "arrival_date", dates)
     return fresh.drop(HOUR)
 
 
@@ -116,7 +117,8 @@ def apply_batch(spark: SparkSession, state, dimension: DataFrame, hourly_path: s
     The arrivals the merge can move are located in the state before and after
     it; the ones before are computed (and kept) before the histories are
     rewritten.  Trips new to the history bring in stop times that were merged
-    earlier without a trip.
+    earlier without a trip.  All this is noted in a table before the merge and
+    cleared after the refresh, so a run that stops in between is made up for by the next.
     """
     from headway.plans.catch_up import dedup_batch, merge_batch, read_if_present
 
@@ -134,16 +136,23 @@ def apply_batch(spark: SparkSession, state, dimension: DataFrame, hourly_path: s
             added = added.join(old_trips.select("trip_uid"), "trip_uid", "left_anti")
         added = materialize(added)
     before = touched_hours(stop_keys, None, old_stops, old_trips, dimension, period)
-    before = materialize(before) if before is not None else None
+    pending = f"{state.folder}/pending_refresh"
+    for kind, rows in (("stop", stop_keys), ("trip", added), ("hour", before)):
+        if rows is not None:
+            (rows.select(F.lit(kind).alias("kind"), *[F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c) for c, t in (
+                ("trip_uid", "string"), ("stop_id", "string"), ("route_id", "string"), (HOUR, "long"))])
+             .write.mode("append").parquet(pending))
     if trip_batch is not None:
         merge_batch(spark, state, "trip", trip_batch)
     if stop_batch is not None:
         merge_batch(spark, state, "stop", stop_batch)
     new_trips = read_if_present(spark, state.trip_history)
     new_stops = read_if_present(spark, state.stop_history)
-    after = touched_hours(stop_keys, added, new_stops, new_trips, dimension, period)
-    touched = [t for t in (before, after) if t is not None]
-    if not touched or new_stops is None or new_trips is None:
+    if new_stops is None or new_trips is None:
         return
-    hours = touched[0] if len(touched) == 1 else touched[0].unionByName(touched[1])
+    noted = spark.read.schema(PENDING).parquet(pending)
+    after = touched_hours(noted.where("kind = 'stop'").select("trip_uid", "stop_id").distinct(),
+                          noted.where("kind = 'trip'").select("trip_uid").distinct(), new_stops, new_trips, dimension, period)
+    hours = noted.where("kind = 'hour'").select(*SERIES_KEYS, HOUR).unionByName(after)
     refresh_hourly(spark, hourly_path, hours.distinct(), new_stops, new_trips, dimension, period, max_gap, tz)
+    spark.createDataFrame([], PENDING).write.mode("overwrite").parquet(pending)

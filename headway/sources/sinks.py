@@ -45,10 +45,19 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``df`` (replays are idempotent)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def replace_partitions(df: DataFrame, stored: DataFrame, path: str, column: str, touched: DataFrame) -> None:
+    """Put ``df`` in place of the partitions that ``touched`` lists (replays are idempotent).
+
+    ``stored`` is the table at ``path`` as it is now.  Spark overwrites only partitions that get
+    rows, so the rare write that leaves a stored partition without rows replaces the whole table.
+    """
+    emptied = (stored.select(column).distinct().join(touched, column, "left_semi")
+               .join(df.select(column).distinct(), column, "left_anti"))
+    if emptied.isEmpty():
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    else:
+        others = stored.join(touched, column, "left_anti").select(*df.columns)
+        replace_table(materialize(others.unionByName(df)), path, [column])
 
 
 def materialize(df: DataFrame) -> DataFrame:

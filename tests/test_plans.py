@@ -29,14 +29,16 @@ def test_plan_shape(spark, sf001, name):
         assert spec.strip(), f"{name} has a window without partition keys"
 
 
-def test_hourly_reuses_the_neighbor_shuffle(spark, sf001):
+def test_hourly_table_reads_each_feed_once(spark, sf001):
     from headway.plans import build
 
-    plan = _plan(build.hourly_frame(spark, sf001))
-    agg = plan.index("ObjectHashAggregate")
-    first_exchange = plan.find("Exchange", agg)
-    window = plan.find("Window", agg)
-    assert window != -1 and (first_exchange == -1 or window < first_exchange)
+    started = spark.sparkContext.statusTracker()
+    before = len(started.getJobIdsForGroup(None))
+    frame = build.hourly_frame(spark, sf001)
+    plan = _plan(frame)
+    assert len(re.findall(r"FileScan parquet .*feed_stop_times", plan)) == 1
+    assert len(re.findall(r"FileScan parquet .*feed_trips", plan)) == 1
+    assert len(started.getJobIdsForGroup(None)) - before <= 5  # reading file footers only
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
