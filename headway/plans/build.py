@@ -6,12 +6,15 @@ the tables they publish, each replaced whole, under an output folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.config import TIME_ZONE
+from headway.config import TIME_ZONE, shared_dir
 from headway.operators import arrivals as arr
-from headway.operators import ingest, schedule, waits
-from headway.sources.sinks import replace_table
+from headway.operators import ingest, journeys, schedule, waits
+from headway.sources.feed_files import file_versions
+from headway.sources.sinks import replace_table, table_exists
 from headway.sources.tables import Tables
 
 
@@ -69,3 +72,27 @@ def run_hourly(spark: SparkSession, data_dir: str, out_dir: str, tz: str = TIME_
     """Build and store the stop dimension, the arrivals and then, from the stored arrivals, the hourly table."""
     arrivals = run_route_stop_arrivals(spark, data_dir, out_dir)
     return replace_table(waits.hourly_waits(arrivals, tz=tz), f"{out_dir}/hourly_avg_wait_time")
+
+
+HOURLY_SOURCES = ("feed_trips", "feed_stop_times", "gtfs_trips", "gtfs_stop_times", "gtfs_stops")
+
+
+def stored_hourly(spark: SparkSession, data_dir: str, tz: str = TIME_ZONE) -> DataFrame:
+    """The hourly wait table under its fixed name in the shared folder, built only if it isn't there.
+
+    The name holds a digest of the source files' paths, sizes and times, so every report over the same
+    feeds finds the table that the first one stored, and changed feeds get a new table.
+    """
+    versions = [v for name in HOURLY_SOURCES for v in file_versions(spark, f"{data_dir.rstrip('/')}/{name}.parquet")]
+    digest = hashlib.sha256(repr((tz, versions)).encode()).hexdigest()[:16]
+    path = f"{shared_dir(spark)}/headway-tables/hourly_avg_wait_time-{digest}"
+    if table_exists(spark, path):
+        return spark.read.parquet(path)
+    return replace_table(hourly_frame(spark, data_dir, tz), path)
+
+
+def run_home_station_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the lookup table of a data folder's home stations, in place of its previous version."""
+    folder = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return replace_table(journeys.home_station_waits(stored_hourly(spark, data_dir)),
+                         f"{shared_dir(spark)}/headway-tables/home_station_waits-{folder}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from headway.config import prepare_session, run_dir
 from headway.operators import arrivals as arr
 from headway.operators import distribution as dist
-from headway.operators import ingest, quality, reports, scenarios, schedule, waits
+from headway.operators import ingest, journeys, quality, reports, scenarios, schedule, timetable, waits
 from headway.operators.scenarios import explode_vertices, wait_curve_vertices
 from headway.functions.labels import route_short_name
 from headway.functions.timecols import epoch
@@ -355,27 +355,27 @@ def slice_quartile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_of_week_wait_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     _s(spark)
-    return reports.hour_of_week_wait_profile(build.hourly_frame(spark, data_dir))
+    return reports.hour_of_week_wait_profile(build.stored_hourly(spark, data_dir))
 
 
 def route_daily_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     _s(spark)
-    return reports.route_daily_wait_summary(build.hourly_frame(spark, data_dir))
+    return reports.route_daily_wait_summary(build.stored_hourly(spark, data_dir))
 
 
 def censored_period_share(spark: SparkSession, data_dir: str) -> DataFrame:
     _s(spark)
-    return reports.censored_period_share(build.hourly_frame(spark, data_dir))
+    return reports.censored_period_share(build.stored_hourly(spark, data_dir))
 
 
 def worst_wait_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     _s(spark)
-    return reports.worst_wait_stops(build.hourly_frame(spark, data_dir))
+    return reports.worst_wait_stops(build.stored_hourly(spark, data_dir))
 
 
 def route_hour_effective_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     _s(spark)
-    return reports.route_hour_effective_frequency(build.hourly_frame(spark, data_dir))
+    return reports.route_hour_effective_frequency(build.stored_hourly(spark, data_dir))
 
 
 def weekday_weekend_wait_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,12 +385,12 @@ def weekday_weekend_wait_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hourly_wait_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     _s(spark)
-    return reports.approx_hourly_wait_quartiles(build.hourly_frame(spark, data_dir))
+    return reports.approx_hourly_wait_quartiles(build.stored_hourly(spark, data_dir))
 
 
 def average_wait_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     _s(spark)
-    return reports.average_wait_cross_check(build.hourly_frame(spark, data_dir))
+    return reports.average_wait_cross_check(build.stored_hourly(spark, data_dir))
 
 
 def period_wait_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,6 +405,40 @@ def period_wait_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_vertices(hourly, ["route_id", "stop_id", "start_timestamp"], vertices)
 
 
+# ---------------------------------------------------------------- timetable and journeys
+
+def _planned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).planned_stop_times
+
+
+def excess_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer riders wait than the timetable promises, per route, platform and hour."""
+    _s(spark)
+    planned = timetable.planned_hourly_waits(_planned(spark, data_dir), build.stops_cleaned_frame(spark, data_dir))
+    return timetable.excess_wait_time(build.stored_hourly(spark, data_dir), planned)
+
+
+def schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes early or late per route and planned hour."""
+    return timetable.schedule_adherence(enrich_arrivals(spark, data_dir), _planned(spark, data_dir))
+
+
+def home_station_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup table of typical waits at every platform, stored in place of the previous one."""
+    _s(spark)
+    return build.run_home_station_waits(spark, data_dir)
+
+
+def journey_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean wait and ride between any two platforms of a route, by hour and day type."""
+    return journeys.journey_times(enrich_arrivals(spark, data_dir), build.stored_hourly(spark, data_dir))
+
+
+def transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waits of riders who change routes at a platform, by routes and hour."""
+    return journeys.transfer_waits(enrich_arrivals(spark, data_dir))
+
+
 # ---------------------------------------------------------------- what-if scenarios
 
 def scenario_average_wait(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,11 @@ GTFS_SHAPES = _struct(
     ("shape_id", S), ("shape_pt_sequence", L), ("shape_pt_lat", DBL), ("shape_pt_lon", DBL),
 )
 
+# Timetable of each service day: arrival_time is UTC epoch seconds.
+PLANNED_STOP_TIMES = _struct(
+    ("start_date", D), ("trip_id", S), ("route_id", S), ("stop_id", S), ("stop_sequence", L), ("arrival_time", L),
+)
+
 # What-if arrival patterns: offsets in seconds after the period start.
 ARRIVAL_OFFSETS = _struct(
     ("scenario_id", L), ("scenario", S), ("period_seconds", L), ("arrival_offsets", T.ArrayType(L)),
@@ -80,6 +85,7 @@ TABLES = {
     "gtfs_trips": GTFS_TRIPS,
     "gtfs_stop_times": GTFS_STOP_TIMES,
     "gtfs_shapes": GTFS_SHAPES,
+    "planned_stop_times": PLANNED_STOP_TIMES,
     "arrival_offsets": ARRIVAL_OFFSETS,
 }
 

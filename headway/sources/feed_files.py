@@ -35,8 +35,8 @@ def _jvm_path(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path)
 
 
-def list_files(spark: SparkSession, pattern: str) -> list[str]:
-    """Files matching a path or glob; folders are expanded one level."""
+def file_versions(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of the files matching a path or glob; folders are expanded one level."""
     conf = spark._jsc.hadoopConfiguration()
     jpath = _jvm_path(spark, pattern)
     fs = jpath.getFileSystem(conf)
@@ -44,11 +44,16 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     files = []
     for st in statuses:
         if st.isDirectory():
-            files.extend(str(c.getPath()) for c in fs.listStatus(st.getPath())
+            files.extend(c for c in fs.listStatus(st.getPath())
                          if c.isFile() and not c.getPath().getName().startswith(("_", ".")))
         else:
-            files.append(str(st.getPath()))
-    return sorted(files)
+            files.append(st)
+    return sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files)
+
+
+def list_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Files matching a path or glob; folders are expanded one level."""
+    return [path for path, *_ in file_versions(spark, pattern)]
 
 
 def header_of(spark: SparkSession, path: str) -> list[str]:
