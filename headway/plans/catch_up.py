@@ -148,3 +148,13 @@ def catch_up(spark: SparkSession, trips_raw: DataFrame, stops_raw: DataFrame, fo
     out = t.join(s, "load_date", "full_outer")
     return out.select("load_date", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
                                      ("trip_rows_read", "trip_rows_kept", "stop_rows_read", "stop_rows_kept")])
+
+
+def trip_stop_summary(spark: SparkSession, state: FeedState) -> DataFrame:
+    """Per trip in either stored history: its route and times, and how many platforms it served from when to when."""
+    trips = read_if_present(spark, state.trip_history).select("trip_uid", "route_id", "start_time", "last_observed")
+    stops = read_if_present(spark, state.stop_history).groupBy("trip_uid").agg(
+        F.count(F.lit(1)).alias("stops"), F.min("arrival_time").alias("first_arrival"),
+        F.max("arrival_time").alias("last_arrival"))
+    return trips.join(stops, "trip_uid", "full").withColumn("stops", F.coalesce("stops", F.lit(0)).cast("bigint")).select(
+        "trip_uid", "route_id", "start_time", "last_observed", "stops", "first_arrival", "last_arrival")

@@ -5,7 +5,10 @@ and files of one feed do not always list their columns in the same order.  So
 each file's header line is read first (one line per file, read through the
 cluster's file system), files are grouped by layout, every layout is read with
 its own positional schema, and the groups are combined by column name.  A file
-whose header lacks a schema column is rejected.
+whose header lacks a required column is rejected.
+
+Quoted fields may hold line breaks, so each file is read by one task; feeds come
+as a file a day.
 
 Daily archives are read with the ``binaryFile`` source; executors open each
 archive in memory and stream the wanted CSV member through pandas in chunks,
@@ -24,11 +27,14 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
+# Quotes inside fields are doubled. The null marker can't occur in a text, so that only an unquoted empty field is NULL.
+CSV_FORMAT = {"header": True, "enforceSchema": True, "mode": "FAILFAST", "multiLine": True, "escape": '"',
+              "nullValue": "\x00null"}
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -74,18 +80,25 @@ def header_of(spark: SparkSession, path: str) -> list[str]:
 
 
 def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
+    def value(f: T.StructField) -> Column:
+        return F.col(f.name) if f.dataType == T.StringType() else F.nullif(F.col(f.name), F.lit("")).cast(f.dataType)
+
+    return df.select(*[value(f).alias(f.name) for f in schema.fields],
                      *[c for c in df.columns if c not in schema.fieldNames()])
 
 
 def read_feed_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
-                  batch_col: str | None = "batch_date", date_pattern: str = DATE_PATTERN) -> DataFrame:
+                  batch_col: str | None = "batch_date", date_pattern: str = DATE_PATTERN,
+                  required: Sequence[str] | None = None) -> DataFrame:
     """Read CSV files with a header row, binding columns by header name.
 
     Text columns stay exactly as written (a track ``01`` stays ``01``); other
-    columns are cast to the schema's types; an empty field is NULL.  With
-    ``batch_col``, the date in each file's name becomes that column.
+    columns are cast to the schema's types; an empty field is NULL, and a quoted
+    empty text is empty.  With ``batch_col``, the date in each file's name becomes
+    that column.  Columns outside ``required`` (by default all are in it) may be
+    missing from a file and are NULL then.
     """
+    required = schema.fieldNames() if required is None else required
     files = []
     for p in [paths] if isinstance(paths, str) else paths:
         files.extend(list_files(spark, p))
@@ -94,7 +107,7 @@ def read_feed_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.Str
     layouts: dict[tuple[str, ...], list[str]] = {}
     for f in files:
         header = tuple(header_of(spark, f))
-        missing = [c for c in schema.fieldNames() if c not in header]
+        missing = [c for c in required if c not in header]
         if missing:
             raise ValueError(f"{f}: header lacks column(s) {missing}")
         layouts.setdefault(header, []).append(f)
@@ -102,9 +115,8 @@ def read_feed_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.Str
     for header, group in layouts.items():
         positional = T.StructType([T.StructField(c if c in schema.fieldNames() else f"_extra{i}", T.StringType())
                                    for i, c in enumerate(header)])
-        df = (spark.read.schema(positional).option("header", True).option("enforceSchema", True)
-              .option("mode", "FAILFAST").csv(group))
-        cols = [F.col(c) for c in schema.fieldNames()]
+        df = spark.read.schema(positional).options(**CSV_FORMAT).csv(group)
+        cols = [F.col(c) if c in header else F.lit(None).cast("string").alias(c) for c in schema.fieldNames()]
         if batch_col:
             name = F.col("_metadata.file_name")
             cols.append(F.to_date(F.regexp_extract(name, date_pattern, 1)).alias(batch_col))
@@ -167,12 +179,20 @@ def read_feed_archives(spark: SparkSession, pattern: str, member_suffix: str, sc
     return _typed(rows.withColumn("batch_date", F.to_date("batch_date")), schema)
 
 
-SCHEDULE_TABLES = ("routes", "stops", "shapes", "trips", "stop_times")
+# Schedule tables and the columns that their files must have.
+SCHEDULE_TABLES = {
+    "routes": ["route_id"],
+    "stops": ["stop_id", "stop_name"],
+    "shapes": ["shape_id", "shape_pt_sequence"],
+    "trips": ["trip_id", "route_id", "service_id"],
+    "stop_times": ["trip_id", "stop_id", "stop_sequence"],
+}
 
 
 def read_static_schedule(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The five schedule tables from ``<folder>/<name>.txt`` files, bound by header name."""
+    """The tables ``gtfs_<name>`` from ``<folder>/<name>.txt`` files, bound by header name."""
     from headway.schemas import TABLES
 
-    return {name: read_feed_csv(spark, f"{folder.rstrip('/')}/{name}.txt", TABLES[f"gtfs_{name}"], batch_col=None)
-            for name in SCHEDULE_TABLES}
+    return {f"gtfs_{name}": read_feed_csv(spark, f"{folder.rstrip('/')}/{name}.txt", TABLES[f"gtfs_{name}"],
+                                          batch_col=None, required=required)
+            for name, required in SCHEDULE_TABLES.items()}

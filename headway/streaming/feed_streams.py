@@ -18,12 +18,13 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from headway.config import TIME_ZONE
 from headway.plans.catch_up import FeedState, dedup_batch, merge_batch
 from headway.plans.refresh import apply_batch, read_hourly
 from headway.schemas import FEED_STOP_TIMES, FEED_TRIPS, HOURLY_TABLE
-from headway.sources.feed_files import DATE_PATTERN
+from headway.sources.feed_files import DATE_PATTERN, read_feed_csv
 from headway.sources.sinks import create_table_if_missing, materialize
 
 SCHEMAS = {"trip": FEED_TRIPS, "stop": FEED_STOP_TIMES}
@@ -33,20 +34,29 @@ def feed_stream(spark: SparkSession, which: str, landing: str, fmt: str = "parqu
                 files_per_trigger: int | None = None) -> DataFrame:
     """A stream of raw rows from the files landing in ``landing``.
 
-    For CSV files the header names must follow the schema's order; the file
-    date comes from the file name when the rows do not carry ``feed_date``.
+    Spark's CSV stream binds columns by position, so for CSV files the stream holds only
+    the paths of new files, and :func:`batch_rows` reads them by header name.
+    Otherwise the file date comes from the file name when the rows do not carry ``feed_date``.
     """
-    schema = SCHEMAS[which]
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream if fmt == "csv" else spark.readStream.schema(SCHEMAS[which])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        return reader.text(landing).select(F.col("_metadata.file_path").alias("path"))
     stream = reader.format(fmt).load(landing)
     from_name = F.to_date(F.regexp_extract(F.col("_metadata.file_name"), DATE_PATTERN, 1))
     return stream.withColumn("feed_date", F.coalesce(F.col("feed_date"), from_name))
 
 
+def batch_rows(which: str, batch: DataFrame, fmt: str) -> DataFrame:
+    """The raw rows of a micro-batch of :func:`feed_stream`."""
+    if fmt != "csv":
+        return batch
+    paths = [r.path for r in batch.distinct().collect()]
+    in_file = T.StructType([f for f in SCHEMAS[which].fields if f.name != "feed_date"])
+    return read_feed_csv(batch.sparkSession, paths, in_file, batch_col="feed_date")
+
+
 def run_feed_streams(spark: SparkSession, landings: dict[str, str], folder: str, checkpoints: str,
                      dimension: DataFrame | None = None, hourly_path: str | None = None, fmt: str = "parquet",
                      files_per_trigger: int | None = None, tz: str = TIME_ZONE) -> FeedState:
@@ -67,11 +77,12 @@ def run_feed_streams(spark: SparkSession, landings: dict[str, str], folder: str,
         def handle(batch: DataFrame, batch_id: int) -> None:
             with lock:
                 session = batch.sparkSession
+                rows = batch_rows(which, batch, fmt)
                 if hourly_path is not None:
-                    raw = {"trips_raw" if which == "trip" else "stops_raw": batch}
+                    raw = {"trips_raw" if which == "trip" else "stops_raw": rows}
                     apply_batch(session, state, dimension, hourly_path, tz=tz, **raw)
                 else:
-                    merge_batch(session, state, which, materialize(dedup_batch(which, batch, tz)))
+                    merge_batch(session, state, which, materialize(dedup_batch(which, rows, tz)))
         return handle
 
     running = []

@@ -62,3 +62,46 @@ def test_archives_without_unpacking(spark):
     out = feed_files.read_feed_archives(spark, f"{folder}/*", "_stop_times.csv", SCHEMA).collect()
     got = sorted((r["trip_uid"], r["track"], r["arrival_time"], str(r["batch_date"])) for r in out)
     assert got == [("t1", "01", 100, "2024-11-01"), ("t1", "01", 100, "2024-11-02"), ("t2", None, None, "2024-11-01")]
+
+
+def test_csv_text_comes_back_exactly(spark):
+    # Made-up texts that CSV files tend to change.
+    texts = ["", None, " a ", 'say "hi", twice', "two\nlines", "two\r\nlines", "\\", '\\"', "01", "é", "a\\,b", "#x"]
+    schema = spark.createDataFrame([], "n bigint, track string, last bigint").schema
+    rows = spark.createDataFrame(list(zip(range(len(texts)), texts, [None, 7] * 6)), schema)
+    folder = tempfile.mkdtemp(prefix="csv-") + "/2024-11-01"
+    rows.coalesce(1).write.csv(folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    got = sorted(tuple(r) for r in feed_files.read_feed_csv(spark, folder, schema, batch_col=None).collect())
+    assert got == list(zip(range(len(texts)), texts, [None, 7] * 6))
+
+
+def test_schedule_files_without_optional_columns(spark):
+    from headway.plans.schedule_load import load_schedule_files
+
+    folder = tempfile.mkdtemp(prefix="schedule-")
+    files = {"routes": "route_short_name,route_id\n3,3\n", "shapes": "shape_id,shape_pt_sequence\n",
+             "stops": "stop_id,stop_name\nA,\"Elm, \"\"St\"\"\"\nB,\n", "trips": "trip_id,route_id,service_id\n01,3,wk\n",
+             "stop_times": "trip_id,stop_id,stop_sequence,arrival_time,departure_time\n01,A,1,08:00:00,08:00:00\n"}
+    for name, text in files.items():
+        with open(os.path.join(folder, f"{name}.txt"), "w") as fh:
+            fh.write(text)
+    for _ in range(2):  # loading again changes nothing
+        got = {tuple(r)[:2]: tuple(r)[2:] for r in load_schedule_files(spark, folder, f"{folder}/tables").collect()}
+        assert len(got) == 31
+        assert got["gtfs_stops", "stop_name"] == (2, 1, 1) and got["gtfs_stops", "parent_station"] == (2, 0, 0)
+        assert got["gtfs_shapes", "shape_id"] == (0, 0, 0) and got["gtfs_trips", "trip_id"] == (1, 1, 1)
+        assert spark.read.parquet(f"{folder}/tables/stops_cleaned").first().stop_name_full == 'Elm, "St" [3]'
+
+
+def test_csv_stream_binds_by_header_name_and_resumes(spark):
+    from headway.streaming.feed_streams import run_feed_streams
+
+    base = tempfile.mkdtemp(prefix="stream-")
+    os.makedirs(f"{base}/landing")
+    for day, (columns, row) in enumerate([(COLS, ROWS[0]), (COLS[::-1], ROWS[1])], 1):
+        with open(f"{base}/landing/stop_times_2024-11-0{day}.csv", "w") as fh:
+            fh.write(_csv(columns, [row]))
+        state = run_feed_streams(spark, {"stop": f"{base}/landing"}, f"{base}/state", f"{base}/checkpoints", fmt="csv")
+    got = {r.trip_uid: r for r in spark.read.parquet(state.stop_history).collect()}
+    assert len(got) == 2 and got["t1"].track == "01" and got["t2"].stop_id == "B02S"
+    assert got["t2"].departure_time.timestamp() - got["t1"].departure_time.timestamp() == 100
