@@ -7,6 +7,7 @@ Expressions behind identifier tags are read with operator precedence.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import ahocorasick
@@ -124,7 +125,9 @@ def scan_text(text: str | None, phrases: ahocorasick.Automaton) -> tuple:
             labels |= found
             verdicts.append(bool(verdict))
             tagged = bool(found)
-    notice = any(0 <= line.count(" ", g, n) <= GRANT_REACH for g in granted for n in named if n >= g)
+    named.sort()
+    after = [(g, bisect_left(named, g)) for g in granted]  # the first name behind a grant is the nearest
+    notice = any(at < len(named) and line.count(" ", g, named[at]) <= GRANT_REACH for g, at in after)
     score = 1.0 if labels and (notice or tagged) else 0.5 if labels else 0.0
     first, last = (line.count(" ", 0, at) - 1 for at in (min(places), max(places))) if places else (None, None)
     return (len(words), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), score,
