@@ -6,10 +6,8 @@ the values here are only their defaults.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -65,11 +63,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty folder under the shared folder for one run of one job."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = urlparse(base).path
-    path = f"{base}/headway-runs/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new folder under the shared folder for one run of one job; Spark creates it with the first table."""
+    return f"{shared_dir(spark)}/headway-runs/{name}-{uuid.uuid4().hex[:12]}"

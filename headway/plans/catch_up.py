@@ -119,25 +119,23 @@ def catch_up(spark: SparkSession, trips_raw: DataFrame, stops_raw: DataFrame, fo
              first_date: dt.date, tz: str = TIME_ZONE) -> DataFrame:
     """Load every pending day through yesterday; one row per loaded day with its counts.
 
-    Trip days follow the resume point of the trip history.  Stop-time days are
-    those plus any day after the last one recorded for stop times, so a run
-    stopped between the two merges loses nothing on restart.  Trips are merged
-    before stop times.
+    Days follow the resume point of the trip history.  Each feed also takes any day
+    after the last one in its own progress table, so a run that stopped before a
+    merge, or between a merge and its progress record, is made up for on restart.
+    Trips are merged before stop times.
     """
     state = FeedState(folder)
     trip_hist = read_if_present(spark, state.trip_history)
     pending = [r["pending_date"] for r in ingest.pending_dates(spark, trip_hist, today, first_date, tz).collect()]
-    stop_prog = read_if_present(spark, state.stop_progress)
-    last_stop = stop_prog.agg(F.max("load_date")).first()[0] if stop_prog is not None else None
-    start = (last_stop + dt.timedelta(days=1)) if last_stop else first_date
-    stop_days = sorted(set(pending) | {start + dt.timedelta(days=i) for i in range((today - start).days)})
 
-    def present(raw: DataFrame, days: list[dt.date]) -> list[dt.date]:
-        if not days:
-            return []
-        return sorted(r[BATCH] for r in raw.where(F.col(BATCH).isin(days)).select(BATCH).distinct().collect())
+    def days_to_load(raw: DataFrame, progress: str) -> list[dt.date]:
+        recorded = read_if_present(spark, progress)
+        last = recorded.agg(F.max("load_date")).first()[0] if recorded is not None else None
+        start = last + dt.timedelta(days=1) if last else first_date
+        days = set(pending) | {start + dt.timedelta(days=i) for i in range((today - start).days)}
+        return sorted(r[BATCH] for r in raw.where(F.col(BATCH).isin(days)).select(BATCH).distinct().collect()) if days else []
 
-    trip_days, stop_days = present(trips_raw, pending), present(stops_raw, stop_days)
+    trip_days, stop_days = days_to_load(trips_raw, state.trip_progress), days_to_load(stops_raw, state.stop_progress)
     empty = spark.createDataFrame([], PROGRESS)
     trips = merge_days(spark, state, "trip", trips_raw, trip_days, tz)[1] if trip_days else empty
     stops = merge_days(spark, state, "stop", stops_raw, stop_days, tz)[1] if stop_days else empty

@@ -3,7 +3,8 @@
 Every function takes ``(spark, data_dir)``: ``data_dir`` holds the Parquet
 tables (``feed_trips``, ``feed_stop_times``, ``gtfs_*``, ``arrival_offsets``).
 Jobs that publish tables write them under a fresh folder in the shared
-checkpoint folder and return the stored result.
+checkpoint folder and return the stored result.  Jobs on hourly waits share one
+stored hourly table, which the first of them builds.
 """
 
 from __future__ import annotations
@@ -245,22 +246,22 @@ def hourly_avg_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     _s(spark)
-    return waits.period_arrivals(build.hourly_frame(spark, data_dir))
+    return waits.period_arrivals(build.stored_hourly(spark, data_dir))
 
 
 def wait_time_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     _s(spark)
-    return waits.wait_time_ranges(build.hourly_frame(spark, data_dir))
+    return waits.wait_time_ranges(build.stored_hourly(spark, data_dir))
 
 
 def hourly_average_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     _s(spark)
-    return waits.average_wait(build.hourly_frame(spark, data_dir))
+    return waits.average_wait(build.stored_hourly(spark, data_dir))
 
 
 def effective_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     _s(spark)
-    return waits.effective_frequency(build.hourly_frame(spark, data_dir))
+    return waits.effective_frequency(build.stored_hourly(spark, data_dir))
 
 
 # ---------------------------------------------------------------- distributions
@@ -271,13 +272,13 @@ SLICE_STOP, SLICE_HOUR = "C03N", 8
 def period_slice(spark: SparkSession, data_dir: str, route_id: str = "3", stop_id: str = SLICE_STOP,
                  hour: int = SLICE_HOUR, kind: str = "weekday") -> DataFrame:
     _s(spark)
-    return dist.select_periods(build.hourly_frame(spark, data_dir), route_id, stop_id, hour, kind).select(
+    return dist.select_periods(build.stored_hourly(spark, data_dir), route_id, stop_id, hour, kind).select(
         "route_id", "stop_id", "start_timestamp", "arrival_date", "num_arrivals", "next_arrival_after_period",
         "avg_wait_seconds", "wait_time_ranges")
 
 
 def _grouped_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dist.with_distribution_group(build.hourly_frame(spark, data_dir))
+    return dist.with_distribution_group(build.stored_hourly(spark, data_dir))
 
 
 def observed_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,7 +334,7 @@ def _slices(hourly: DataFrame, slices: dict[tuple[str, str], tuple[str, str, int
 def stacked_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributions of two weekday 8 a.m. slices at one platform, stacked by train."""
     _s(spark)
-    hourly = build.hourly_frame(spark, data_dir)
+    hourly = build.stored_hourly(spark, data_dir)
     slices = {("3", "weekday"): ("3", SLICE_STOP, SLICE_HOUR, "weekday"),
               ("3X", "weekday"): ("3X", SLICE_STOP, SLICE_HOUR, "weekday")}
     d = dist.wait_distribution(_slices(hourly, slices), ["train"])
@@ -343,7 +344,7 @@ def stacked_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def slice_quartile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled wait quartiles of routes 3 and 3X at one platform at 8 a.m., weekday and weekend."""
     _s(spark)
-    hourly = build.hourly_frame(spark, data_dir)
+    hourly = build.stored_hourly(spark, data_dir)
     slices = {(train, kind): (train, SLICE_STOP, SLICE_HOUR, kind)
               for train in ("3", "3X") for kind in ("weekday", "weekend")}
     keys = ["train", "day_type"]
@@ -396,7 +397,7 @@ def average_wait_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_wait_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sawtooth wait curve vertices of every observed hourly period."""
     _s(spark)
-    hourly = build.hourly_frame(spark, data_dir)
+    hourly = build.stored_hourly(spark, data_dir)
     start = epoch("start_timestamp")
     offsets = F.transform("arrivals_in_period", lambda a: epoch(a) - start)
     with_next = F.when(F.col("next_arrival_after_period").isNotNull(),

@@ -2,8 +2,8 @@
 
 Spark's CSV reader binds columns by position, even under an explicit schema,
 and files of one feed do not always list their columns in the same order.  So
-each file's header line is read first (one line per file, read through the
-cluster's file system), files are grouped by layout, every layout is read with
+each file's header line is read first (one line per file, several files at
+a time, through the cluster's file system), files are grouped by layout, every layout is read with
 its own positional schema, and the groups are combined by column name.  A file
 whose header lacks a required column is rejected.
 
@@ -24,6 +24,7 @@ import sys
 import tarfile
 import zipfile
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -35,6 +36,7 @@ DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
 # Quotes inside fields are doubled. The null marker can't occur in a text, so that only an unquoted empty field is NULL.
 CSV_FORMAT = {"header": True, "enforceSchema": True, "mode": "FAILFAST", "multiLine": True, "escape": '"',
               "nullValue": "\x00null"}
+HEADERS_AT_ONCE = 16
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -105,8 +107,9 @@ def read_feed_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.Str
     if not files:
         raise FileNotFoundError(f"no files match {paths}")
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for f in files:
-        header = tuple(header_of(spark, f))
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        headers = list(pool.map(lambda f: tuple(header_of(spark, f)), files))
+    for f, header in zip(files, headers):
         missing = [c for c in required if c not in header]
         if missing:
             raise ValueError(f"{f}: header lacks column(s) {missing}")

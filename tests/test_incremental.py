@@ -55,9 +55,11 @@ def test_daily_merge_rewrites_only_touched_partitions(spark, sf001):
     early = F.col("feed_date") <= F.lit(dt.date(2024, 11, 5))
     state = initial_load(spark, t.feed_trips.where(early), t.feed_stop_times.where(early), run_dir(spark, "parts"))
 
+    folder = state.stop_history.removeprefix("file:")
+
     def stamps():
         return {os.path.basename(d): max(os.path.getmtime(f) for f in glob.glob(f"{d}/*.parquet"))
-                for d in glob.glob(f"{state.stop_history}/first_feed_date=*")}
+                for d in glob.glob(f"{folder}/first_feed_date=*")}
 
     before = stamps()
     merge_days(spark, state, "stop", t.feed_stop_times, [dt.date(2024, 11, 6)])

@@ -7,8 +7,9 @@ import re
 import pytest
 
 from headway import queries
+from headway.plans import build
 
-LAZY_JOBS = ["route_stop_arrivals", "hourly_average_wait", "wait_distribution", "wait_quantiles",
+LAZY_JOBS = ["hourly_average_wait", "wait_distribution", "wait_quantiles",
              "slice_quartile_report", "stop_feed_quality", "trip_feed_quality", "unknown_stop_sightings",
              "scenario_wait_summary", "worst_wait_stops", "period_wait_curve", "daily_stop_time_dedup"]
 
@@ -17,9 +18,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", LAZY_JOBS)
+FRAMES = ["route_stop_arrivals_frame", "hourly_frame", "stops_cleaned_frame"]
+
+
+@pytest.mark.parametrize("name", LAZY_JOBS + FRAMES)
 def test_plan_shape(spark, sf001, name):
-    job = getattr(queries, name)
+    job = getattr(build if name in FRAMES else queries, name)
     df = job(spark, sf001)
     plan = _plan(df)
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -30,8 +34,6 @@ def test_plan_shape(spark, sf001, name):
 
 
 def test_hourly_table_reads_each_feed_once(spark, sf001):
-    from headway.plans import build
-
     started = spark.sparkContext.statusTracker()
     before = len(started.getJobIdsForGroup(None))
     frame = build.hourly_frame(spark, sf001)
@@ -57,7 +59,5 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 
 @pytest.mark.parametrize("which", ["trip", "stop_time"])
 def test_history_build_shuffles_once(spark, sf001, which):
-    from headway.plans import build
-
     frame = build.trip_history_frame(spark, sf001) if which == "trip" else build.stop_time_history_frame(spark, sf001)
     assert _plan(frame).count("Exchange hashpartitioning") == 1

@@ -6,9 +6,11 @@ import datetime as dt
 
 import pytest
 
+from helpers import feed
 from headway.config import run_dir
 from headway.operators import arrivals as arr
 from headway.operators import waits
+from headway.plans import catch_up as loader
 from headway.plans import refresh
 from headway.plans.catch_up import FeedState, dedup_batch, merge_batch, read_if_present
 from headway.schemas import FEED_STOP_TIMES, FEED_TRIPS, HOURLY_TABLE
@@ -18,12 +20,6 @@ EVENING = int(dt.datetime(2024, 11, 6, 4, 30, tzinfo=dt.timezone.utc).timestamp(
 DAY = [dt.date(2024, 11, 5), dt.date(2024, 11, 6), dt.date(2024, 11, 7)]
 
 
-def feed(spark, schema, *rows):
-    """Made-up feed rows; columns that are not given are null or zero."""
-    zero = {f.name: 0 for f in schema.fields if f.name.startswith("num_") or f.name in ("start_time", "last_observed")}
-    return spark.createDataFrame([tuple({**zero, **r}.get(f.name) for f in schema.fields) for r in rows], schema)
-
-
 def trip(uid, day):
     return {"trip_uid": uid, "trip_id": uid, "route_id": "4", "start_time": EVENING, "feed_date": day}
 
@@ -76,6 +72,28 @@ def test_an_older_file_merged_late_leaves_no_copy(spark, tables):
     assert [str(r.first_feed_date) for r in read_if_present(spark, state.stop_history).collect()] == [str(DAY[0])]
 
 
+@pytest.mark.parametrize("recorded", [0, 1])
+def test_a_stop_before_progress_is_recorded_is_made_up_for(spark, monkeypatch, recorded):
+    noon = {day: int(dt.datetime(day.year, day.month, day.day, 12, tzinfo=dt.timezone.utc).timestamp()) for day in DAY}
+    trips = feed(spark, FEED_TRIPS, *[{**trip(str(d), d), "start_time": noon[d]} for d in DAY])
+    stops = feed(spark, FEED_STOP_TIMES, *[stop(str(d), noon[d], d) for d in DAY])
+    state = FeedState(run_dir(spark, "progress"))
+    record, left = loader.append_by_name, iter(range(recorded))
+
+    def record_or_stop(*args):
+        next(left)  # raises when no record is left to be written
+        record(*args)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(loader, "append_by_name", record_or_stop)
+        with pytest.raises(StopIteration):
+            loader.catch_up(spark, trips, stops, state.folder, DAY[2] + dt.timedelta(days=1), DAY[0])
+    loader.catch_up(spark, trips, stops, state.folder, DAY[2] + dt.timedelta(days=1), DAY[0])
+    for history, progress in ((state.trip_history, state.trip_progress), (state.stop_history, state.stop_progress)):
+        assert sorted(r.trip_uid for r in read_if_present(spark, history).collect()) == sorted(map(str, DAY))
+        assert {r.load_date for r in read_if_present(spark, progress).collect()} == set(DAY)
+
+
 def test_mixed_period_lengths_fail_for_any_columns(spark):
     from headway.operators.distribution import observed_periods
 
