@@ -20,6 +20,14 @@ def store(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column, for a helper column beside a caller's own."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def number_rows(df: DataFrame, groups: list[str], order: list[str], out: str, splits: int = 64) -> DataFrame:
     """Number the rows of each group 0, 1, 2, … in column ``out``.
 
@@ -27,14 +35,15 @@ def number_rows(df: DataFrame, groups: list[str], order: list[str], out: str, sp
     its own rows and starts where the parts before it end, so no task sorts a whole
     group. ``df`` is read twice. Rows equal in ``order`` are numbered arbitrarily.
     """
-    parts = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(splits)).cast("int"))
-    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (parts.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n"))
-              .select(*groups, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
-    within = Window.partitionBy(*groups, "_part").orderBy(*order)
+    part, start = unused(df, "_part"), unused(df, "_start")
+    parts = df.withColumn(part, F.pmod(F.xxhash64(*order), F.lit(splits)).cast("int"))
+    before = Window.partitionBy(*groups).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (parts.groupBy(*groups, part).agg(F.count(F.lit(1)).alias("_n"))
+              .select(*groups, part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(start)))
+    within = Window.partitionBy(*groups, part).orderBy(*order)
     return (parts.withColumn(out, F.row_number().over(within) - 1)
-            .join(starts, [*groups, "_part"])
-            .withColumn(out, (F.col(out) + F.col("_start")).cast("long"))
+            .join(starts, [*groups, part])
+            .withColumn(out, (F.col(out) + F.col(start)).cast("long"))
             .select(*[c for c in df.columns if c != out], out))
 
 

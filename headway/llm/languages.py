@@ -13,9 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headway.llm.common import unused
+
 DIMENSIONS = 1 << 15
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -142,8 +144,8 @@ def fit_languages(docs: DataFrame, sample_per_language: int = 500, l1: float = 0
     return model
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (its calibrated probability), replacing columns of these names.
+def language_of(model: LanguageModel, text: str = "text") -> Column:
+    """A text's ``lang_pred`` and ``score`` (its calibrated probability) as a struct.
 
     ``und`` with score 0 marks texts that are null or have no letter. Only the text is looked at.
     """
@@ -151,5 +153,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.withColumn("_found", predict(text_col)).select(*kept, "_found.*")
+    return predict(text)
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """Add ``lang_pred`` and ``score`` as :func:`language_of` gives them, replacing columns of these names."""
+    rows = docs.drop("lang_pred", "score")
+    found = unused(rows, "_found")
+    return rows.withColumn(found, language_of(model, text_col)).select(*rows.columns, f"{found}.*")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headway.llm.common import store
+from headway.llm.common import store, unused
 
 
 def _keys(text: str | None) -> list[bytes]:
@@ -35,13 +35,13 @@ def _without(texts: pd.Series, common: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = 10, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_documents: int = 10, id_col: str = "doc_id", text_col: str = "text",
+                      counts: tuple[str, str] | None = ("n_lines", "n_dropped")) -> DataFrame:
     """Drop every line found in at least ``min_documents`` documents, in all of them.
 
     Lines are compared without the white space around them and without regard to A-Z case;
-    blank lines stay. The other lines keep their order. Adds ``n_lines`` (before) and
-    ``n_dropped``, replacing columns of these names. Every row counts as one document, also
+    blank lines stay. The other lines keep their order. ``counts`` names two columns to add, or to
+    replace: the lines before, and those dropped; with None, only the text changes. Every row counts as one document, also
     if rows repeat; a null text is read as empty and comes back empty.
 
     The texts are shuffled once, to meet their common lines. A line that very many documents share
@@ -50,9 +50,11 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, id_col: str = "d
     """
     keys = docs.select(F.col(id_col).alias("_id"), F.explode(_line_keys(text_col)).alias("_key"))
     common = store(keys.groupBy("_key").count().where(F.col("count") >= min_documents).select("_key"))
-    found = keys.join(common, "_key", "left_semi").groupBy("_id").agg(F.collect_set("_key").alias("_common"))
-    joined = docs.drop("n_lines", "n_dropped").join(found, F.col(id_col).eqNullSafe(F.col("_id")), "left")
-    cleaned = joined.withColumn("_clean", _without(text_col, "_common"))
-    kept = [F.col("_clean.text").alias(c) if c == text_col else F.col(c) for c in docs.columns
-            if c not in ("n_lines", "n_dropped")]
-    return cleaned.select(*kept, "_clean.n_lines", "_clean.n_dropped")
+    rows = docs.drop(*counts or ())
+    owner, shared, clean = (unused(rows, name) for name in ("_id", "_common", "_clean"))
+    found = keys.join(common, "_key", "left_semi").groupBy(F.col("_id").alias(owner)).agg(F.collect_set("_key").alias(shared))
+    joined = rows.join(found, F.col(id_col).eqNullSafe(F.col(owner)), "left")
+    cleaned = joined.withColumn(clean, _without(text_col, shared))
+    kept = [F.col(f"{clean}.text").alias(c) if c == text_col else F.col(c) for c in rows.columns]
+    added = [F.col(f"{clean}.{field}").alias(name) for field, name in zip(("n_lines", "n_dropped"), counts or ())]
+    return cleaned.select(*kept, *added)

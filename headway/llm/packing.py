@@ -11,7 +11,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.common import number_rows
+from headway.llm.common import number_rows, unused
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 #: White space before a word is split off only where two such characters meet.
@@ -136,9 +136,10 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = 1024) -> DataFrame
         at = np.searchsorted(key, (length.to_numpy() << 48) + number.to_numpy(), side="right") - 1
         return pd.DataFrame({"sequence_id": start[at] + number.to_numpy() - first[at], "offset": offset[at]})
 
-    numbered_pieces = number_rows(pieces.drop("sequence_id", "offset"), ["length"], order, "_number")
-    return (numbered_pieces.withColumn("_place", place("length", "_number"))
-            .select(*[c for c in pieces.columns if c not in ("sequence_id", "offset")], "_place.*"))
+    rows = pieces.drop("sequence_id", "offset")
+    number, found = unused(rows, "_number"), unused(rows, "_place")
+    return (number_rows(rows, ["length"], order, number).withColumn(found, place("length", number))
+            .select(*rows.columns, f"{found}.*"))
 
 
 def sequences(packed: DataFrame) -> DataFrame:

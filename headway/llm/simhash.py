@@ -169,7 +169,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """Keep one document of each component: the one with the least id. Rows without an id stay."""
+    """Keep one document of each component: the one with the least id, with all its rows. Rows without an id stay."""
     found = near_duplicates(docs, shingle, max_bits, id_col, text_col)
     copies = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
     return docs.join(copies, id_col, "left_anti")

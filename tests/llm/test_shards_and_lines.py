@@ -47,3 +47,11 @@ def test_repeated_rows_count_as_documents(spark):
     docs = spark.createDataFrame([(None, "a\nb")] * 2 + [(1, "a")], "doc_id long, text string")
     assert sorted(r.text for r in drop_common_lines(docs, min_documents=3).collect()) == ["", "b", "b"]
     assert drop_common_lines(docs.limit(0)).count() == 0
+
+
+def test_columns_named_like_helpers_stay(spark):
+    names = ["_part", "_start", "_n", "_id", "_key", "_common", "_clean", "count", "n_lines"]
+    docs = spark.createDataFrame([(i, "Menu\nown") for i in range(3)], "doc_id long, text string").selectExpr(
+        "*", *[f"'{n}' as {n}" for n in names])
+    for made in (shard_records(docs, "doc_id", [1.0, 1.0]), drop_common_lines(docs, min_documents=2, counts=None)):
+        assert [tuple(r) for r in made.select(*names).distinct().collect()] == [tuple(names)]
