@@ -16,13 +16,13 @@ from headway.llm.common import store
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, as they hold no letters."""
     model = languages.fit_languages(docs)
-    return languages.identify_languages(docs, model).where(F.col("lang_pred") != languages.UNKNOWN).select(docs.columns)
+    return docs.where(languages.language_of(model)["lang_pred"] != languages.UNKNOWN)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that ten or more documents share."""
-    cleaned = lines.drop_common_lines(docs, min_documents=10)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cleaned = lines.drop_common_lines(docs, min_documents=10, counts=None)
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
