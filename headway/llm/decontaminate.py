@@ -42,9 +42,12 @@ class ItemIndex:
     """Inverted BM25 index of test items, in blocks with the greatest share a word can add in each.
 
     Scores are divided by the score of the item's own text, so 1 means that all its words occur.
+    Words of many items don't open an item to the search, as long as they can't reach ``least``
+    without the item's other words.
     """
 
-    def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple[int, str]], least: float, k1: float = 1.2, b: float = 0.75):
+        self.least = least
         parts = [(i, *split_item(text)) for i, text in items]
         parts = [(i, q, a) for i, q, a in parts if q or a]
         self.ids = [i for i, _, _ in parts]
@@ -61,41 +64,49 @@ class ItemIndex:
         df = np.array(list(present.values()) or [1])
         gain = np.log1p((len(parts) - df + 0.5) / (df + 0.5))[term] * n * (k1 + 1) / (
             n + k1 * (1 - b + b * lengths[item] / lengths.mean()))
-        self.item, self.gain = item, gain / np.bincount(item, gain)[item]
+        gain /= np.bincount(item, gain)[item]
+        # An item's words are passed over from the most frequent on, while they add up to less than the least score.
+        opens = df[term] <= max(1, len(parts) // 20)
+        order = np.lexsort((-df[term], item))
+        opens[order] |= np.cumsum(gain[order]) - item[order] >= least - 1e-6
+        passed = ~opens
+        self.common = np.bincount(item[passed], gain[passed], minlength=max(1, len(parts)))
+        self.common_most = self.common.max()
+        self.gains = dict(zip(zip(term[passed].tolist(), item[passed].tolist()), gain[passed].tolist()))
+        self.adds = np.bincount(term[passed], minlength=len(df)) > 0
+        term, item, gain = term[opens], item[opens], gain[opens]
+        self.opens = np.bincount(term, minlength=len(df)) > 0
+        self.item, self.gain = item, gain
         self.first = np.searchsorted(term, np.arange(len(df) + 1))
-        # Block maxima of each word, and what the words of many items can add to any item at most.
+        # What each word that opens items can add in a block at most.
         at, owner = np.unique(term * (len(parts) // BLOCK + 1) + item // BLOCK, return_inverse=True)
         self.block_gain = np.zeros(len(at))
         np.maximum.at(self.block_gain, owner, self.gain)
         block_term, self.block = np.divmod(at, len(parts) // BLOCK + 1)
         self.block_first = np.searchsorted(block_term, np.arange(len(df) + 1))
-        self.rare = df <= max(1, len(parts) // 20)
-        common = ~self.rare[term]
-        self.common = np.bincount(item[common], self.gain[common], minlength=max(1, len(parts)))
-        self.common_most = self.common.max()
-        self.gains = dict(zip(zip(term[common].tolist(), item[common].tolist()), self.gain[common].tolist()))
 
-    def search(self, words: list[bytes], least: float) -> dict[int, tuple[float, int]]:
-        """Items with a score of ``least`` or more in some passage, with the score and the passage's first word."""
+    def search(self, words: list[bytes]) -> dict[int, tuple[float, int]]:
+        """Items with the least score or more in some passage, with the score and the passage's first word."""
+        least = self.least
         terms = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words))
         at = np.flatnonzero(terms >= 0)
         terms = terms[at]
-        rare = self.rare[terms]
-        if rare.sum() * self.block_gain.max(initial=0) + self.common_most < least:
+        opens = self.opens[terms]
+        if opens.sum() * self.block_gain.max(initial=0) + self.common_most < least:
             return {}
         # Each word lies in two passages, which overlap by half. A word counts once in a passage.
-        half, width = at[rare] // self.passage, len(self.rare)
-        keys = np.unique(np.concatenate((half, half - 1)) * width + np.tile(terms[rare], 2))
+        half, width = at[opens] // self.passage, len(self.opens)
+        keys = np.unique(np.concatenate((half, half - 1)) * width + np.tile(terms[opens], 2))
         passage, term = np.divmod(keys, width)
         n = self.block_first[term + 1] - self.block_first[term]
         entry = np.repeat(self.block_first[term] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        n_blocks = int(self.block.max()) + 1
+        n_blocks = int(self.block.max(initial=0)) + 1
         spots, owner = np.unique(np.repeat(passage, n) * n_blocks + self.block[entry], return_inverse=True)
         bound = np.bincount(owner, self.block_gain[entry]) + self.common_most
         open_spots = spots[bound >= least]
         if not len(open_spots):
             return {}
-        # Only items of blocks that can reach the score are added up, first over the rare words.
+        # Only items of blocks that can reach the score are added up, first over the words that open them.
         n = self.first[term + 1] - self.first[term]
         entry = np.repeat(self.first[term] - np.cumsum(n) + n, n) + np.arange(n.sum())
         passage, item = np.repeat(passage, n), self.item[entry]
@@ -105,20 +116,21 @@ class ItemIndex:
         pairs, owner = np.unique(passage[near] * n_items + item[near], return_inverse=True)
         scores = np.bincount(owner, self.gain[entry[near]])
         found: dict[int, tuple[float, int]] = {}
+        adds = self.adds[terms]
         likely = scores + self.common[pairs % n_items] >= least
         for pair, score in zip(pairs[likely].tolist(), scores[likely].tolist()):
             p, i = divmod(pair, n_items)
             lo, hi = np.searchsorted(at, (p * self.passage, (p + 2) * self.passage))
-            for t in np.unique(terms[lo:hi][~rare[lo:hi]]).tolist():
+            for t in np.unique(terms[lo:hi][adds[lo:hi]]).tolist():
                 score += self.gains.get((t, i), 0.0)
             if score >= least:
                 found[i] = max(found.get(i, (0.0, 0)), (score, max(0, p * self.passage)))
         return found
 
-    def matches(self, text: str | None, least_score: float, least_overlap: float) -> Iterator[tuple]:
+    def matches(self, text: str | None, least_overlap: float) -> Iterator[tuple]:
         """(item id, first word of the passage, score, shingle overlap, answer overlap) of each item found."""
         words = plain_words(text)
-        for i, (score, start) in self.search(words, least_score).items():
+        for i, (score, start) in self.search(words).items():
             passage = words[start:start + 2 * self.passage]
             overlap = len(self.shingles[i] & _shingles(passage, self.sizes[i])) / len(self.shingles[i])
             answer = (self.answers[i] & Counter(passage)).total() / max(1, self.answers[i].total())
@@ -149,7 +161,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, least_score: float =
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [(at, *match) for at, text in enumerate(batch.column(1))
-                        for match in index.matches(text.as_py(), least_score, least_overlap)]
+                        for match in index.matches(text.as_py(), least_overlap)]
                 if rows:
                     at, *columns = zip(*rows)
                     ids = batch.column(0).take(pa.array(at))
@@ -162,9 +174,9 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, least_score: float =
     for row in rows.toLocalIterator():
         block.append(tuple(row))
         if len(block) == items_at_once:
-            out, block = scan(ItemIndex(block)) if out is None else out.unionAll(scan(ItemIndex(block))), []
+            out, block = scan(ItemIndex(block, least_score)) if out is None else out.unionAll(scan(ItemIndex(block, least_score))), []
     if block or out is None:
-        out = scan(ItemIndex(block)) if out is None else out.unionAll(scan(ItemIndex(block)))
+        out = scan(ItemIndex(block, least_score)) if out is None else out.unionAll(scan(ItemIndex(block, least_score)))
     return out
 
 

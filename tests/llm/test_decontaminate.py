@@ -38,3 +38,14 @@ def test_short_items_repeats_and_empty_tables(spark):
     assert [r.doc_id for r in drop_contaminated(docs, tests).collect()] == [None, 2]
     assert drop_contaminated(docs, tests.limit(0)).count() == 4
     assert find_benchmark_items(docs.limit(0), tests).count() == 0
+
+
+def test_items_that_share_all_their_words_are_found(spark):
+    draw = random.Random(5)
+    item, other = (" ".join(made_up_words(draw, 30)) for _ in range(2))
+    docs = spark.createDataFrame([(1, f"so {item} it is"), (2, other[:60])], "doc_id long, text string")
+    tests = spark.createDataFrame([(1, item), (2, item), (3, other)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in find_benchmark_items(docs, tests).collect()) == [(1, 1), (1, 2)]
+    variants = [(i, f"{item} {i % 3}") for i in range(50)]  # one template with few endings
+    found = find_benchmark_items(docs.selectExpr("doc_id", "replace(text, ' it is', ' 2') as text"), spark.createDataFrame(variants, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, i) for i in range(2, 50, 3)]
