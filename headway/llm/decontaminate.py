@@ -85,15 +85,15 @@ class ItemIndex:
         block_term, self.block = np.divmod(at, len(parts) // BLOCK + 1)
         self.block_first = np.searchsorted(block_term, np.arange(len(df) + 1))
 
-    def search(self, words: list[bytes]) -> dict[int, tuple[float, int]]:
-        """Items with the least score or more in some passage, with the score and the passage's first word."""
+    def search(self, words: list[bytes]) -> list[tuple[int, float, int]]:
+        """Every item and passage with the least score or more: item, score and the passage's first word."""
         least = self.least
         terms = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words))
         at = np.flatnonzero(terms >= 0)
         terms = terms[at]
         opens = self.opens[terms]
         if opens.sum() * self.block_gain.max(initial=0) + self.common_most < least:
-            return {}
+            return []
         # Each word lies in two passages, which overlap by half. A word counts once in a passage.
         half, width = at[opens] // self.passage, len(self.opens)
         keys = np.unique(np.concatenate((half, half - 1)) * width + np.tile(terms[opens], 2))
@@ -105,7 +105,7 @@ class ItemIndex:
         bound = np.bincount(owner, self.block_gain[entry]) + self.common_most
         open_spots = spots[bound >= least]
         if not len(open_spots):
-            return {}
+            return []
         # Only items of blocks that can reach the score are added up, first over the words that open them.
         n = self.first[term + 1] - self.first[term]
         entry = np.repeat(self.first[term] - np.cumsum(n) + n, n) + np.arange(n.sum())
@@ -115,7 +115,7 @@ class ItemIndex:
         n_items = len(self.ids)
         pairs, owner = np.unique(passage[near] * n_items + item[near], return_inverse=True)
         scores = np.bincount(owner, self.gain[entry[near]])
-        found: dict[int, tuple[float, int]] = {}
+        found = []
         adds = self.adds[terms]
         likely = scores + self.common[pairs % n_items] >= least
         for pair, score in zip(pairs[likely].tolist(), scores[likely].tolist()):
@@ -124,18 +124,24 @@ class ItemIndex:
             for t in np.unique(terms[lo:hi][adds[lo:hi]]).tolist():
                 score += self.gains.get((t, i), 0.0)
             if score >= least:
-                found[i] = max(found.get(i, (0.0, 0)), (score, max(0, p * self.passage)))
+                found.append((i, score, max(0, p * self.passage)))
         return found
 
     def matches(self, text: str | None, least_overlap: float) -> Iterator[tuple]:
-        """(item id, first word of the passage, score, shingle overlap, answer overlap) of each item found."""
+        """(item id, first word of the passage, score, shingle overlap, answer overlap) of each item found.
+
+        The score ignores the order of words, so each passage is compared; of those that hold the item, the best counts.
+        """
         words = plain_words(text)
-        for i, (score, start) in self.search(words).items():
+        best: dict[int, tuple] = {}
+        for i, score, start in self.search(words):
             passage = words[start:start + 2 * self.passage]
             overlap = len(self.shingles[i] & _shingles(passage, self.sizes[i])) / len(self.shingles[i])
             answer = (self.answers[i] & Counter(passage)).total() / max(1, self.answers[i].total())
             if overlap >= least_overlap and answer >= 0.5:
-                yield self.ids[i], start, score, overlap, answer
+                best[i] = max(best.get(i, ()), (score, start, overlap, answer))
+        for i, (score, start, overlap, answer) in best.items():
+            yield self.ids[i], start, score, overlap, answer
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, least_score: float = 0.6, least_overlap: float = 0.8,

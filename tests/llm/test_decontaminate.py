@@ -49,3 +49,15 @@ def test_items_that_share_all_their_words_are_found(spark):
     variants = [(i, f"{item} {i % 3}") for i in range(50)]  # one template with few endings
     found = find_benchmark_items(docs.selectExpr("doc_id", "replace(text, ' it is', ' 2') as text"), spark.createDataFrame(variants, "item_id long, text string"))
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, i) for i in range(2, 50, 3)]
+
+
+def test_a_quoted_item_is_found_before_a_passage_of_its_scattered_words(spark):
+    draw = random.Random(4)
+    words = made_up_words(draw, 30)
+    scattered = draw.sample(words, 30)
+    gap = ["gap"] * 200
+    texts = [" ".join(x) for x in (words + gap + scattered, scattered + gap + words, scattered + gap + scattered)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = {r.doc_id: r.first_word for r in find_benchmark_items(docs, tests).collect()}
+    assert set(found) == {0, 1} and found[0] < 30 and found[1] > 100
