@@ -123,6 +123,16 @@ class _Batch:
         self.owner = np.searchsorted(ends, self.first, "right")
         self.window = anchors.window
 
+    def split(self, at: np.ndarray) -> None:
+        """Start a new run at each of the window starts ``at`` that lies within one."""
+        run = np.searchsorted(self.first, at, "right") - 1
+        inside = (at > self.first[run]) & (at <= self.last[run])
+        first, run = np.r_[self.first, at[inside]], np.r_[np.arange(len(self.first)), run[inside]]
+        order = np.argsort(first, kind="stable")
+        self.first, run = first[order], run[order]
+        self.last = np.minimum(self.last[run], np.r_[self.first[1:] - 1, self.last[-1:]])
+        self.owner, self.place, self.key = self.owner[run], self.place[run], self.key[run]
+
     def stretches(self, at: np.ndarray) -> np.ndarray:
         """For each of the runs ``at``, a hash of its bytes and of the anchor's place in them."""
         digest, text = xxhash.xxh3_64_intdigest, self.text
@@ -170,22 +180,23 @@ def _to_compare(rows: pa.RecordBatch, coarse: _Batch, fine: Anchors) -> Iterator
     if not len(mixed):
         return
     # Longer anchors split the windows in question into short stretches, most of which are equal or alone.
-    marked = np.zeros(len(coarse.text) + 1, np.int8)
-    for k, x, y in zip(*(v[mixed].tolist() for v in (kind, coarse.first, coarse.last + 1))):
-        marked[x:y] = k
+    # They also end where the shorter anchor changes: equal windows share both anchors, and so always take the same path.
+    run = np.full(len(coarse.text), -1, np.int32)
+    for r, x, y in zip(*(v.tolist() for v in (mixed, coarse.first[mixed], coarse.last[mixed] + 1))):
+        run[x:y] = r
     texts = np.unique(coarse.owner[mixed])
-    stops = np.r_[coarse.starts[1:], len(coarse.text)]
-    close = _Batch([coarse.text[coarse.starts[t]:stops[t]] for t in texts], fine)
-    shift = (coarse.starts[texts] - close.starts)[close.owner]
-    before_mark = np.r_[0, np.cumsum(marked > 0)]
-    asked = np.flatnonzero(before_mark[close.last + shift + 1] > before_mark[close.first + shift])
-    owner = texts[close.owner[asked]]
+    parts = [slice(x, y) for x, y in zip(coarse.starts[texts], np.r_[coarse.starts[1:], len(coarse.text)][texts])]
+    close = _Batch([coarse.text[part] for part in parts], fine)
+    run = np.concatenate([run[part] for part in parts])
+    close.split(np.flatnonzero(np.diff(run)) + 1)
+    asked = np.flatnonzero(run[close.first] >= 0)
+    run, owner = run[close.first[asked]], close.owner[asked]
     stretch, first, last, place = close.stretches(asked), close.first[asked], close.last[asked], close.place[asked]
-    often = np.maximum.reduceat(marked, np.stack((first + shift[asked], last + shift[asked] + 1), 1).ravel())[::2] > 1
+    often = kind[run] > 1
     text, gram, window = close.text, fine.gram, fine.window
     frame = pd.DataFrame({
-        "a": a[owner], "b": b[owner], "bucket": close.key[asked], "stretch": stretch,
-        "first": first + shift[asked] - coarse.starts[owner], "windows": last - first + 1,
+        "a": a[texts[owner]], "b": b[texts[owner]], "bucket": close.key[asked] + 3 * coarse.key[run], "stretch": stretch,
+        "first": first - close.starts[owner], "windows": last - first + 1,
         "before": [text[x:p] for x, p in zip(first.tolist(), place.tolist())],
         "after": [text[p + gram:y + window] for p, y in zip(place.tolist(), last.tolist())]})
     if often.any():  # around very frequent anchors each window is a stretch of its own, so no bucket grows with them

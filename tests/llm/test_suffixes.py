@@ -51,6 +51,25 @@ def test_every_byte_in_a_repeated_window_goes(spark, monkeypatch, wide):
     assert [rows[i] for i in range(len(texts))] == expected(texts, 20)
 
 
+@pytest.mark.parametrize("seed", [22, 25, 28])
+def test_pieces_of_edited_copies_of_a_frequent_passage_go(spark, monkeypatch, seed):
+    monkeypatch.setattr("headway.llm.suffixes.WIDE", 8)
+    draw = random.Random(seed)
+
+    def noise(n):
+        return "".join(draw.choice("abcde \n") for _ in range(n))
+
+    passage = noise(60)
+    texts = [noise(5) + passage + noise(5) for _ in range(12)]
+    for _ in range(10):
+        at = draw.randrange(60)
+        edited = passage[:at] + "#" + passage[at + 1:]
+        texts += [noise(5) + edited[draw.randint(0, 30):draw.randint(35, 60)] + noise(5) for _ in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in cut_repeats(docs, 20).collect()}
+    assert [rows[i] for i in range(len(texts))] == expected(texts, 20)
+
+
 def test_empty_tables_and_missing_ids(spark):
     assert cut_repeats(spark.createDataFrame([], "doc_id long, text string"), 20).count() == 0
     text = "the same made-up sentence, given twice"
