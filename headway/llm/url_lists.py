@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def host_of(url: str) -> Column:
+    """The lower-case host of the URLs in a column, without user info, port and final dots; null if there is none.
+
+    Crawled URLs often hold characters that should have been escaped, so only the part around the host is read.
+    """
+    host = F.regexp_extract(url, r"^[^/?#]*//(?:[^/?#\\]*@)?(\[[^/?#\\\]]*\]|[^/?#\\:]*)", 1)
+    return F.nullif(F.lower(F.regexp_replace(host, r"[.\s]+$", "")), F.lit(""))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """``list, domain, valid_from, valid_until`` from dated changes ``list, domain, changed_at, listed``.
 
@@ -31,8 +40,7 @@ def filter_urls(captures: DataFrame, entries: DataFrame, id_col: str = "page_id"
     The distinct hosts meet the entries first; captures then look up their host's intervals as of their time,
     so a host with very many captures adds no rows and its captures can be split over tasks.
     """
-    host = F.lower(F.try_parse_url("url", F.lit("HOST")))
-    seen = captures.select(F.col(id_col), "fetched_at", host.alias("host"))
+    seen = captures.select(F.col(id_col), "fetched_at", host_of("url").alias("host"))
     labels = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     hosts = seen.where("host is not null").select("host").distinct().withColumn("domain", F.explode(above))

@@ -31,6 +31,19 @@ def test_captures_meet_the_entries_of_their_time(spark):
     assert all(r.blocked == bool(r.lists) for r in rows)
 
 
+def test_hosts_of_urls_that_are_not_strictly_valid(spark):
+    hosts = {f"http://Casino.example.com{rest}": "casino.example.com" for rest in
+             ("/a?x=1|2", "/a b", "/50%off", ".", "./a", ":80/a", "?to=http://ok.com/", "#//ok.com", "\\a", " ", "/a@ok.com", "")}
+    hosts |= {"http://my_casino.example.com/": "my_casino.example.com", "//casino.example.com/a": "casino.example.com",
+              "https://me:word@casino.example.com:8080/a": "casino.example.com",  # made-up user info
+              "http://[2001:DB8::1]:80/a": "[2001:db8::1]", "http:///a": None, "/a//b": None, "casino": None, "": None}
+    captures = spark.createDataFrame([(u, u, datetime(2024, 1, 2)) for u in hosts], "page_id string, url string, fetched_at timestamp")
+    entries = spark.createDataFrame([("a", "example.com", datetime(2024, 1, 1), True)], CHANGES)
+    rows = filter_urls(captures, entries).collect()
+    assert {r.page_id: r.host for r in rows} == hosts
+    assert all(r.blocked == (r.host or "").endswith("example.com") for r in rows)
+
+
 def test_no_captures_and_no_entries(spark):
     captures = spark.createDataFrame([(1, "http://a.org", datetime(2024, 1, 1))] * 2, "page_id long, url string, fetched_at timestamp")
     assert [r.blocked for r in filter_urls(captures, spark.createDataFrame([], CHANGES)).collect()] == [False, False]
