@@ -14,8 +14,13 @@ from headway.llm.common import store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, as they hold no letters."""
+    """Drop documents whose language can't be told, as they hold no letters.
+
+    Without any labelled document there is no language to tell, and all texts with letters stay.
+    """
     model = languages.fit_languages(docs)
+    if not model.languages:
+        return docs.where(languages.has_letters("text"))
     return docs.where(languages.language_of(model)["lang_pred"] != languages.UNKNOWN)
 
 

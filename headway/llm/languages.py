@@ -144,6 +144,15 @@ def fit_languages(docs: DataFrame, sample_per_language: int = 500, l1: float = 0
     return model
 
 
+def has_letters(text: str = "text") -> Column:
+    """Whether a text has a letter, so that its language could be told; false for null."""
+    @F.pandas_udf("boolean")
+    def search(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(t and _LETTER.search(t)) for t in texts], dtype=bool)
+
+    return search(text)
+
+
 def language_of(model: LanguageModel, text: str = "text") -> Column:
     """A text's ``lang_pred`` and ``score`` (its calibrated probability) as a struct.
 

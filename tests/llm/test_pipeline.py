@@ -73,6 +73,13 @@ def test_repeated_rows_extra_columns_and_no_rows(spark, folder, rows):
         assert after.count() == 0
 
 
+def test_unlabelled_documents_with_letters_stay(spark, folder, rows):
+    docs = spark.createDataFrame([(i, t, None, s, n) for i, t, _, s, n in rows], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in kept.collect()} == {300, 301, 302}
+
+
 def test_run_packs_all_that_is_kept(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
     filled = {}
