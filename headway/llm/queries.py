@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import decontaminate, fertility, languages, licenses, lines, packing, shards, simhash, suffixes
+from headway.llm import (decontaminate, fertility, filter_audit, languages, licenses, lines, packing, passages, ranking, shards,
+                         simhash, suffixes)
 from headway.llm.common import store
 
 N_SHARDS = 16
@@ -82,3 +83,20 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test items that occur in documents, one row for each pair."""
     return decontaminate.find_benchmark_items(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that suit each test item best by its words."""
+    return ranking.rank_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), k=10)
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove in each language, in every order that they can be applied in."""
+    judged = filter_audit.judge_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return filter_audit.audit_filters(judged, "ABCDE")
+
+
+def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words removed from each document because 35 words around them occur elsewhere, and a digest of what stays."""
+    return passages.drop_repeats(_documents(spark, data_dir), window=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
