@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from headway.config import prepare_session, run_dir
 from headway.operators import arrivals as arr
 from headway.operators import distribution as dist
-from headway.operators import ingest, journeys, quality, reports, scenarios, schedule, timetable, waits
+from headway.operators import (ingest, journeys, matching, network, quality, reports, scenarios, schedule, timetable,
+                               track, waits)
 from headway.operators.scenarios import explode_vertices, wait_curve_vertices
 from headway.functions.labels import route_short_name
 from headway.functions.timecols import epoch
@@ -440,6 +441,30 @@ def transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.transfer_waits(enrich_arrivals(spark, data_dir))
 
 
+def earliest_arrival_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a rider who leaves a station at 8 a.m. could have reached every other station, on each date."""
+    return network.earliest_arrivals(enrich_arrivals(spark, data_dir), Tables(spark, data_dir).gtfs_stops)
+
+
+def segment_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed of each route between successive platforms along the track, by hour."""
+    t = Tables(spark, data_dir)
+    return track.segment_speeds(enrich_arrivals(spark, data_dir), t.gtfs_trips, t.gtfs_stop_times, t.gtfs_stops, t.gtfs_shapes)
+
+
+def unmatched_trip_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely planned trip of each train whose trip id the timetable lacks."""
+    _s(spark)
+    return matching.align_unmatched_trips(build.trip_history_frame(spark, data_dir), _planned(spark, data_dir))
+
+
+def missing_arrival_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimated time for every observed stop without an arrival time."""
+    _s(spark)
+    return matching.estimate_missing_arrivals(build.stop_time_history_frame(spark, data_dir),
+                                              build.trip_history_frame(spark, data_dir), _planned(spark, data_dir))
+
+
 # ---------------------------------------------------------------- what-if scenarios
 
 def scenario_average_wait(spark: SparkSession, data_dir: str) -> DataFrame:
