@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from headway.config import TIME_ZONE
 from headway.operators import ingest
-from headway.sources.sinks import append_by_name, materialize, replace_partitions, replace_table, table_exists
+from headway.sources.sinks import append_by_name, materialize, read_if_present, replace_partitions, replace_table
 from headway.schemas import L, D, _struct
 
 PROGRESS = _struct(("load_date", D), ("rows_read", L), ("rows_kept", L))
@@ -38,10 +38,6 @@ class FeedState:
         self.stop_progress = f"{self.folder}/stop_time_progress"
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if table_exists(spark, path) else None
-
-
 def _dedup_trips(raw: DataFrame, tz: str) -> DataFrame:
     return ingest.dedup_trips(ingest.decode_trips(raw, tz))
 
@@ -81,7 +77,7 @@ def merge_batch(spark: SparkSession, state: FeedState, which: str, batch: DataFr
         batch.select(F.col(BATCH).alias(ingest.FIRST_BATCH))).distinct())
     current = history.join(parts, ingest.FIRST_BATCH, "left_semi")
     merged = (ingest.upsert_trips if trips else ingest.upsert_stop_times)(current, batch)
-    replace_partitions(materialize(merged), history, path, ingest.FIRST_BATCH, parts)
+    replace_partitions(merged, history, path, ingest.FIRST_BATCH, parts)
 
 
 def dedup_batch(which: str, raw: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
@@ -122,20 +118,22 @@ def catch_up(spark: SparkSession, trips_raw: DataFrame, stops_raw: DataFrame, fo
     Days follow the resume point of the trip history.  Each feed also takes any day
     after the last one in its own progress table, so a run that stopped before a
     merge, or between a merge and its progress record, is made up for on restart.
+    A history that is gone is loaded again from all files, whatever its progress table says.
     Trips are merged before stop times.
     """
     state = FeedState(folder)
     trip_hist = read_if_present(spark, state.trip_history)
     pending = [r["pending_date"] for r in ingest.pending_dates(spark, trip_hist, today, first_date, tz).collect()]
 
-    def days_to_load(raw: DataFrame, progress: str) -> list[dt.date]:
-        recorded = read_if_present(spark, progress)
+    def days_to_load(raw: DataFrame, history: str, progress: str) -> list[dt.date]:
+        recorded = read_if_present(spark, progress) if read_if_present(spark, history) is not None else None
         last = recorded.agg(F.max("load_date")).first()[0] if recorded is not None else None
         start = last + dt.timedelta(days=1) if last else first_date
         days = set(pending) | {start + dt.timedelta(days=i) for i in range((today - start).days)}
         return sorted(r[BATCH] for r in raw.where(F.col(BATCH).isin(days)).select(BATCH).distinct().collect()) if days else []
 
-    trip_days, stop_days = days_to_load(trips_raw, state.trip_progress), days_to_load(stops_raw, state.stop_progress)
+    trip_days = days_to_load(trips_raw, state.trip_history, state.trip_progress)
+    stop_days = days_to_load(stops_raw, state.stop_history, state.stop_progress)
     empty = spark.createDataFrame([], PROGRESS)
     trips = merge_days(spark, state, "trip", trips_raw, trip_days, tz)[1] if trip_days else empty
     stops = merge_days(spark, state, "stop", stops_raw, stop_days, tz)[1] if stop_days else empty

@@ -30,7 +30,7 @@ from headway.functions.timecols import epoch, instant, local_date, period_start
 from headway.operators import arrivals as arr
 from headway.operators import waits
 from headway.schemas import HOURLY_TABLE
-from headway.sources.sinks import materialize, replace_partitions
+from headway.sources.sinks import finish_replacement, materialize, replace_partitions, replace_table
 
 HOUR = "_hour"
 # What merges may have changed since the last refresh: stop-time keys, added trips, and hours of earlier arrivals.
@@ -92,20 +92,21 @@ def refresh_hourly(spark: SparkSession, hourly_path: str, touched: DataFrame, ne
     fresh = materialize(_match(fresh, affected, [*SERIES_KEYS, HOUR], "left_semi"))
 
     dates = affected.select(local_date(instant(F.col(HOUR)), tz).alias("arrival_date")).distinct()
-    old = spark.read.schema(HOURLY_TABLE).parquet(hourly_path)
+    old = read_hourly(spark, hourly_path)
     old_in_dates = old.join(dates, "arrival_date", "left_semi").withColumn(HOUR, epoch("start_timestamp"))
     kept = _match(old_in_dates, affected, [*SERIES_KEYS, HOUR], "left_anti")
-    rewritten = materialize(kept.unionByName(fresh).drop(HOUR).select(*waits.HOURLY_COLUMNS))
+    rewritten = kept.unionByName(fresh).drop(HOUR).select(*waits.HOURLY_COLUMNS)
     replace_partitions(rewritten, old, hourly_path, "arrival_date", dates)
     return fresh.drop(HOUR)
 
 
 def write_hourly(hourly: DataFrame, path: str) -> None:
     """Store a whole hourly table partitioned by its local date."""
-    hourly.select(*waits.HOURLY_COLUMNS).write.mode("overwrite").partitionBy("arrival_date").parquet(path)
+    replace_table(hourly.select(*waits.HOURLY_COLUMNS), path, ["arrival_date"])
 
 
 def read_hourly(spark: SparkSession, path: str) -> DataFrame:
+    finish_replacement(spark, path)
     return spark.read.schema(HOURLY_TABLE).parquet(path).select(*waits.HOURLY_COLUMNS)
 
 

@@ -97,28 +97,28 @@ UPSERT_DAY = dt.date(2024, 11, 4)
 def trip_history_upsert(spark: SparkSession, data_dir: str, day: dt.date = UPSERT_DAY) -> DataFrame:
     """Merge one day's deduplicated trips into the history of the files before it."""
     _s(spark)
-    from headway.sources.sinks import materialize, replace_table
+    from headway.sources.sinks import replace_table
 
     raw = Tables(spark, data_dir).feed_trips
     out = run_dir(spark, "trip_history_upsert")
     before = replace_table(ingest.build_trip_history(raw.where(F.col("feed_date") < F.lit(day))),
                            f"{out}/history")
     batch = ingest.dedup_trips(ingest.decode_trips(raw.where(F.col("feed_date") == F.lit(day))))
-    merged = replace_table(materialize(ingest.upsert_trips(before, batch)), f"{out}/history")
+    merged = replace_table(ingest.upsert_trips(before, batch), f"{out}/history")
     return merged.select(*ingest.TRIP_HISTORY_COLUMNS)
 
 
 def stop_time_history_upsert(spark: SparkSession, data_dir: str, day: dt.date = UPSERT_DAY) -> DataFrame:
     """Merge one day's deduplicated stop times into the history of the files before it."""
     _s(spark)
-    from headway.sources.sinks import materialize, replace_table
+    from headway.sources.sinks import replace_table
 
     raw = Tables(spark, data_dir).feed_stop_times
     out = run_dir(spark, "stop_time_history_upsert")
     before = replace_table(ingest.build_stop_time_history(raw.where(F.col("feed_date") < F.lit(day))),
                            f"{out}/history")
     batch = ingest.dedup_stop_times(ingest.decode_stop_times(raw.where(F.col("feed_date") == F.lit(day))))
-    merged = replace_table(materialize(ingest.upsert_stop_times(before, batch)), f"{out}/history")
+    merged = replace_table(ingest.upsert_stop_times(before, batch), f"{out}/history")
     return merged.select(*ingest.STOP_HISTORY_COLUMNS)
 
 
@@ -527,7 +527,7 @@ def incremental_hourly_refresh(spark: SparkSession, data_dir: str, built_through
     _s(spark)
     from headway.plans.catch_up import initial_load
     from headway.plans.refresh import apply_batch, read_hourly, write_hourly
-    from headway.sources.sinks import materialize, replace_table
+    from headway.sources.sinks import replace_table
 
     t = Tables(spark, data_dir)
     folder = run_dir(spark, "incremental_hourly_refresh")

@@ -1,13 +1,16 @@
-"""Writing tables: typed creation, appends by column name and whole replacement.
+"""Writing tables: typed creation, appends by column name and replacement.
 
-Tables are Parquet folders.  Parquet has no in-place merge, so a table is
-replaced by writing its new version whole; a job that reads a table and
-replaces it cuts the lineage first (``materialize``) so it never overwrites
-files it is still reading.
+Tables are Parquet folders.  Parquet has no in-place merge, so new rows are written
+whole beside a table before they take the place of its old ones.  A note beside the
+table names them until they have; after a stop in between, the next job that opens the
+table finishes the replacement (``finish_replacement``).  So a stop at any point leaves
+the old table or the new one, and a job may replace a table that it reads.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +18,47 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _at(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path for it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, where = _at(spark, path)
+    return bool(fs.exists(where))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a committed Parquet table lives at ``path``."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")))
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def _note(spark: SparkSession, path: str, text: str) -> None:
+    fs, where = _at(spark, f"{path}.unfinished")
+    out = fs.create(where, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Put rows in place whose replacement at ``path`` was begun and not finished, if there are any."""
+    note = f"{path}.unfinished"
+    if not path_exists(spark, note):
+        return
+    text = "".join(r[0] for r in spark.read.text(note, wholetext=True).collect())
+    if not text.endswith("\n"):  # nothing under way, or a stop before the old rows were touched
+        return
+    rows, partition_by, mode = json.loads(text)
+    (spark.read.parquet(rows).write.mode("overwrite").option("partitionOverwriteMode", mode)
+     .partitionBy(*partition_by).parquet(path))
+    _note(spark, path, "")
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path`` after any unfinished replacement, or None."""
+    finish_replacement(spark, path)
+    return spark.read.parquet(path) if table_exists(spark, path) else None
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -39,10 +78,37 @@ def append_by_name(df: DataFrame, path: str, schema: T.StructType, partition_by:
     conform(df, schema).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
+def _put(spark: SparkSession, rows: str, path: str, partition_by: Sequence[str], mode: str) -> None:
+    """Put the rows written at ``rows`` in place of the table at ``path``, or of the partitions they are in."""
+    _note(spark, path, json.dumps([rows, list(partition_by), mode]) + "\n")
+    finish_replacement(spark, path)
+
+
+def _write_beside(df: DataFrame, path: str) -> str:
+    rows = f"{path}.next-{uuid.uuid4().hex}"
+    df.write.parquet(rows)
+    return rows
+
+
+def _remove(spark: SparkSession, rows: str) -> None:
+    """Remove rows that this run wrote beside a table."""
+    fs, where = _at(spark, rows)
+    fs.delete(where, True)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` in place of the table at ``path`` and return the stored table."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` in place of the table at ``path`` and return the stored table.
+
+    Where there is none yet, the rows are written once; otherwise beside the old ones first.
+    """
+    spark = df.sparkSession
+    if read_if_present(spark, path) is None:
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        rows = _write_beside(df, path)
+        _put(spark, rows, path, partition_by, "static")
+        _remove(spark, rows)
+    return spark.read.parquet(path)
 
 
 def replace_partitions(df: DataFrame, stored: DataFrame, path: str, column: str, touched: DataFrame) -> None:
@@ -51,13 +117,16 @@ def replace_partitions(df: DataFrame, stored: DataFrame, path: str, column: str,
     ``stored`` is the table at ``path`` as it is now.  Spark overwrites only partitions that get
     rows, so the rare write that leaves a stored partition without rows replaces the whole table.
     """
+    spark = df.sparkSession
+    rows = _write_beside(df, path)
+    new = spark.read.schema(df.schema).parquet(rows)
     emptied = (stored.select(column).distinct().join(touched, column, "left_semi")
-               .join(df.select(column).distinct(), column, "left_anti"))
+               .join(new.select(column).distinct(), column, "left_anti"))
     if emptied.isEmpty():
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+        _put(spark, rows, path, [column], "dynamic")
     else:
-        others = stored.join(touched, column, "left_anti").select(*df.columns)
-        replace_table(materialize(others.unionByName(df)), path, [column])
+        replace_table(stored.join(touched, column, "left_anti").select(*df.columns).unionByName(new), path, [column])
+    _remove(spark, rows)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -19,37 +19,36 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming.readwriter import DataStreamReader
 
 from headway.config import TIME_ZONE
 from headway.plans.catch_up import FeedState, dedup_batch, merge_batch
 from headway.plans.refresh import apply_batch, read_hourly
 from headway.schemas import FEED_STOP_TIMES, FEED_TRIPS, HOURLY_TABLE
 from headway.sources.feed_files import DATE_PATTERN, read_feed_csv
-from headway.sources.sinks import create_table_if_missing, materialize
+from headway.sources.sinks import create_table_if_missing, materialize, path_exists, read_if_present
 
 SCHEMAS = {"trip": FEED_TRIPS, "stop": FEED_STOP_TIMES}
+WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
-def feed_stream(spark: SparkSession, which: str, landing: str, fmt: str = "parquet",
-                files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of raw rows from the files landing in ``landing``.
+def landed_rows(reader: DataFrameReader | DataStreamReader, which: str, landing: str, fmt: str = "parquet") -> DataFrame:
+    """Raw rows of the files in ``landing``, as a stream or all at once.
 
-    Spark's CSV stream binds columns by position, so for CSV files the stream holds only
-    the paths of new files, and :func:`batch_rows` reads them by header name.
+    Spark's CSV stream binds columns by position, so for CSV files there are only
+    their paths, and :func:`batch_rows` reads them by header name.
     Otherwise the file date comes from the file name when the rows do not carry ``feed_date``.
     """
-    reader = spark.readStream if fmt == "csv" else spark.readStream.schema(SCHEMAS[which])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if fmt == "csv":
-        return reader.text(landing).select(F.col("_metadata.file_path").alias("path"))
-    stream = reader.format(fmt).load(landing)
+    if fmt == "csv":  # contents that aren't selected aren't read
+        return reader.format("binaryFile").schema(WHOLE_FILES).load(landing).select("path")
+    rows = reader.schema(SCHEMAS[which]).format(fmt).load(landing)
     from_name = F.to_date(F.regexp_extract(F.col("_metadata.file_name"), DATE_PATTERN, 1))
-    return stream.withColumn("feed_date", F.coalesce(F.col("feed_date"), from_name))
+    return rows.withColumn("feed_date", F.coalesce(F.col("feed_date"), from_name))
 
 
 def batch_rows(which: str, batch: DataFrame, fmt: str) -> DataFrame:
-    """The raw rows of a micro-batch of :func:`feed_stream`."""
+    """The raw rows of a micro-batch of :func:`landed_rows`."""
     if fmt != "csv":
         return batch
     paths = [r.path for r in batch.distinct().collect()]
@@ -67,6 +66,9 @@ def run_feed_streams(spark: SparkSession, landings: dict[str, str], folder: str,
     batch when set to 1); by default a run takes all files present.  With
     ``hourly_path`` and ``dimension``, each merged batch also refreshes the
     stored hourly table.  Run it again later to pick up newer files.
+
+    A history that is gone although its stream has taken files before is loaded again from all
+    landed files first; the stream wouldn't return to them.
     """
     state = FeedState(folder)
     lock = threading.Lock()
@@ -85,9 +87,14 @@ def run_feed_streams(spark: SparkSession, landings: dict[str, str], folder: str,
                     merge_batch(session, state, which, materialize(dedup_batch(which, rows, tz)))
         return handle
 
+    for which, landing in landings.items():
+        history = state.trip_history if which == "trip" else state.stop_history
+        if path_exists(spark, f"{checkpoints.rstrip('/')}/{which}/commits") and read_if_present(spark, history) is None:
+            handler(which)(landed_rows(spark.read, which, landing, fmt), -1)
     running = []
     for which, landing in landings.items():
-        query = (feed_stream(spark, which, landing, fmt, files_per_trigger).writeStream
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else spark.readStream
+        query = (landed_rows(reader, which, landing, fmt).writeStream
                  .foreachBatch(handler(which))
                  .option("checkpointLocation", f"{checkpoints.rstrip('/')}/{which}")
                  .trigger(availableNow=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
 
@@ -12,9 +13,11 @@ from headway.operators import arrivals as arr
 from headway.operators import waits
 from headway.plans import catch_up as loader
 from headway.plans import refresh
-from headway.plans.catch_up import FeedState, dedup_batch, merge_batch, read_if_present
+from headway.plans.catch_up import FeedState, dedup_batch, merge_batch
 from headway.schemas import FEED_STOP_TIMES, FEED_TRIPS, HOURLY_TABLE
-from headway.sources.sinks import create_table_if_missing, materialize
+from headway.sources import sinks
+from headway.sources.sinks import create_table_if_missing, materialize, read_if_present
+from headway.streaming.feed_streams import run_feed_streams
 
 EVENING = int(dt.datetime(2024, 11, 6, 4, 30, tzinfo=dt.timezone.utc).timestamp())  # 23:30 in New York
 DAY = [dt.date(2024, 11, 5), dt.date(2024, 11, 6), dt.date(2024, 11, 7)]
@@ -94,6 +97,93 @@ def test_a_stop_before_progress_is_recorded_is_made_up_for(spark, monkeypatch, r
         assert {r.load_date for r in read_if_present(spark, progress).collect()} == set(DAY)
 
 
+NOON = {day: int(dt.datetime(day.year, day.month, day.day, 17, tzinfo=dt.timezone.utc).timestamp()) for day in DAY}
+
+
+def one_trip_a_day(spark, days):
+    """Made-up feeds in which the first day's trip is also corrected on every later day."""
+    trips = [{**trip(str(d), d), "start_time": NOON[d], "last_observed": NOON[d]} for d in days]
+    stops = [stop(str(d), NOON[d], d) for d in days] + [stop(str(DAY[0]), NOON[d] + 5, d) for d in days if d != DAY[0]]
+    return feed(spark, FEED_TRIPS, *trips), feed(spark, FEED_STOP_TIMES, *stops)
+
+
+def histories(spark, state):
+    return [sorted(map(str, read_if_present(spark, path).collect())) for path in (state.trip_history, state.stop_history)]
+
+
+def stop_during_write(monkeypatch, kind, history):
+    """Fail as a stop would: while new rows are written, or when the old ones are gone already."""
+    real = sinks._put
+
+    def stopped_put(spark, rows, path, *how):
+        if not path.endswith(history):
+            return real(spark, rows, path, *how)
+        monkeypatch.setattr(sinks, "finish_replacement", lambda *_: None)
+        real(spark, rows, path, *how)
+        shutil.rmtree(path.removeprefix("file:"))  # the table that this test made
+        raise InterruptedError
+
+    def stopped_write(df, path):
+        if path.endswith(history):
+            raise InterruptedError
+        return written(df, path)
+
+    written = sinks._write_beside
+    if kind == "rows":
+        monkeypatch.setattr(sinks, "_write_beside", stopped_write)
+    else:
+        monkeypatch.setattr(sinks, "_put", stopped_put)
+
+
+@pytest.fixture
+def complete(spark):
+    state = FeedState(run_dir(spark, "complete"))
+    loader.catch_up(spark, *one_trip_a_day(spark, DAY), state.folder, DAY[2] + dt.timedelta(days=1), DAY[0])
+    return histories(spark, state)
+
+
+@pytest.mark.parametrize("kind,history", [("rows", "stop_time_history"), ("table", "stop_time_history"), ("table", "trip_history")])
+def test_a_stop_during_a_write_loses_nothing(spark, monkeypatch, complete, kind, history):
+    state = FeedState(run_dir(spark, "stopped"))
+    loader.catch_up(spark, *one_trip_a_day(spark, DAY[:2]), state.folder, DAY[2], DAY[0])
+    with monkeypatch.context() as broken:
+        stop_during_write(broken, kind, history)
+        with pytest.raises(InterruptedError):
+            loader.catch_up(spark, *one_trip_a_day(spark, DAY), state.folder, DAY[2] + dt.timedelta(days=1), DAY[0])
+    loader.catch_up(spark, *one_trip_a_day(spark, DAY), state.folder, DAY[2] + dt.timedelta(days=1), DAY[0])
+    assert histories(spark, state) == complete
+
+
+def test_a_lost_history_is_loaded_again(spark, complete):
+    state = FeedState(run_dir(spark, "lost"))
+    for _ in range(2):
+        loader.catch_up(spark, *one_trip_a_day(spark, DAY), state.folder, DAY[2] + dt.timedelta(days=1), DAY[0])
+        assert histories(spark, state) == complete
+        shutil.rmtree(state.stop_history.removeprefix("file:"))  # the table that this test made
+
+
+def test_a_stream_stopped_during_a_write_ends_with_full_histories(spark, monkeypatch, complete):
+    base = run_dir(spark, "stopped-stream")
+    landings = {kind: f"{base}/landing/{kind}" for kind in ("trip", "stop")}
+
+    def land(days):
+        for kind, rows in zip(landings, one_trip_a_day(spark, DAY)):
+            rows.where(rows.feed_date.isin(days)).coalesce(1).write.mode("append").parquet(landings[kind])
+
+    land(DAY[:2])
+    run_feed_streams(spark, landings, f"{base}/state", f"{base}/checkpoints")
+    land(DAY[2:])
+    with monkeypatch.context() as broken:
+        stop_during_write(broken, "table", "stop_time_history")
+        with pytest.raises(Exception, match="InterruptedError"):
+            run_feed_streams(spark, landings, f"{base}/state", f"{base}/checkpoints")
+    state = run_feed_streams(spark, landings, f"{base}/state", f"{base}/checkpoints")
+    assert histories(spark, state) == complete
+    shutil.rmtree(state.trip_history.removeprefix("file:"))  # the table that this test made
+    run_feed_streams(spark, landings, f"{base}/state", f"{base}/checkpoints")
+    assert histories(spark, state) == complete
+
+
 def test_mixed_period_lengths_fail_for_any_columns(spark):
     from headway.operators.distribution import observed_periods
 
