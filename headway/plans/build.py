@@ -7,14 +7,16 @@ the tables they publish, each replaced whole, under an output folder.
 from __future__ import annotations
 
 import hashlib
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.config import TIME_ZONE, shared_dir
+from headway.functions import timecols
 from headway.operators import arrivals as arr
 from headway.operators import ingest, journeys, schedule, waits
 from headway.sources.feed_files import file_versions
-from headway.sources.sinks import replace_table, table_exists
+from headway.sources.sinks import read_if_present, read_text, replace_table, write_text
 from headway.sources.tables import Tables
 
 
@@ -68,31 +70,49 @@ def run_route_stop_arrivals(spark: SparkSession, data_dir: str, out_dir: str) ->
     return replace_table(frame.drop(arr.BUCKET, arr.SERIES), f"{out_dir}/route_stop_arrivals")
 
 
-def run_hourly(spark: SparkSession, data_dir: str, out_dir: str, tz: str = TIME_ZONE) -> DataFrame:
-    """Build and store the stop dimension, the arrivals and then, from the stored arrivals, the hourly table."""
-    arrivals = run_route_stop_arrivals(spark, data_dir, out_dir)
-    return replace_table(waits.hourly_waits(arrivals, tz=tz), f"{out_dir}/hourly_avg_wait_time")
+def published_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the tables made from a data folder are published: under fixed names, one folder for each data folder.
 
+    The session's own checkpoint folder is used only where ``spark.checkpoint.dir`` is unset, as other sessions don't know it.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{root.rstrip('/')}/headway-tables/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
-HOURLY_SOURCES = ("feed_trips", "feed_stop_times", "gtfs_trips", "gtfs_stop_times", "gtfs_stops")
 
+HOURLY_SOURCES = ("feed_trips", "feed_stop_times", "gtfs_trips", "gtfs_stop_times", "gtfs_stops")
+HOURLY_CODE = (arr, ingest, schedule, timecols, waits)
 
-def stored_hourly(spark: SparkSession, data_dir: str, tz: str = TIME_ZONE) -> DataFrame:
-    """The hourly wait table under its fixed name in the shared folder, built only if it isn't there.
 
-    The name holds a digest of the source files' paths, sizes and times, so every report over the same
-    feeds finds the table that the first one stored, and changed feeds get a new table.
-    """
+def _hourly_version(spark: SparkSession, data_dir: str, tz: str) -> str:
+    """A digest of what the hourly table depends on: its source files' paths, sizes and times, and the code that builds it."""
     versions = [v for name in HOURLY_SOURCES for v in file_versions(spark, f"{data_dir.rstrip('/')}/{name}.parquet")]
-    digest = hashlib.sha256(repr((tz, versions)).encode()).hexdigest()[:16]
-    path = f"{shared_dir(spark)}/headway-tables/hourly_avg_wait_time-{digest}"
-    if table_exists(spark, path):
-        return spark.read.parquet(path)
-    return replace_table(hourly_frame(spark, data_dir, tz), path)
+    return hashlib.sha256(repr((tz, versions, [inspect.getsource(m) for m in HOURLY_CODE])).encode()).hexdigest()
+
+
+def _publish_hourly(spark: SparkSession, data_dir: str, hourly: DataFrame, tz: str) -> DataFrame:
+    path = f"{published_dir(spark, data_dir)}/hourly_avg_wait_time"
+    table = replace_table(hourly, path)
+    write_text(spark, f"{path}.version", _hourly_version(spark, data_dir, tz))
+    return table
+
+
+def run_hourly(spark: SparkSession, data_dir: str, tz: str = TIME_ZONE) -> DataFrame:
+    """Build and publish the stop dimension, the arrivals and then, from the stored arrivals, the hourly table."""
+    arrivals = run_route_stop_arrivals(spark, data_dir, published_dir(spark, data_dir))
+    return _publish_hourly(spark, data_dir, waits.hourly_waits(arrivals, tz=tz), tz)
+
+
+def stored_hourly(spark: SparkSession, data_dir: str, tz: str = TIME_ZONE) -> DataFrame:
+    """The published hourly wait table, built only if there is none from the data folder's present files and this code."""
+    path = f"{published_dir(spark, data_dir)}/hourly_avg_wait_time"
+    if read_text(spark, f"{path}.version") == _hourly_version(spark, data_dir, tz):
+        table = read_if_present(spark, path)
+        if table is not None:
+            return table
+    return _publish_hourly(spark, data_dir, hourly_frame(spark, data_dir, tz), tz)
 
 
 def run_home_station_waits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the lookup table of a data folder's home stations, in place of its previous version."""
-    folder = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    """Publish the lookup table of a data folder's home stations, in place of its previous version."""
     return replace_table(journeys.home_station_waits(stored_hourly(spark, data_dir)),
-                         f"{shared_dir(spark)}/headway-tables/home_station_waits-{folder}")
+                         f"{published_dir(spark, data_dir)}/home_station_waits")

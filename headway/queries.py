@@ -2,9 +2,9 @@
 
 Every function takes ``(spark, data_dir)``: ``data_dir`` holds the Parquet
 tables (``feed_trips``, ``feed_stop_times``, ``gtfs_*``, ``arrival_offsets``).
-Jobs that publish tables write them under a fresh folder in the shared
-checkpoint folder and return the stored result.  Jobs on hourly waits share one
-stored hourly table, which the first of them builds.
+Jobs that publish tables write them under fixed names in the shared checkpoint
+folder, in place of their previous versions, and return the stored result.  Jobs on
+hourly waits read the published hourly table, which the first of them builds.
 """
 
 from __future__ import annotations
@@ -80,15 +80,13 @@ def daily_stop_time_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole trips ingestion into the stored trip history."""
     _s(spark)
-    out = run_dir(spark, "trip_history")
-    return build.run_history(spark, data_dir, out, "trip").select(*ingest.TRIP_HISTORY_COLUMNS)
+    return build.run_history(spark, data_dir, build.published_dir(spark, data_dir), "trip").select(*ingest.TRIP_HISTORY_COLUMNS)
 
 
 def stop_time_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole stop-times ingestion into the stored stop-time history."""
     _s(spark)
-    out = run_dir(spark, "stop_time_history")
-    return build.run_history(spark, data_dir, out, "stop_time").select(*ingest.STOP_HISTORY_COLUMNS)
+    return build.run_history(spark, data_dir, build.published_dir(spark, data_dir), "stop_time").select(*ingest.STOP_HISTORY_COLUMNS)
 
 
 UPSERT_DAY = dt.date(2024, 11, 4)
@@ -186,7 +184,7 @@ def named_stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def stops_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop dimension, stored in place of its previous version."""
     _s(spark)
-    return build.run_stops_cleaned(spark, data_dir, run_dir(spark, "stops_cleaned"))
+    return build.run_stops_cleaned(spark, data_dir, build.published_dir(spark, data_dir))
 
 
 def stop_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +215,7 @@ def neighbor_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_stop_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched arrivals with neighbors, stored in place of the previous table."""
     _s(spark)
-    return build.run_route_stop_arrivals(spark, data_dir, run_dir(spark, "route_stop_arrivals")).select(
+    return build.run_route_stop_arrivals(spark, data_dir, build.published_dir(spark, data_dir)).select(
         *arr.ARRIVAL_COLUMNS, "prev_arrival_time", "next_arrival_time")
 
 
@@ -242,7 +240,7 @@ def service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_avg_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship hourly wait table, stored after the arrivals it is built from."""
     _s(spark)
-    return build.run_hourly(spark, data_dir, run_dir(spark, "hourly_avg_wait_time"))
+    return build.run_hourly(spark, data_dir)
 
 
 def period_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -502,8 +500,7 @@ def static_schedule_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = Tables(spark, data_dir)
     names = ["gtfs_routes", "gtfs_stops", "gtfs_shapes", "gtfs_trips", "gtfs_stop_times"]
-    out = run_dir(spark, "static_schedule")
-    return load_static_schedule(spark, {n: getattr(t, n) for n in names}, out)
+    return load_static_schedule(spark, {n: getattr(t, n) for n in names}, build.published_dir(spark, data_dir))
 
 
 # ---------------------------------------------------------------- incremental loading

@@ -34,25 +34,30 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def _note(spark: SparkSession, path: str, text: str) -> None:
-    fs, where = _at(spark, f"{path}.unfinished")
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put a short text in place of the file at ``path``."""
+    fs, where = _at(spark, path)
     out = fs.create(where, True)
     out.write(bytearray(text.encode()))
     out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a short file; empty if there is none."""
+    if not path_exists(spark, path):
+        return ""
+    return "".join(r[0] for r in spark.read.text(path, wholetext=True).collect())
+
+
 def finish_replacement(spark: SparkSession, path: str) -> None:
     """Put rows in place whose replacement at ``path`` was begun and not finished, if there are any."""
-    note = f"{path}.unfinished"
-    if not path_exists(spark, note):
-        return
-    text = "".join(r[0] for r in spark.read.text(note, wholetext=True).collect())
+    text = read_text(spark, f"{path}.unfinished")
     if not text.endswith("\n"):  # nothing under way, or a stop before the old rows were touched
         return
     rows, partition_by, mode = json.loads(text)
     (spark.read.parquet(rows).write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy(*partition_by).parquet(path))
-    _note(spark, path, "")
+    write_text(spark, f"{path}.unfinished", "")
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -80,7 +85,7 @@ def append_by_name(df: DataFrame, path: str, schema: T.StructType, partition_by:
 
 def _put(spark: SparkSession, rows: str, path: str, partition_by: Sequence[str], mode: str) -> None:
     """Put the rows written at ``rows`` in place of the table at ``path``, or of the partitions they are in."""
-    _note(spark, path, json.dumps([rows, list(partition_by), mode]) + "\n")
+    write_text(spark, f"{path}.unfinished", json.dumps([rows, list(partition_by), mode]) + "\n")
     finish_replacement(spark, path)
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from collections import defaultdict
 
 from helpers import S0, arrivals_frame
+from headway import queries
 from headway.operators import journeys, timetable, waits
 from headway.plans import build
 
@@ -105,8 +107,19 @@ def test_home_station_waits(spark):
     assert (got[None, 8].wait_p25_seconds, got[None, 8].wait_p50_seconds) == (900, 1800)
 
 
-def test_second_report_reads_the_stored_hourly_table(spark, sf001, monkeypatch):
-    first = build.stored_hourly(spark, sf001)
-    monkeypatch.setattr(build, "hourly_frame", lambda *_: 1 / 0)
-    second = build.stored_hourly(spark, sf001)
-    assert first.inputFiles() == second.inputFiles()
+def test_reports_read_what_the_hourly_job_published(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+
+    def published():
+        return {n for n in os.listdir(build.published_dir(spark, folder).removeprefix("file:")) if not n.startswith(".")}
+
+    first = queries.hourly_avg_wait_time(spark, folder)
+    with monkeypatch.context() as broken:
+        broken.setattr(build, "hourly_frame", lambda *_: 1 / 0)
+        assert build.stored_hourly(spark, folder).inputFiles() == first.inputFiles()
+    rows, before = first.count(), published()
+    again = queries.hourly_avg_wait_time(spark, folder)
+    assert again.count() == rows
+    assert {n for n in published() - before if not n.endswith(".unfinished")} == set()
+    monkeypatch.setattr(build, "HOURLY_CODE", ())  # as after a change to the code
+    assert build.stored_hourly(spark, folder).inputFiles() != again.inputFiles()
