@@ -20,6 +20,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -177,3 +179,34 @@ def compare_series(frames: dict[str, DataFrame], label_col: str = "train") -> Da
         tagged = frame.select(F.lit(label).alias(label_col), "*")
         out = tagged if out is None else out.unionByName(tagged)
     return out
+
+
+def slice_distance(dist: DataFrame) -> DataFrame:
+    """How far apart the wait distributions of every two routes at a platform lie, by local hour and day type.
+
+    ``largest_gap`` is the greatest difference of the two CDFs (Kolmogorov-Smirnov), ``area_seconds`` the area between
+    them (Wasserstein). Each CDF is 0 before its first knot, linear between knots and constant after the last. A slice's
+    knots are bounded by the distinct wait lengths in whole seconds.
+    """
+    place = ["stop_id", "local_hour", "day_type"]
+    curves = dist.where("route_id is not null").groupBy(*place, "route_id").agg(
+        F.array_sort(F.collect_list(F.struct("knot_seconds", "cdf"))).alias("_curve"))
+    first, second = (curves.select(*place, F.col("route_id").alias(f"route_{x}"), F.col("_curve.knot_seconds").alias(f"_t{x}"),
+                                   F.col("_curve.cdf").alias(f"_f{x}")) for x in "ab")
+
+    @F.pandas_udf("largest_gap double, area_seconds double")
+    def compare(ta: pd.Series, fa: pd.Series, tb: pd.Series, fb: pd.Series) -> pd.DataFrame:
+        rows = []
+        for a, f, b, g in zip(ta, fa, tb, fb):
+            t = np.union1d(a, b)
+            gap = np.interp(t, a, f, left=0) - np.interp(t, b, g, left=0)
+            size, width = np.abs(gap), np.diff(t)
+            # Where the curves cross between two knots, two triangles lie between them instead of one trapezium.
+            total = size[:-1] + size[1:]
+            crossed = gap[:-1] * gap[1:] < 0
+            area = np.where(crossed, (size[:-1] ** 2 + size[1:] ** 2) / np.where(crossed, total, 1), total) * width / 2
+            rows.append((size.max(), area.sum()))
+        return pd.DataFrame(rows, columns=["largest_gap", "area_seconds"])
+
+    pairs = first.join(second, place).where("route_a < route_b")
+    return pairs.withColumn("_", compare("_ta", "_fa", "_tb", "_fb")).select(*place, "route_a", "route_b", "_.*")

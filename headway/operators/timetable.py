@@ -41,20 +41,24 @@ def excess_wait_time(hourly: DataFrame, planned_hourly: DataFrame) -> DataFrame:
     ).withColumn("excess_wait_seconds", F.col("avg_wait_seconds") - F.col("planned_wait_seconds"))
 
 
-def schedule_adherence(arrivals: DataFrame, planned: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
-    """Minutes late per route and clock hour of the planned arrival.
+def match_planned(arrivals: DataFrame, planned: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
+    """Arrivals that have a planned time, as ``route_id, stop_id, trip_uid`` with ``observed`` and ``planned`` epoch seconds.
 
-    An arrival meets the plan row of its trip id and platform on the local date its trip started. Arrivals
-    without a planned time drop out.
+    An arrival meets the plan row of its trip id and platform on the local date its trip started.
     """
     plan = planned.where(F.col("arrival_time").isNotNull()).select(
-        "trip_id", "stop_id", "start_date", F.col("arrival_time").alias("_planned")).distinct()
+        "trip_id", "stop_id", "start_date", F.col("arrival_time").alias("planned")).distinct()
     observed = arrivals.where(F.col("arrival_time").isNotNull()).select(
-        "route_id", "trip_id", "stop_id", local_date("start_time", tz).alias("start_date"),
-        epoch("arrival_time").alias("_observed"))
-    late = F.col("_observed") - F.col("_planned")
-    found = observed.join(plan, ["trip_id", "stop_id", "start_date"]).select(
-        "route_id", instant(period_start(F.col("_planned"))).alias("start_timestamp"), late.alias("_late"))
+        "route_id", "trip_uid", "trip_id", "stop_id", local_date("start_time", tz).alias("start_date"),
+        epoch("arrival_time").alias("observed"))
+    return observed.join(plan, ["trip_id", "stop_id", "start_date"]).select("route_id", "stop_id", "trip_uid", "observed", "planned")
+
+
+def schedule_adherence(arrivals: DataFrame, planned: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
+    """Minutes late per route and clock hour of the planned arrival. Arrivals without a planned time drop out."""
+    late = F.col("observed") - F.col("planned")
+    found = match_planned(arrivals, planned, tz).select(
+        "route_id", instant(period_start(F.col("planned"))).alias("start_timestamp"), late.alias("_late"))
     minutes = F.col("matched_arrivals") * 60
     return found.groupBy("route_id", "start_timestamp").agg(
         F.count(F.lit(1)).alias("matched_arrivals"),
@@ -63,3 +67,32 @@ def schedule_adherence(arrivals: DataFrame, planned: DataFrame, tz: str = TIME_Z
         F.sum("_late").alias("_sum"), F.sum(F.abs("_late")).alias("_off"),
     ).select("route_id", "start_timestamp", "matched_arrivals", "early_arrivals", "late_arrivals",
              (F.col("_sum") / minutes).alias("mean_minutes_late"), (F.col("_off") / minutes).alias("mean_minutes_off"))
+
+
+def service_delivered(trips: DataFrame, stop_times: DataFrame, planned: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
+    """Planned trips and stops against those that ran, per route and date, and the trains that nobody had planned.
+
+    A planned trip ran if a train has its id and date; its stops were served if any such train has them in its history, with
+    or without times. Extra trains count under their own route, NULL included.
+    """
+    trip = ["service_date", "trip_id"]
+    observed = trips.select("trip_uid", "trip_id", "route_id", local_date("start_time", tz).alias("service_date"))
+    stops = planned.select(F.col("start_date").alias("service_date"), "trip_id", "route_id", "stop_id").distinct()
+    ran = observed.select(*trip).distinct().withColumn("_ran", F.lit(True))
+    served = (stop_times.select("trip_uid", "stop_id").join(observed, "trip_uid").select(*trip, "stop_id").distinct()
+              .withColumn("_served", F.lit(True)))
+    by_trip = (stops.join(served, [*trip, "stop_id"], "left").groupBy(*trip, "route_id")
+               .agg(F.count(F.lit(1)).alias("planned_stops"), F.count("_served").alias("served_stops"))
+               .join(ran, trip, "left").withColumn("run_trips", F.coalesce("_ran", F.lit(False)).cast("bigint")))
+    planned_side = by_trip.select("route_id", "service_date", F.lit(1).alias("planned_trips"), "run_trips", "planned_stops",
+                                  "served_stops", F.lit(0).alias("extra_trips"))
+    extra = observed.join(stops.select(*trip).distinct(), trip, "left_anti").select(
+        "route_id", "service_date", *[F.lit(0).alias(c) for c in ("planned_trips", "run_trips", "planned_stops", "served_stops")],
+        F.lit(1).alias("extra_trips"))
+    # A train can run a planned trip under another route, which then has a row of its own.
+    counts = ["planned_trips", "run_trips", "planned_stops", "served_stops", "extra_trips"]
+    met = observed.join(stops.select(*trip).distinct(), trip, "left_semi").select(
+        "route_id", "service_date", *[F.lit(0).alias(c) for c in counts])
+    return planned_side.unionByName(extra).unionByName(met).groupBy("route_id", "service_date").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in counts]).withColumn(
+        "delivered_share", F.try_divide(F.col("served_stops").cast("double"), F.col("planned_stops").cast("double")))

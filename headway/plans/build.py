@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headway.config import TIME_ZONE, shared_dir
 from headway.functions import timecols
 from headway.operators import arrivals as arr
-from headway.operators import ingest, journeys, schedule, waits
+from headway.operators import ingest, journeys, schedule, trends, waits
 from headway.sources.feed_files import file_versions
 from headway.sources.sinks import read_if_present, read_text, replace_table, write_text
 from headway.sources.tables import Tables
@@ -112,6 +112,14 @@ def stored_hourly(spark: SparkSession, data_dir: str, tz: str = TIME_ZONE) -> Da
     return _publish_hourly(spark, data_dir, hourly_frame(spark, data_dir, tz), tz)
 
 
+def stored_summaries(spark: SparkSession, data_dir: str, tz: str = TIME_ZONE) -> DataFrame:
+    """Daily summaries of the published hourly table: of new dates only, as long as the feeds and the code are the same."""
+    hourly = stored_hourly(spark, data_dir, tz)
+    version = _hourly_version(spark, data_dir, tz)
+    path = f"{published_dir(spark, data_dir)}/wait_summaries-{version[:16]}"
+    return trends.store_daily_summaries(hourly, path)
+
+
 def run_home_station_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the lookup table of a data folder's home stations, in place of its previous version."""
     return replace_table(journeys.home_station_waits(stored_hourly(spark, data_dir)),

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from headway.config import prepare_session, run_dir
 from headway.operators import arrivals as arr
 from headway.operators import distribution as dist
-from headway.operators import (ingest, journeys, matching, network, quality, reports, scenarios, schedule, timetable,
-                               track, waits)
+from headway.operators import (episodes, ingest, journeys, matching, network, quality, reports, scenarios, schedule,
+                               timetable, track, trends, waits)
 from headway.operators.scenarios import explode_vertices, wait_curve_vertices
 from headway.functions.labels import route_short_name
 from headway.functions.timecols import epoch
 from headway.plans import build
+from headway.plans.publish import share_waits
 from headway.sources.tables import Tables
 
 DIST_KEYS = ["route_id", "stop_id", "local_hour", "day_type"]
@@ -463,6 +464,47 @@ def missing_arrival_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
                                               build.trip_history_frame(spark, data_dir), _planned(spark, data_dir))
 
 
+def service_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned trips and stops against those that ran, per route and date."""
+    _s(spark)
+    return timetable.service_delivered(build.trip_history_frame(spark, data_dir), build.stop_time_history_frame(spark, data_dir),
+                                       _planned(spark, data_dir))
+
+
+def bunching_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which trains of a route reached a platform within two minutes of each other."""
+    return episodes.bunching_episodes(enrich_arrivals(spark, data_dir))
+
+
+def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trains behind a late one are late too, and how much of its delay is left each time."""
+    return episodes.delay_propagation(enrich_arrivals(spark, data_dir), _planned(spark, data_dir))
+
+
+def slice_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the waits for any two routes at a platform lie."""
+    _s(spark)
+    return dist.slice_distance(_distribution(spark, data_dir))
+
+
+def service_change_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which waits at a platform changed for good."""
+    _s(spark)
+    return trends.service_change_dates(build.stored_hourly(spark, data_dir))
+
+
+def wait_rollup_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of each route's hourly waits over the past seven days, from stored daily summaries."""
+    _s(spark)
+    return trends.rolling_quartiles(build.stored_summaries(spark, data_dir))
+
+
+def shared_wait_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly wait table as one text file for each date, and the list of what each file holds."""
+    _s(spark)
+    return share_waits(build.stored_hourly(spark, data_dir), f"{build.published_dir(spark, data_dir)}/shared_waits")
+
+
 # ---------------------------------------------------------------- what-if scenarios
 
 def scenario_average_wait(spark: SparkSession, data_dir: str) -> DataFrame:

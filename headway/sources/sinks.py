@@ -49,6 +49,12 @@ def read_text(spark: SparkSession, path: str) -> str:
     return "".join(r[0] for r in spark.read.text(path, wholetext=True).collect())
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    fs, where = _at(spark, source)
+    if not fs.rename(where, _at(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def finish_replacement(spark: SparkSession, path: str) -> None:
     """Put rows in place whose replacement at ``path`` was begun and not finished, if there are any."""
     text = read_text(spark, f"{path}.unfinished")

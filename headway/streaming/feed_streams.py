@@ -15,6 +15,7 @@ batch handlers take turns through a lock, because both rewrite shared tables.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,13 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming.readwriter import DataStreamReader
 
 from headway.config import TIME_ZONE
+from headway.operators.arrivals import enrich_arrivals
+from headway.operators.episodes import platform_silences
 from headway.plans.catch_up import FeedState, dedup_batch, merge_batch
 from headway.plans.refresh import apply_batch, read_hourly
 from headway.schemas import FEED_STOP_TIMES, FEED_TRIPS, HOURLY_TABLE
 from headway.sources.feed_files import DATE_PATTERN, read_feed_csv
-from headway.sources.sinks import create_table_if_missing, materialize, path_exists, read_if_present
+from headway.sources.sinks import create_table_if_missing, materialize, path_exists, read_if_present, replace_table
 
 SCHEMAS = {"trip": FEED_TRIPS, "stop": FEED_STOP_TIMES}
 WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
@@ -58,7 +61,8 @@ def batch_rows(which: str, batch: DataFrame, fmt: str) -> DataFrame:
 
 def run_feed_streams(spark: SparkSession, landings: dict[str, str], folder: str, checkpoints: str,
                      dimension: DataFrame | None = None, hourly_path: str | None = None, fmt: str = "parquet",
-                     files_per_trigger: int | None = None, tz: str = TIME_ZONE) -> FeedState:
+                     files_per_trigger: int | None = None, tz: str = TIME_ZONE,
+                     after_merge: Callable[[SparkSession, FeedState], None] | None = None) -> FeedState:
     """Process every file now in the landing folders and stop (``availableNow``).
 
     ``landings`` maps ``"trip"`` and/or ``"stop"`` to a landing folder.
@@ -67,6 +71,8 @@ def run_feed_streams(spark: SparkSession, landings: dict[str, str], folder: str,
     ``hourly_path`` and ``dimension``, each merged batch also refreshes the
     stored hourly table.  Run it again later to pick up newer files.
 
+    ``after_merge`` is called after every merge, before its files count as processed.
+
     A history that is gone although its stream has taken files before is loaded again from all
     landed files first; the stream wouldn't return to them.
     """
@@ -85,6 +91,8 @@ def run_feed_streams(spark: SparkSession, landings: dict[str, str], folder: str,
                     apply_batch(session, state, dimension, hourly_path, tz=tz, **raw)
                 else:
                     merge_batch(session, state, which, materialize(dedup_batch(which, rows, tz)))
+                if after_merge is not None:
+                    after_merge(session, state)
         return handle
 
     for which, landing in landings.items():
@@ -111,3 +119,22 @@ def stream_hourly(spark: SparkSession, landings: dict[str, str], folder: str, ch
     hourly_path = f"{folder.rstrip('/')}/hourly_avg_wait_time"
     run_feed_streams(spark, landings, folder, checkpoints, dimension, hourly_path, tz=tz)
     return read_hourly(spark, hourly_path)
+
+
+def stream_silence_alerts(spark: SparkSession, landings: dict[str, str], folder: str, checkpoints: str, dimension: DataFrame,
+                          fmt: str = "parquet", files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts for platforms where no train comes, kept current from both feed streams; returns the table.
+
+    After every merged batch the alerts are worked out from the histories and replaced as a whole: silences that still
+    last are open alerts, and those that a correction disproves vanish or change. A batch counts as processed only after that,
+    so a restart after a stop repeats it, and alerts are neither lost nor doubled.
+    """
+    path = f"{folder.rstrip('/')}/silence_alerts"
+
+    def publish(session: SparkSession, state: FeedState) -> None:
+        stops, trips = read_if_present(session, state.stop_history), read_if_present(session, state.trip_history)
+        if stops is not None and trips is not None:
+            replace_table(platform_silences(enrich_arrivals(stops, trips, dimension)), path)
+
+    run_feed_streams(spark, landings, folder, checkpoints, fmt=fmt, files_per_trigger=files_per_trigger, after_merge=publish)
+    return spark.read.parquet(path)
