@@ -207,7 +207,8 @@ def _to_compare(rows: pa.RecordBatch, coarse: _Batch, fine: Anchors) -> Iterator
         frame = pd.concat([frame[~often], alone.assign(first=alone["first"] + at - first[which])], ignore_index=True)
     # Of equal stretches met here, all are repeated and one goes on to meet those of other tasks.
     twice = frame.duplicated(["bucket", "stretch"], keep=False)
-    yield frame[twice].assign(bucket=frame["a"], before=None, after=None)
+    copies = frame[twice]
+    yield copies.assign(bucket=copies["a"], before=None, after=None)
     yield frame.drop_duplicates(["bucket", "stretch"])
 
 

@@ -75,3 +75,13 @@ def test_empty_tables_and_missing_ids(spark):
     text = "the same made-up sentence, given twice"
     rows = cut_repeats(spark.createDataFrame([(None, text, 1), (None, text, 2)], "doc_id long, text string, kept int"), 20).collect()
     assert [(r.doc_id, bytes(r.kept), r.n_spans) for r in rows] == [(None, b"", 1)] * 2
+
+
+def test_copies_that_no_task_sees_twice_go(spark):
+    # One text in each partition, so that every stretch to compare comes from another task.
+    draw = random.Random(6)
+    passage = "".join(draw.choice("abcde") for _ in range(60))
+    texts = ["".join(draw.choice("abcde") for _ in range(30)) + passage[i:] for i in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(8, "doc_id")
+    rows = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in cut_repeats(docs, 20).collect()}
+    assert [rows[i] for i in range(len(texts))] == expected(texts, 20)
