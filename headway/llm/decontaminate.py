@@ -7,20 +7,25 @@ the item's own text would get. The words of question and answer are then compare
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from headway.llm.common import store
 from headway.llm.words import plain_words
 
 BLOCK = 8
 SHINGLE = 5
+#: Half the width of the narrowest passages; items too long for them take passages four times as wide, and so on.
+LEAST_WIDTH = 24
 
 
 def split_item(text: str) -> tuple[list[bytes], list[bytes]]:
@@ -44,10 +49,15 @@ class ItemIndex:
     Scores are divided by the score of the item's own text, so 1 means that all its words occur.
     Words of many items don't open an item to the search, as long as they can't reach ``least``
     without the item's other words.
+
+    ``frequencies`` says how many of all ``n_items`` items have each word, also those outside this index, and
+    ``mean_length`` is their mean number of words. ``passage`` is half the width of the passages that are searched.
+    So an item is found alike whichever others are indexed with it.
     """
 
-    def __init__(self, items: list[tuple[int, str]], least: float, k1: float = 1.2, b: float = 0.75):
-        self.least = least
+    def __init__(self, items: list[tuple[int, str]], least: float, passage: int, frequencies: dict[bytes, int], n_items: int,
+                 mean_length: float, k1: float = 1.2, b: float = 0.75):
+        self.least, self.passage = least, passage
         parts = [(i, *split_item(text)) for i, text in items]
         parts = [(i, q, a) for i, q, a in parts if q or a]
         self.ids = [i for i, _, _ in parts]
@@ -55,22 +65,22 @@ class ItemIndex:
         self.sizes = [min(SHINGLE, len(q + a)) for _, q, a in parts]
         self.shingles = [_shingles(q + a, n) for (_, q, a), n in zip(parts, self.sizes)]
         counts = [Counter(q + a) for _, q, a in parts]
-        lengths = np.array([c.total() for c in counts] or [1])
-        self.passage = int(1.25 * lengths.max()) + SHINGLE
-        present = Counter(w for c in counts for w in c)
+        lengths = np.array([c.total() for c in counts])
+        # Words are numbered in their own order, so that an item's score is summed up alike in every index.
+        present = sorted({w for c in counts for w in c})
         self.terms = {w: t for t, w in enumerate(present)}
         rows = [(self.terms[w], i, n) for i, c in enumerate(counts) for w, n in c.items()]
-        term, item, n = np.array(sorted(rows) or [(0, 0, 0)], np.int64).T
-        df = np.array(list(present.values()) or [1])
-        gain = np.log1p((len(parts) - df + 0.5) / (df + 0.5))[term] * n * (k1 + 1) / (
-            n + k1 * (1 - b + b * lengths[item] / lengths.mean()))
+        term, item, n = np.array(sorted(rows), np.int64).T
+        df = np.array([frequencies[w] for w in present])
+        gain = np.log1p((n_items - df + 0.5) / (df + 0.5))[term] * n * (k1 + 1) / (
+            n + k1 * (1 - b + b * lengths[item] / mean_length))
         gain /= np.bincount(item, gain)[item]
         # An item's words are passed over from the most frequent on, while they add up to less than the least score.
-        opens = df[term] <= max(1, len(parts) // 20)
+        opens = df[term] <= max(1, n_items // 20)
         order = np.lexsort((-df[term], item))
         opens[order] |= np.cumsum(gain[order]) - item[order] >= least - 1e-6
         passed = ~opens
-        self.common = np.bincount(item[passed], gain[passed], minlength=max(1, len(parts)))
+        self.common = np.bincount(item[passed], gain[passed], minlength=len(parts))
         self.common_most = self.common.max()
         self.gains = dict(zip(zip(term[passed].tolist(), item[passed].tolist()), gain[passed].tolist()))
         self.adds = np.bincount(term[passed], minlength=len(df)) > 0
@@ -127,12 +137,11 @@ class ItemIndex:
                 found.append((i, score, max(0, p * self.passage)))
         return found
 
-    def matches(self, text: str | None, least_overlap: float) -> Iterator[tuple]:
+    def matches(self, words: list[bytes], least_overlap: float) -> Iterator[tuple]:
         """(item id, first word of the passage, score, shingle overlap, answer overlap) of each item found.
 
         The score ignores the order of words, so each passage is compared; of those that hold the item, the best counts.
         """
-        words = plain_words(text)
         best: dict[int, tuple] = {}
         for i, score, start in self.search(words):
             passage = words[start:start + 2 * self.passage]
@@ -144,6 +153,19 @@ class ItemIndex:
             yield self.ids[i], start, score, overlap, answer
 
 
+@F.pandas_udf(T.StructType().add("width", "integer").add("length", "integer").add("words", T.ArrayType(T.BinaryType())))
+def _item_words(texts: pd.Series) -> pd.DataFrame:
+    """Half the width of the passages to search for an item, the number of its words, and each of them once."""
+    rows = []
+    for text in texts:
+        question, answer = split_item(text)
+        words, width = question + answer, LEAST_WIDTH
+        while width < 1.25 * len(words) + SHINGLE:
+            width *= 4
+        rows.append((width, len(words), list(set(words))))
+    return pd.DataFrame(rows, columns=["width", "length", "words"])
+
+
 def find_benchmark_items(docs: DataFrame, items: DataFrame, least_score: float = 0.6, least_overlap: float = 0.8,
                          items_at_once: int = 20_000, id_col: str = "doc_id", text_col: str = "text",
                          item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -153,21 +175,37 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, least_score: float =
     ``overlap`` (share of the item's five-word shingles in the passage) and ``answer_overlap``.
     An item counts as contained at a score of ``least_score``, ``least_overlap`` of its shingles
     and half of its answer's words. Items without words and null texts match nothing; repeated
-    documents are reported each time, repeated items under each id.
+    documents are reported each time, repeated items under each id, and once if the id repeats too.
 
-    Items are read in blocks of ``items_at_once``, each of which is indexed and searched in its
-    own scan of the documents, so no index outgrows a task.
+    Items are read in blocks of ``items_at_once``, each of which is searched in its own scan of the documents, whose
+    tasks index the block, so no index outgrows a task. Word frequencies and lengths are those of all items, and an item's
+    passages depend on its own length, so the blocks don't change what is found.
     """
     found = T.StructType([docs.schema[id_col], T.StructField("item_id", items.schema[item_id_col].dataType)]
                          + [T.StructField(n, t) for n, t in (
                              ("first_word", T.LongType()), ("score", T.DoubleType()), ("overlap", T.DoubleType()),
                              ("answer_overlap", T.DoubleType()))])
+    listed = store(items.where(F.col(item_text_col).isNotNull()).select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text"))
+                   .distinct().select("item", "text", _item_words("text").alias("_")).select("item", "text", "_.*").where("length > 0"))
+    n_items, mean_length = listed.agg(F.count(F.lit(1)), F.avg("length")).first()
+    words = listed.select("item", "text", "width", F.explode("words").alias("word"))
+    known = words.join(words.groupBy("word").count(), "word").groupBy("item", "text", "width").agg(
+        F.collect_list("word").alias("words"), F.collect_list("count").alias("counts"))
+
+    def scan(block: list[Row]) -> DataFrame:
+        widths: dict[int, list[tuple]] = defaultdict(list)
+        frequencies: dict[bytes, int] = {}
+        for row in block:
+            widths[row.width].append((row.item, row.text))
+            frequencies.update(zip(map(bytes, row.words), row.counts))
 
-    def scan(index: ItemIndex) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            indexes = [ItemIndex(rows, least_score, width, frequencies, n_items, mean_length) for width, rows in widths.items()]
             for batch in batches:
-                rows = [(at, *match) for at, text in enumerate(batch.column(1))
-                        for match in index.matches(text.as_py(), least_overlap)]
+                rows = []
+                for at, text in enumerate(batch.column(1)):
+                    plain = plain_words(text.as_py())
+                    rows += [(at, *match) for index in indexes for match in index.matches(plain, least_overlap)]
                 if rows:
                     at, *columns = zip(*rows)
                     ids = batch.column(0).take(pa.array(at))
@@ -175,15 +213,15 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, least_score: float =
 
         return docs.select(id_col, text_col).mapInArrow(search, found)
 
-    out, block = None, []
-    rows = items.where(F.col(item_text_col).isNotNull()).select(item_id_col, item_text_col).orderBy(item_id_col)
-    for row in rows.toLocalIterator():
-        block.append(tuple(row))
+    out, block = [], []
+    for row in known.toLocalIterator():
+        block.append(row)
         if len(block) == items_at_once:
-            out, block = scan(ItemIndex(block, least_score)) if out is None else out.unionAll(scan(ItemIndex(block, least_score))), []
-    if block or out is None:
-        out = scan(ItemIndex(block, least_score)) if out is None else out.unionAll(scan(ItemIndex(block, least_score)))
-    return out
+            out.append(store(scan(block)))  # so that only one block is held at a time
+            block = []
+    if block:
+        out.append(scan(block))
+    return reduce(DataFrame.unionAll, out) if out else docs.sparkSession.createDataFrame([], found)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
