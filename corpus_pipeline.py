@@ -9,19 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import decontaminate, languages, lines, queries, simhash
-from headway.llm.common import store
+from headway.llm import decontaminate, languages, lines, packing, queries, simhash
+from headway.llm.common import store, unused
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, as they hold no letters.
+    """Give each document without a language the one that its text is in, and drop those without letters.
 
-    Without any labelled document there is no language to tell, and all texts with letters stay.
+    Without any labelled document there is no language to tell, and all texts with letters stay as they are.
     """
     model = languages.fit_languages(docs)
     if not model.languages:
         return docs.where(languages.has_letters("text"))
-    return docs.where(languages.language_of(model)["lang_pred"] != languages.UNKNOWN)
+    found = unused(docs, "_found")
+    told = docs.withColumn(found, languages.language_of(model)["lang_pred"]).where(F.col(found) != languages.UNKNOWN)
+    return told.withColumn("lang", F.coalesce("lang", found)).drop(found)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,8 +43,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
-    return queries.pack_texts(docs)
+    """Tokenize the documents and join their pieces to training sequences: the token ids of each, and its documents."""
+    pieces = store(queries.token_pieces(docs))
+    return packing.sequences(packing.pack(pieces, ["doc_id", "piece"], capacity=1024))
 
 
 STAGES = [

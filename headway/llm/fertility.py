@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +17,20 @@ from headway.llm.packing import Encoder
 SYMBOLS = "#*$%&|<>"
 MEASURES = ("chars_per_token", "byte_share", "entropy")
 #: Width of a band in quartile ranges on both sides of the quartiles, and its least width for each measure.
-REACH = 4.0
-LEAST_REACH = {"chars_per_token": 0.5, "byte_share": 0.05, "entropy": 0.15}
+REACH = 3.5
+LEAST_REACH = {"chars_per_token": 0.1, "byte_share": 0.05, "entropy": 0.15}
+
+
+#: Scripts, for the band of texts whose language isn't known.
+SCRIPTS = {name: regex.compile(rf"\p{{{name}}}+") for name in (
+    "Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Bengali", "Tamil", "Thai", "Han", "Hiragana", "Katakana", "Hangul")}
+
+
+def main_script(text: str) -> str:
+    """The script of most of the text's letters, the first listed if tied; empty without any."""
+    sizes = {name: sum(map(len, letters.findall(text))) for name, letters in SCRIPTS.items()}
+    best = max(sizes, key=sizes.get)
+    return best if sizes[best] else ""
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -61,26 +74,27 @@ class Fertility:
 
 def measure_quality(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",
                     lang_col: str = "lang") -> DataFrame:
-    """Word, line and token measures of every document, with its language; a null text has no words."""
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *MEASURES]
+    """Word, line and token measures of every document, with its language, or else its main script; a null text has no words."""
+    names = ["_band", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *MEASURES]
 
-    def rows(texts: pd.Series, fertility: Fertility) -> Iterator[tuple]:
-        for text in texts:
+    def rows(texts: pd.Series, languages: pd.Series, fertility: Fertility) -> Iterator[tuple]:
+        for text, language in zip(texts, languages):
             text = text or ""
             words = text.encode().split()
             chars = len(text) - sum(text.count(c) for c in " \t\n\v\f\r")
             lines = Counter(line for line in text.split("\n") if line.strip(" \t\n\v\f\r"))
-            yield (len(words), chars, sum(text.count(c) for c in SYMBOLS), lines.total() - len(lines), repeated_words(words),
+            band = f"script {main_script(text)}" if language is None else language
+            yield (band, len(words), chars, sum(text.count(c) for c in SYMBOLS), lines.total() - len(lines), repeated_words(words),
                    *fertility.measure(text, chars))
 
-    @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    @F.pandas_udf("_band string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
                   "chars_per_token double, byte_share double, entropy double")
-    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         fertility = Fertility(ranks_file)
-        for texts in batches:
-            yield pd.DataFrame(list(rows(texts, fertility)), columns=names)
+        for texts, languages in batches:
+            yield pd.DataFrame(list(rows(texts, languages, fertility)), columns=names)
 
-    return docs.select(id_col, F.col(lang_col).alias("_lang"), measure(text_col).alias("_m")).select(id_col, "_lang", "_m.*")
+    return docs.select(id_col, measure(text_col, F.col(lang_col).cast("string")).alias("_m")).select(id_col, "_m.*")
 
 
 def apply_quality_rules(docs: DataFrame, ranks_file: str, min_words: int = 50, id_col: str = "doc_id",
@@ -90,17 +104,17 @@ def apply_quality_rules(docs: DataFrame, ranks_file: str, min_words: int = 50, i
     ``base_failed``: fewer than ``min_words`` words, or over half of the words stand in repeated three-word
     windows. ``kept``: not so, and all token measures lie in the bands of the document's language. A band
     reaches REACH quartile ranges beyond the quartiles of all documents of the language that pass the base rules;
-    documents without a language share a band. Measures are null for texts without words.
+    documents without a language share the band of their main script. Measures are null for texts without words.
     """
     measured = store(measure_quality(docs, ranks_file, id_col, text_col, lang_col).withColumn(
         "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
     quartiles = [F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"_{m}") for m in MEASURES]
-    bands = measured.where(~F.col("base_failed")).groupBy(F.col("_lang").alias("_band")).agg(*quartiles)
+    bands = measured.where(~F.col("base_failed")).groupBy("_band").agg(*quartiles)
     within = F.lit(True)
     for m in MEASURES:
         low, high = F.col(f"_{m}")[0], F.col(f"_{m}")[1]
         reach = F.greatest(REACH * (high - low), F.lit(LEAST_REACH[m]))
         within = within & F.col(m).between(low - reach, high + reach)
-    return (measured.join(bands, F.col("_lang").eqNullSafe(F.col("_band")), "left")
+    return (measured.join(bands, "_band", "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(False)))
-            .drop("_lang", "_band", *[f"_{m}" for m in MEASURES]))
+            .drop("_band", *[f"_{m}" for m in MEASURES]))

@@ -162,7 +162,8 @@ def language_of(model: LanguageModel, text: str = "text") -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return predict(text)
+    # So marked, it isn't run again for a filter on its result.
+    return predict.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -23,8 +23,20 @@ NAMES = {
     "apache license": "apache",
     "general public license": "gpl",
 }
-#: More exact names and notices, with SPDX identifiers in lower case as labels.
+#: More exact names, and the sentences that licence texts begin with, with SPDX identifiers in lower case as labels.
 NOTICES = {
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "redistribution and use in source and binary forms with or without modification": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "boost software license": "bsl-1.0",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "python software foundation license": "psf",
+    "zlib license": "zlib",
+    "creative commons attribution 4 0 international": "cc-by-4.0",
+    "creative commons attribution sharealike 4 0 international": "cc-by-sa-4.0",
+    "creative commons attribution noncommercial 4 0 international": "cc-by-nc-4.0",
     "apache license version 2 0": "apache-2.0",
     "gnu general public license version 2": "gpl-2.0",
     "gnu general public license version 3": "gpl-3.0",
@@ -45,14 +57,17 @@ NOTICES = {
 GRANTS = ("licensed under", "released under", "distributed under", "available under", "under the terms of")
 TAG = "spdx license identifier"
 _TAGGED = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.I)
-#: Licences, by the start of their label, that allow any use if notices are kept.
-PERMISSIVE = ("mit", "apache", "bsd", "isc", "cc0", "cc-by-4.0", "zlib", "unlicense", "0bsd")
+#: A tagged expression ends with its comment.
+_COMMENT_END = re.compile(r"\*/|--+>|\*\)|#}|%>")
+#: Licences that allow any use if notices are kept, in any version or variant, but for Creative Commons those that ask for no more.
+PERMISSIVE = re.compile(r"(mit|apache|bsd|0bsd|isc|cc0|zlib|unlicense|bsl|psf|python|postgresql|ncsa|x11|curl|libpng|wtfpl|upl|afl|ms-pl)(-.*)?"
+                        r"|cc-by-[0-9].*")
 GRANT_REACH = 8
 _RANK = {"or": 1, "and": 2, "with": 3}
 
 
 def permissive(label: str) -> bool:
-    return label.startswith(PERMISSIVE)
+    return PERMISSIVE.fullmatch(label) is not None
 
 
 def read_expression(expression: str) -> tuple[set[str], bool | None]:
@@ -71,7 +86,7 @@ def read_expression(expression: str) -> tuple[set[str], bool | None]:
         operands.append({"or": left or right, "and": left and right, "with": left}[operator])
 
     try:
-        for token in re.findall(r"[()]|[a-z0-9.+-]+", expression.lower()):
+        for token in re.findall(r"[()]|[a-z0-9][a-z0-9.+-]*", expression.lower()):
             if token == "(":
                 operators.append(token)
             elif token == ")":
@@ -120,11 +135,10 @@ def scan_text(text: str | None, phrases: ahocorasick.Automaton) -> tuple:
         tagged |= kind == "tag"
     verdicts = [permissive(label) for label in labels]
     if tagged:
-        for expression in _TAGGED.findall(text):
-            found, verdict = read_expression(expression)
-            labels |= found
-            verdicts.append(bool(verdict))
-            tagged = bool(found)
+        read = [read_expression(_COMMENT_END.split(expression)[0]) for expression in _TAGGED.findall(text)]
+        labels.update(*[found for found, _ in read])
+        verdicts += [bool(verdict) for found, verdict in read if found]
+        tagged = any(found for found, _ in read)
     named.sort()
     after = [(g, bisect_left(named, g)) for g in granted]  # the first name behind a grant is the nearest
     notice = any(at < len(named) and line.count(" ", g, named[at]) <= GRANT_REACH for g, at in after)

@@ -142,8 +142,12 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = 1024) -> DataFrame
             .select(*rows.columns, f"{found}.*"))
 
 
-def sequences(packed: DataFrame) -> DataFrame:
-    """``sequence_id, ids``: the ids of every training sequence, from packed pieces that kept theirs."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+def sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Every training sequence, from packed pieces that kept their ids: ``sequence_id, doc_ids, ids``.
+
+    ``ids`` holds the token ids as little-endian unsigned 32-bit numbers, ``doc_ids`` the documents of its pieces in their order.
+    """
+    parts = F.array_sort(F.collect_list(F.struct("offset", F.col(id_col).alias("doc"), "ids")))
     return packed.groupBy("sequence_id").agg(parts.alias("_parts")).select(
-        "sequence_id", F.expr("aggregate(_parts, X'', (joined, part) -> joined || part.ids)").alias("ids"))
+        "sequence_id", F.transform("_parts", lambda part: part["doc"]).alias("doc_ids"),
+        F.expr("aggregate(_parts, X'', (joined, part) -> joined || part.ids)").alias("ids"))

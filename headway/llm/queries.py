@@ -56,17 +56,17 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokenized documents packed into as few sequences of 1024 tokens as possible: the place of every piece."""
-    return pack_texts(_documents(spark, data_dir))
-
-
-def pack_texts(docs: DataFrame) -> DataFrame:
-    """The packing plan of ``doc_id, text``, with a checksum of each piece's token ids."""
-    pieces = packing.token_pieces(docs, _tokenizer("byte_bpe_50k.tiktoken"), capacity=1024, end_id=2)
+    """Tokenized documents packed into as few sequences of 1024 tokens as possible: the place of every piece, with a checksum."""
+    pieces = token_pieces(_documents(spark, data_dir))
     plan = store(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
     return packing.pack(plan, ["doc_id", "piece"], capacity=1024)
 
 
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of ``doc_id, text``, in pieces of at most 1024."""
+    return packing.token_pieces(docs, _tokenizer("byte_bpe_50k.tiktoken"), capacity=1024, end_id=2)
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, from a model that learned on two thirds of the labelled documents."""
     docs = _documents(spark, data_dir)

@@ -37,3 +37,12 @@ def test_notices_tags_and_mentions(spark):
              "Licensed under CC BY-NC 4.0.", "This work is licensed under the GNU General Public License, version 3."]
     rows = {r.doc_id: (r.labels, r.score, r.permissive) for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert rows == {0: ("mit", 1.0, True), 1: ("mit", 0.5, True), 2: ("gpl-2.0,mit", 1.0, True), 3: ("cc-by-nc-4.0", 1.0, False), 4: ("gpl,gpl-3.0", 1.0, False)}
+
+
+def test_tags_end_with_their_comment_and_empty_ones_change_nothing(spark):
+    texts = ["<!-- SPDX-License-Identifier: MIT -->", "/* SPDX-License-Identifier: Apache-2.0*/ int x;", "SPDX-License-Identifier: MIT\nSPDX-License-Identifier:",
+             "SPDX-License-Identifier: --", "SPDX-License-Identifier: mitigation-1.0",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy"]
+    rows = {r.doc_id: (r.labels, r.score, r.permissive) for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert rows == {0: ("mit", 1.0, True), 1: ("apache-2.0", 1.0, True), 2: ("mit", 1.0, True), 3: ("", 0.0, None),
+                    4: ("mitigation-1.0", 1.0, False), 5: ("mit", 0.5, True)}
