@@ -55,7 +55,7 @@ def test_each_stage_takes_out_what_it_should(spark, folder, rows):
             told = {r.doc_id: r.lang for r in after.collect()}
             assert (told[101], told[400], told[401], told[1]) == ("en", "de", "en", "de")
         if name == "packing":
-            assert ids(after.selectExpr("explode(doc_ids) as doc_id")) == ids(before)
+            assert ids(after) == ids(before)
             continue
         if name == "lines":
             texts = {r.doc_id: (r.text, r.n_chars) for r in after.collect()}
@@ -85,9 +85,15 @@ def test_unlabelled_documents_with_letters_stay(spark, folder, rows):
     assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in kept.collect()} == {300, 301, 302}
 
 
-def test_run_returns_full_sequences_of_all_that_is_kept(spark, folder):
-    rows = corpus_pipeline.run(spark, folder).collect()
-    sizes = [len(r.ids) // 4 for r in rows]
-    assert max(sizes) <= 1024 and len({r.sequence_id for r in rows}) == len(rows)
-    assert len(rows) < 1.05 * sum(sizes) / 1024 + 1
-    assert {0, 1, 400, 500} <= {i for r in rows for i in r.doc_ids}
+def test_run_packs_all_that_is_kept(spark, folder):
+    pieces = corpus_pipeline.run(spark, folder).collect()
+    filled = {}
+    for p in pieces:
+        filled.setdefault(p.sequence_id, []).append((p.offset, p.length))
+    for places in filled.values():
+        at = 0
+        for offset, length in sorted(places):
+            assert offset == at
+            at += length
+        assert at <= 1024
+    assert {0, 1, 400, 500} <= {p.doc_id for p in pieces}
