@@ -101,8 +101,8 @@ def _write_beside(df: DataFrame, path: str) -> str:
     return rows
 
 
-def _remove(spark: SparkSession, rows: str) -> None:
-    """Remove rows that this run wrote beside a table."""
+def remove_written(spark: SparkSession, rows: str) -> None:
+    """Remove a table that this run wrote and nothing reads any more."""
     fs, where = _at(spark, rows)
     fs.delete(where, True)
 
@@ -118,7 +118,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     else:
         rows = _write_beside(df, path)
         _put(spark, rows, path, partition_by, "static")
-        _remove(spark, rows)
+        remove_written(spark, rows)
     return spark.read.parquet(path)
 
 
@@ -137,7 +137,7 @@ def replace_partitions(df: DataFrame, stored: DataFrame, path: str, column: str,
         _put(spark, rows, path, [column], "dynamic")
     else:
         replace_table(stored.join(touched, column, "left_anti").select(*df.columns).unionByName(new), path, [column])
-    _remove(spark, rows)
+    remove_written(spark, rows)
 
 
 def materialize(df: DataFrame) -> DataFrame:
