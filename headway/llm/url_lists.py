@@ -6,6 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+PARTS = 32
+
+
+def _join_dealt(many: DataFrame, few: DataFrame, key: str, by: list[str], how: str) -> DataFrame:
+    """Join on ``key``, with the rows of each key in ``many`` dealt over PARTS groups by the hash of ``by``."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    dealt = many.withColumn("_part", F.pmod(F.xxhash64(*by), F.lit(PARTS)).cast("int"))
+    return dealt.join(few.withColumn("_part", parts), [key, "_part"], how).drop("_part")
+
+
 def host_of(url: str) -> Column:
     """The lower-case host of the URLs in a column, without user info, port and final dots; null if there is none.
 
@@ -38,17 +48,18 @@ def filter_urls(captures: DataFrame, entries: DataFrame, id_col: str = "page_id"
     capture without a time, is not blocked. Repeated captures are judged each.
 
     The distinct hosts meet the entries first; captures then look up their host's intervals as of their time,
-    so a host with very many captures adds no rows and its captures can be split over tasks.
+    so a host with very many captures adds no rows. Captures of one host, and hosts below one domain, are
+    dealt over many tasks, which each get that host's or domain's entries.
     """
     seen = captures.select(F.col(id_col), "fetched_at", host_of("url").alias("host"))
     labels = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     hosts = seen.where("host is not null").select("host").distinct().withColumn("domain", F.explode(above))
-    listed = (hosts.join(validity_intervals(entries), "domain").groupBy(F.col("host").alias("_host"))
+    listed = (_join_dealt(hosts, validity_intervals(entries), "domain", ["host"], "inner").groupBy("host")
               .agg(F.collect_list(F.struct("valid_from", "valid_until", "list", "domain")).alias("_entries")))
     active = F.filter("_entries", lambda e: (e["valid_from"] <= F.col("fetched_at"))
                       & (e["valid_until"].isNull() | (F.col("fetched_at") < e["valid_until"])))
-    return (seen.join(listed, F.col("host") == F.col("_host"), "left").withColumn("_active", F.coalesce(active, F.array()))
+    return (_join_dealt(seen, listed, "host", [id_col, "fetched_at"], "left").withColumn("_active", F.coalesce(active, F.array()))
             .select(id_col, "host", (F.size("_active") > 0).alias("blocked"),
                     F.array_sort(F.array_distinct("_active.list")).alias("lists"),
                     F.array_sort(F.array_distinct("_active.domain")).alias("domains")))

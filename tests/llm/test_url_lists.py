@@ -48,3 +48,12 @@ def test_no_captures_and_no_entries(spark):
     captures = spark.createDataFrame([(1, "http://a.org", datetime(2024, 1, 1))] * 2, "page_id long, url string, fetched_at timestamp")
     assert [r.blocked for r in filter_urls(captures, spark.createDataFrame([], CHANGES)).collect()] == [False, False]
     assert filter_urls(captures.limit(0), spark.createDataFrame([], CHANGES)).count() == 0
+
+
+def test_a_host_with_most_captures_is_dealt_over_groups(spark):
+    at = datetime(2024, 1, 2)
+    captures = spark.createDataFrame([(i, "http://a.bad.org/", at) for i in range(2000)] + [(2000, "http://ok.org/", at)],
+                                     "page_id long, url string, fetched_at timestamp")
+    entries = spark.createDataFrame([("a", "bad.org", datetime(2024, 1, 1), True)], CHANGES)
+    rows = filter_urls(captures, entries).collect()
+    assert sorted(r.page_id for r in rows) == list(range(2001)) and [r.page_id for r in rows if not r.blocked] == [2000]
