@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm import decontaminate, languages, lines, queries, simhash
-from headway.llm.common import store, unused
+from headway.llm.common import store_for_now, unused
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,8 +57,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a data folder."""
+    """Apply all stages to the table ``documents`` of a data folder; only the last stage's table stays."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    removals = []
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, data_dir))
+        docs, remove = store_for_now(stage(spark, docs, data_dir))
+        removals.append(remove)
+    for remove in removals[:-1]:
+        remove()
     return docs

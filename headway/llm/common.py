@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,13 +11,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.config import shared_dir
+from headway.sources.sinks import remove_written
+
+ROWS_A_PART = 1_000_000
 
 
 def store(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the session's shared checkpoint folder and return the written table."""
-    path = f"{shared_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    return store_for_now(df)[0]
+
+
+def store_for_now(df: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """The table as ``store`` writes it, and a function that removes it, for when nothing reads it any more."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), lambda: remove_written(spark, path)
 
 
 def unused(df: DataFrame, name: str) -> str:
@@ -28,13 +37,15 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
-def number_rows(df: DataFrame, groups: list[str], order: list[str], out: str, splits: int = 64) -> DataFrame:
+def number_rows(df: DataFrame, groups: list[str], order: list[str], out: str) -> DataFrame:
     """Number the rows of each group 0, 1, 2, … in column ``out``.
 
-    A group is dealt over ``splits`` parts by the hash of ``order``; each part numbers
-    its own rows and starts where the parts before it end, so no task sorts a whole
-    group. ``df`` is read twice. Rows equal in ``order`` are numbered arbitrarily.
+    A group is dealt over parts by the hash of ``order``; each part numbers its own rows and
+    starts where the parts before it end. There are more parts the more rows ``df`` has, so no
+    task sorts a whole group. ``df`` is counted and then read twice. Rows equal in ``order`` are
+    numbered arbitrarily.
     """
+    splits = 64 + df.count() // ROWS_A_PART
     part, start = unused(df, "_part"), unused(df, "_start")
     parts = df.withColumn(part, F.pmod(F.xxhash64(*order), F.lit(splits)).cast("int"))
     before = Window.partitionBy(*groups).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
@@ -81,10 +92,10 @@ def components(edges: DataFrame) -> DataFrame:
     """Connected components of the links ``a, b`` (longs): ``node, component``, the least node reachable.
 
     Alternates star steps over growing and shrinking neighbours until every node points at
-    its component's least node. Each round writes its links to the shared folder. Nodes
+    its component's least node. Each round writes its links to the shared folder and removes those before. Nodes
     without a link to another node are not returned.
     """
-    now = store(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    now, remove = store_for_now(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     digest = None
     while True:
         state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -92,7 +103,9 @@ def components(edges: DataFrame) -> DataFrame:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 now.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
         digest = state
-        now = store(_toward_minimum(_toward_minimum(now, larger=True), larger=False))
+        closer, remove_closer = store_for_now(_toward_minimum(_toward_minimum(now, larger=True), larger=False))
+        remove()
+        now, remove = closer, remove_closer
 
 
 def text_or_empty(text: str = "text") -> Column:

@@ -8,13 +8,14 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.common import components, store, whole_groups
 
 FAN_OUT = 8
 PAIRS_AT_ONCE = 2_000_000
+LARGE_BUCKET = 200_000
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -137,15 +138,40 @@ def _links(frames: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFra
         yield pd.DataFrame({"a": nodes[linked], "b": nodes[to[linked]]})
 
 
+def _buckets(masks: list[int], *within: Column) -> Column:
+    """One bucket for every pair of ``masks``: codes that agree in the bits of both share it."""
+    pairs = [a | b for a, b in combinations(masks, 2)]
+    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in pairs]
+    return F.array(*[F.xxhash64(F.lit(i), *within, F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
+
+
+def deal_codes(nodes: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint, node, bucket``: buckets in which all codes at most ``max_bits`` bits apart meet.
+
+    Such codes agree in at least two of ``max_bits + 2`` blocks of bits, whichever way the bits are
+    dealt over blocks. Blocks of neighbouring bits come first. The codes of a bucket with over
+    LARGE_BUCKET of them are dealt again, by blocks of bits that lie apart. With 3 bits, codes
+    that share both buckets differ in 25 places at most, so no bucket outgrows a task as the table grows.
+    """
+    n = max_bits + 2
+    edges = np.linspace(0, 64, n + 1).astype(int).tolist()
+    close = [(1 << hi) - (1 << lo) for lo, hi in zip(edges[:-1], edges[1:])]
+    apart = [sum(1 << bit for bit in range(first, 64, n)) for first in range(n)]
+    dealt = nodes.select("fingerprint", "node", F.explode(_buckets(close)).alias("bucket"))
+    # Written, so that Spark knows the size of this mostly empty table when it plans the join.
+    large = store(dealt.groupBy("bucket").count().where(F.col("count") > LARGE_BUCKET).select("bucket", F.lit(True).alias("large")))
+    again = F.when(F.col("large"), _buckets(apart, F.col("bucket"))).otherwise(F.array("bucket"))
+    return dealt.join(large, "bucket", "left").select("fingerprint", "node", F.explode(again).alias("bucket"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``id_col, fingerprint, component_id`` of every document.
 
     Fingerprints at most ``max_bits`` bits apart are linked; the component is the least id that
-    can be reached over links. Equal fingerprints are joined before the search. Two linked
-    fingerprints agree in at least two of ``max_bits + 2`` blocks of bits, so each distinct
-    fingerprint goes to one bucket for every pair of blocks, and each bucket is searched with
-    a hierarchical index. A bucket returns one link for each member, never all pairs.
+    can be reached over links. Equal fingerprints are joined before the search. Each distinct
+    fingerprint goes to the buckets that ``deal_codes`` finds, and each bucket is searched with a
+    hierarchical index. A bucket returns one link for each member, never all pairs.
 
     Null texts count as empty, and all texts without words are linked. Repeated rows come back
     as often as they are given. Rows without an id don't take part as representatives: they get
@@ -153,12 +179,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col
     """
     marked = store(fingerprints(docs, shingle, id_col, text_col))
     nodes = store(marked.where(F.col(id_col).isNotNull()).groupBy("fingerprint").agg(F.min(id_col).alias("node")))
-    edges = np.linspace(0, 64, max_bits + 3).astype(int)
-    blocks = [((1 << int(hi)) - (1 << int(lo))) for lo, hi in zip(edges[:-1], edges[1:])]
-    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in (a | b for a, b in combinations(blocks, 2))]
-    buckets = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
-    dealt = nodes.select("fingerprint", "node", F.explode(buckets).alias("bucket"))
-    links = (dealt.repartition("bucket").sortWithinPartitions("bucket")
+    links = (deal_codes(nodes, max_bits).repartition("bucket").sortWithinPartitions("bucket")
              .mapInPandas(lambda frames: _links(frames, max_bits), "a long, b long"))
     joined = components(links).select("node", "component")
     classes = nodes.join(joined, "node", "left").select(

@@ -5,6 +5,7 @@ import re
 import numpy as np
 import xxhash
 
+from headway.llm import simhash
 from headway.llm.common import components
 from headway.llm.simhash import drop_near_duplicates, fingerprint, linked_groups, near_duplicates
 
@@ -75,3 +76,22 @@ def test_missing_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a"), (None, "a"), (4, "a"), (4, "a"), (None, "b c d e")], "doc_id long, text string")
     assert sorted((r.component_id or 0) for r in near_duplicates(docs).collect()) == [0, 4, 4, 4, 4]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_large_buckets_are_dealt_again_without_losing_links(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    seed = int(draw.integers(0, 1 << 63))
+    codes = sorted({seed ^ sum(1 << int(b) for b in draw.choice(64, n, replace=False)) for n in range(6) for _ in range(30)})
+    nodes = spark.createDataFrame([(c - (1 << 64) if c >> 63 else c, i) for i, c in enumerate(codes)], "fingerprint long, node long")
+
+    def met(rows):
+        inside = {}
+        for r in rows:
+            inside.setdefault(r.bucket, []).append(r.node)
+        return {(a, b) for group in inside.values() for a in group for b in group if a < b}, max(map(len, inside.values()))
+
+    near = {(a, b) for b in range(len(codes)) for a in range(b) if (codes[a] ^ codes[b]).bit_count() <= 3}
+    pairs, largest = met(simhash.deal_codes(nodes, 3).collect())
+    monkeypatch.setattr(simhash, "LARGE_BUCKET", 10)
+    again, smaller = met(simhash.deal_codes(nodes, 3).collect())
+    assert near and near <= pairs and near <= again and smaller < largest
