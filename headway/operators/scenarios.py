@@ -26,11 +26,19 @@ def sorted_offsets(c: str | Column = "arrival_offsets") -> Column:
     return F.array_sort(F.coalesce(col, F.array().cast("array<bigint>")))
 
 
+def _previous(offsets: Column) -> Column:
+    """The offset before each one, a0 = 0.
+
+    Paired with the offsets through ``zip_with``: a lambda that looks into ``offsets`` itself would work out the whole
+    array again for every element.
+    """
+    return F.slice(F.concat(F.array(_zero()), offsets), F.lit(1), F.size(offsets))
+
+
 def offset_wait_ranges(offsets: Column, period: Column) -> Column:
     """``[max(0, ai - L), ai - a(i-1)]`` per offset, a0 = 0, in order."""
-    return F.transform(offsets, lambda a, i: F.struct(
-        F.greatest(_zero(), a - period).alias("lo"),
-        (a - F.when(i == 0, _zero()).otherwise(F.element_at(offsets, i))).alias("hi"),
+    return F.zip_with(offsets, _previous(offsets), lambda a, before: F.struct(
+        F.greatest(_zero(), a - period).alias("lo"), (a - before).alias("hi"),
     )).cast(T.ArrayType(WAIT_RANGE))
 
 
@@ -57,10 +65,7 @@ def wait_curve_vertices(offsets: Column, period: Column) -> Column:
     def vertex(time: Column, wait: Column) -> Column:
         return F.struct(time.alias("time"), wait.alias("wait"), (time > period).alias("_after"))
 
-    def prev(a: Column, i: Column) -> Column:
-        return F.when(i == 0, _zero()).otherwise(F.element_at(offsets, i))
-
-    peaks = F.transform(offsets, lambda a, i: vertex(prev(a, i), a - prev(a, i)))
+    peaks = F.zip_with(offsets, _previous(offsets), lambda a, before: vertex(before, a - before))
     troughs = F.transform(offsets, lambda a, i: vertex(a, _zero()))
     last = F.element_at(offsets, -1)
     boundary = F.when(

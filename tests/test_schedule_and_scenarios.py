@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
 from headway.operators import scenarios, schedule
 
@@ -72,3 +75,15 @@ def test_scenario_curve(spark):
     inside = [(0, 5), (5, 0), (5, 15), (20, 0), (20, 15), (35, 0), (35, 15), (50, 0), (50, 15), (60, 5)]
     want = [(i, t, w, True) for i, (t, w) in enumerate(inside)] + [(10, 60, 5, False), (11, 65, 0, False)]
     assert got == want
+
+
+def busy_hour(spark, n):
+    """A made-up pattern with ``n`` trains, a second apart."""
+    return spark.range(1).select(F.lit("s").alias("scenario_id"), F.lit("busy").alias("scenario"), F.lit(3600).cast("bigint").alias("period_seconds"),
+                                 F.sequence(F.lit(1).cast("bigint"), F.lit(n).cast("bigint")).alias("arrival_offsets"))
+
+
+def test_the_wait_curve_of_a_busy_hour_takes_seconds(spark):
+    began = time.monotonic()
+    assert scenarios.scenario_wait_curve(busy_hour(spark, 60_000)).count() == 2 * 60_000 + 2
+    assert time.monotonic() - began < 60
