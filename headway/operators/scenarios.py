@@ -47,9 +47,8 @@ def offset_average_wait(offsets: Column, period: Column) -> Column:
 
     NULL for an empty pattern.
     """
-    gaps = F.aggregate(
-        F.transform(offsets, lambda a, i: a - F.when(i == 0, _zero()).otherwise(F.element_at(offsets, i))),
-        _zero(), lambda acc, g: acc + g * g)
+    gaps = F.aggregate(F.zip_with(offsets, _previous(offsets), lambda a, before: a - before),
+                       _zero(), lambda acc, g: acc + g * g)
     over = F.greatest(_zero(), F.element_at(offsets, -1) - period)
     value = (gaps - over * over).cast("double") / (period * 2).cast("double")
     return F.when(F.size(offsets) > 0, value)

@@ -87,3 +87,10 @@ def test_the_wait_curve_of_a_busy_hour_takes_seconds(spark):
     began = time.monotonic()
     assert scenarios.scenario_wait_curve(busy_hour(spark, 60_000)).count() == 2 * 60_000 + 2
     assert time.monotonic() - began < 60
+
+
+def test_the_average_wait_of_a_busy_hour_takes_seconds(spark):
+    began = time.monotonic()
+    row = scenarios.scenario_average_wait(busy_hour(spark, 60_000)).first()
+    assert row.avg_wait_seconds == (60_000 - (60_000 - 3600) ** 2) / 7200
+    assert time.monotonic() - began < 60
