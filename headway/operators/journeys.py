@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,8 +70,9 @@ def transfer_waits(arrivals: DataFrame, max_gap: int = MAX_GAP_SECONDS, period:
     """Wait for the next train of every other route at the platform, by routes and local hour of arrival.
 
     Arrivals are first reduced to one sorted list per platform, route and hour. Such a list meets only the lists
-    of the other routes in its own hour and those that ``max_gap`` reaches, so no window or join spans a
-    platform's whole history.
+    of the other routes in its own hour and the first arrival of each later hour that ``max_gap`` reaches, so no window
+    or join spans a platform's whole history. Connections are found by binary search, so a busy hour costs little more
+    than its number of trains.
     """
     t = epoch("arrival_time")
     hours = arrivals.where(F.col("arrival_time").isNotNull() & F.col("route_id").isNotNull()).groupBy(
@@ -81,16 +84,29 @@ def transfer_waits(arrivals: DataFrame, max_gap: int = MAX_GAP_SECONDS, period:
     reach = F.array(*[F.lit(i * period) for i in range(-(-max_gap // period) + 1)])
     coming = (hours.select("stop_id", F.col("route_id").alias("to_route_id"), "_times", "_hour", F.explode(reach).alias("_back"))
               .groupBy("stop_id", "to_route_id", (F.col("_hour") - F.col("_back")).alias("_hour"))
-              .agg(F.flatten(F.collect_list("_times")).alias("_next")))
-    wait = F.transform("_times", lambda a: F.array_min(F.filter("_next", lambda b: b >= a)) - a)
+              .agg(F.array_sort(F.flatten(F.collect_list(
+                  F.when(F.col("_back") == 0, F.col("_times")).otherwise(F.slice("_times", 1, 1))))).alias("_next")))
+
+    @F.pandas_udf("made bigint, total bigint, longest bigint")
+    def connections(arriving: pd.Series, departing: pd.Series) -> pd.DataFrame:
+        rows = []
+        for times, following in zip(arriving, departing):
+            if following is None:
+                rows.append((0, 0, None))
+                continue
+            at = np.searchsorted(following, times)
+            caught = at < len(following)
+            wait = following[at[caught]] - times[caught]
+            wait = wait[wait <= max_gap]
+            rows.append((len(wait), int(wait.sum()), int(wait.max()) if len(wait) else None))
+        return pd.DataFrame(rows, columns=["made", "total", "longest"]).astype("Int64")
+
     counted = leaving.join(coming, ["stop_id", "to_route_id", "_hour"], "left").select(
         "stop_id", "from_route_id", "to_route_id", local_hour(instant("_hour"), tz).alias("local_hour"),
-        F.size("_times").alias("_n"),
-        F.coalesce(F.filter(wait, lambda w: w <= max_gap), F.array().cast("array<bigint>")).alias("_waits"))
-    total = F.aggregate("_waits", F.lit(0).cast("bigint"), lambda s, w: s + w)
+        F.size("_times").alias("_n"), connections("_times", "_next").alias("_c"))
     return counted.groupBy("stop_id", "from_route_id", "to_route_id", "local_hour").agg(
-        F.sum("_n").alias("transfers"), F.sum(F.size("_waits")).alias("_made"), F.sum(total).alias("_sum"),
-        F.max(F.array_max("_waits")).alias("longest_wait_seconds"),
+        F.sum("_n").alias("transfers"), F.sum("_c.made").alias("_made"), F.sum("_c.total").alias("_sum"),
+        F.max("_c.longest").alias("longest_wait_seconds"),
     ).select("stop_id", "from_route_id", "to_route_id", "local_hour", "transfers",
              (F.col("transfers") - F.col("_made")).alias("missed"),
              F.try_divide(F.col("_sum").cast("double"), F.col("_made").cast("double")).alias("mean_wait_seconds"),

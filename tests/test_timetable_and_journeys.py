@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import time
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from helpers import S0, arrivals_frame
 from headway import queries
 from headway.operators import journeys, timetable, waits
@@ -123,3 +126,16 @@ def test_reports_read_what_the_hourly_job_published(spark, data_root, monkeypatc
     assert {n for n in published() - before if not n.endswith(".unfinished")} == set()
     monkeypatch.setattr(build, "HOURLY_CODE", ())  # as after a change to the code
     assert build.stored_hourly(spark, folder).inputFiles() != again.inputFiles()
+
+
+def test_transfers_in_a_busy_hour_take_seconds(spark):
+    # Made-up hour with 60,000 trains; comparing every two trains would take many minutes.
+    n = 60_000
+    times = {"6": [i * 3600 // n for i in range(n)], "T": [i * 3600 // n for i in range(n)]}
+    arrivals = spark.createDataFrame([(route, "A", S0) for route in times], "route_id string, stop_id string, s bigint").select(
+        "route_id", "stop_id", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("i"), "s").select(
+        "route_id", "stop_id", F.timestamp_seconds(F.col("s") + F.floor(F.col("i") * 3600 / n)).alias("arrival_time"))
+    began = time.monotonic()
+    got = {tuple(r) for r in journeys.transfer_waits(arrivals).collect()}
+    assert got == {("A", "6", "T", 8, n, 0, 0.0, 0), ("A", "T", "6", 8, n, 0, 0.0, 0)}
+    assert time.monotonic() - began < 60
