@@ -76,7 +76,7 @@ def delay_propagation(arrivals: DataFrame, planned: DataFrame, late: int = LATE_
     Trains are compared with the timetable (:func:`headway.operators.timetable.match_planned`) and follow each other at a
     platform. A late train within ``max_gap`` seconds of a late one continues its delay; any other late train starts one.
     """
-    rows = match_planned(arrivals.where("route_id is not null"), planned, tz).select(
+    rows = match_planned(arrivals.where("route_id is not null"), planned, tz, ["trip_uid"]).select(
         *SERIES_KEYS, "trip_uid", F.col("observed").alias("t"), (F.col("observed") - F.col("planned")).alias("late"))
     order = ["t", "trip_uid"]
     rows = with_previous(rows, SERIES_KEYS, order, ["t", "late"])

@@ -5,6 +5,8 @@ Planned stop times carry UTC epoch seconds; repeated rows count once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,17 +43,17 @@ def excess_wait_time(hourly: DataFrame, planned_hourly: DataFrame) -> DataFrame:
     ).withColumn("excess_wait_seconds", F.col("avg_wait_seconds") - F.col("planned_wait_seconds"))
 
 
-def match_planned(arrivals: DataFrame, planned: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
-    """Arrivals that have a planned time, as ``route_id, stop_id, trip_uid`` with ``observed`` and ``planned`` epoch seconds.
+def match_planned(arrivals: DataFrame, planned: DataFrame, tz: str = TIME_ZONE, keep: Sequence[str] = ()) -> DataFrame:
+    """Arrivals that have a planned time, as ``route_id, stop_id`` and ``keep`` with ``observed`` and ``planned`` epoch seconds.
 
     An arrival meets the plan row of its trip id and platform on the local date its trip started.
     """
     plan = planned.where(F.col("arrival_time").isNotNull()).select(
         "trip_id", "stop_id", "start_date", F.col("arrival_time").alias("planned")).distinct()
     observed = arrivals.where(F.col("arrival_time").isNotNull()).select(
-        "route_id", "trip_uid", "trip_id", "stop_id", local_date("start_time", tz).alias("start_date"),
+        "route_id", *keep, "trip_id", "stop_id", local_date("start_time", tz).alias("start_date"),
         epoch("arrival_time").alias("observed"))
-    return observed.join(plan, ["trip_id", "stop_id", "start_date"]).select("route_id", "stop_id", "trip_uid", "observed", "planned")
+    return observed.join(plan, ["trip_id", "stop_id", "start_date"]).select("route_id", "stop_id", *keep, "observed", "planned")
 
 
 def schedule_adherence(arrivals: DataFrame, planned: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
