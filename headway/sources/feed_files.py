@@ -10,9 +10,10 @@ whose header lacks a required column is rejected.
 Quoted fields may hold line breaks, so each file is read by one task; feeds come
 as a file a day.
 
-Daily archives are read with the ``binaryFile`` source; executors open each
-archive in memory and stream the wanted CSV member through pandas in chunks,
-so nothing is unpacked to disk.
+Daily archives are found with the ``binaryFile`` source; executors stream the
+wanted CSV member through pandas in chunks, so nothing is unpacked to disk.
+Archives on a mounted folder are opened in place and never held whole; those of
+other file systems reach their task as one value each.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ import tarfile
 import zipfile
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -130,18 +132,18 @@ def read_feed_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.Str
     return _typed(out, schema)
 
 
-def _member_frames(content: bytes, archive_name: str, suffix: str, columns: list[str],
+def _member_frames(source: BinaryIO, archive_name: str, suffix: str, columns: list[str],
                    date_pattern: str, chunk_rows: int) -> Iterator[pd.DataFrame]:
     """CSV chunks of the archive members whose name ends with ``suffix``."""
-    buf = io.BytesIO(content)
-    if zipfile.is_zipfile(buf):
-        archive = zipfile.ZipFile(buf)
-        members = [(m, lambda m=m: archive.open(m)) for m in archive.namelist() if m.endswith(suffix)]
+    if zipfile.is_zipfile(source):
+        archive = zipfile.ZipFile(source)
+        members = ((m, lambda m=m: archive.open(m)) for m in archive.namelist() if m.endswith(suffix))
     else:
-        buf.seek(0)
-        archive = tarfile.open(fileobj=buf, mode="r:*")
-        members = [(m.name, lambda m=m: archive.extractfile(m)) for m in archive.getmembers()
-                   if m.isfile() and m.name.endswith(suffix)]
+        source.seek(0)
+        archive = tarfile.open(fileobj=source, mode="r:*")
+        # Members are taken as they come, so the archive is decompressed once.
+        members = ((m.name, lambda m=m: archive.extractfile(m)) for m in archive
+                   if m.isfile() and m.name.endswith(suffix))
     for name, opener in members:
         found = re.search(date_pattern, name) or re.search(date_pattern, archive_name)
         batch = found.group(1) if found else None
@@ -168,16 +170,19 @@ def read_feed_archives(spark: SparkSession, pattern: str, member_suffix: str, sc
     strings = T.StructType([T.StructField(c, T.StringType()) for c in columns]
                            + [T.StructField("batch_date", T.StringType()), T.StructField("archive", T.StringType())])
 
+    mounted = _jvm_path(spark, pattern).getFileSystem(spark._jsc.hadoopConfiguration()).getUri().getScheme() == "file"
+
     def explode_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                yield from _member_frames(content, path.rsplit("/", 1)[-1], member_suffix, columns,
-                                          date_pattern, chunk_rows)
+            for i, path in enumerate(batch["path"]):
+                with open(path.removeprefix("file:"), "rb") if mounted else io.BytesIO(batch["content"].iloc[i]) as source:
+                    yield from _member_frames(source, path.rsplit("/", 1)[-1], member_suffix, columns,
+                                              date_pattern, chunk_rows)
 
     # Executors get this module's helpers with the function itself, so only the
     # driver needs the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    raw = spark.read.format("binaryFile").load(pattern).select("path", "content")
+    raw = spark.read.format("binaryFile").load(pattern).select("path", *([] if mounted else ["content"]))
     rows = raw.mapInPandas(explode_archives, strings)
     return _typed(rows.withColumn("batch_date", F.to_date("batch_date")), schema)
 

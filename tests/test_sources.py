@@ -64,6 +64,17 @@ def test_archives_without_unpacking(spark):
     assert got == [("t1", "01", 100, "2024-11-01"), ("t1", "01", 100, "2024-11-02"), ("t2", None, None, "2024-11-01")]
 
 
+def test_mounted_archives_are_not_held_whole(spark):
+    folder = tempfile.mkdtemp(prefix="archives-")
+    with zipfile.ZipFile(os.path.join(folder, "feed 2024-11-02_csv.zip"), "w") as zf:
+        zf.writestr("feed_2024-11-02_stop_times.csv", _csv(COLS, ROWS[:1]))
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 10)  # a longer file can't become one value
+    try:
+        assert feed_files.read_feed_archives(spark, f"{folder}/*", "_stop_times.csv", SCHEMA).count() == 1
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 def test_csv_text_comes_back_exactly(spark):
     # Made-up texts that CSV files tend to change.
     texts = ["", None, " a ", 'say "hi", twice', "two\nlines", "two\r\nlines", "\\", '\\"', "01", "é", "a\\,b", "#x"]
