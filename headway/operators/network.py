@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ def day_rides(arrivals: DataFrame, stops: DataFrame, set_out: int = SET_OUT, tz:
     A trip is boarded at a platform's departure (or else arrival) and left at any strictly later arrival of the same
     date. Its calls are bounded by the length of the line.
 
-    One row for each date, pair of stations and hour after setting out: ``rides`` of that hour as (board, arrive) and
-    ``later``, the earliest arrival of the pair's rides in later hours. So a rider at the platform looks through the
-    rides of one hour, however many trains a day has.
+    One row for each date, pair of stations and hour after setting out: the rides of that hour as ``board``, in order, and
+    ``arrive``, and ``later``, the earliest arrival of the pair's rides in later hours. Rides that leave no later than
+    another and don't arrive before it are left out. So the first ride that a rider can board is also the best.
     """
     station = stops.select("stop_id", F.coalesce("parent_station", "stop_id").alias("_station"))
     call = F.struct(F.coalesce("_station", "stop_id").alias("station"), epoch("arrival_time").alias("arrive"),
@@ -41,14 +43,28 @@ def day_rides(arrivals: DataFrame, stops: DataFrame, set_out: int = SET_OUT, tz:
         "journey_date", F.col("_from.station").alias("station"), F.col("_from.board").alias("board"),
         F.floor((F.col("_from.board") - F.col("_start")) / PERIOD_SECONDS).cast("int").alias("hour"), F.explode(left).alias("_to"))
     hours = rides.groupBy("journey_date", "station", F.col("_to.station").alias("destination"), "hour").agg(
-        F.collect_set(F.struct("board", "_to.arrive")).alias("rides"), F.min("_to.arrive").alias("best"))
+        F.collect_list("board").alias("_board"), F.collect_list("_to.arrive").alias("_arrive"), F.min("_to.arrive").alias("best"))
+
+    @F.pandas_udf("board array<bigint>, arrive array<bigint>")
+    def worth_taking(boards: pd.Series, arrives: pd.Series) -> pd.DataFrame:
+        rows = []
+        for board, arrive in zip(boards, arrives):
+            order = np.lexsort((-arrive, board))
+            board, arrive = board[order], arrive[order]
+            # The earliest arrival of the rides after each one.
+            after = np.append(np.minimum.accumulate(arrive[::-1])[::-1][1:], np.iinfo(np.int64).max)
+            rows.append((board[arrive < after], arrive[arrive < after]))
+        return pd.DataFrame(rows, columns=["board", "arrive"])
+
+    hours = hours.select("journey_date", "station", "destination", "hour", worth_taking("_board", "_arrive").alias("rides"), "best")
     days = hours.groupBy("journey_date", "station", "destination").agg(
         F.collect_list(F.struct("hour", "rides", "best")).alias("_hours"), F.max("hour").alias("_last"))
     each = days.withColumn("hour", F.explode(F.sequence(F.lit(0), "_last")))
     return each.select(
         "journey_date", "station", "destination", "hour",
-        F.flatten(F.transform(F.filter("_hours", lambda h: h["hour"] == F.col("hour")), lambda h: h["rides"])).alias("rides"),
-        F.array_min(F.transform(F.filter("_hours", lambda h: h["hour"] > F.col("hour")), lambda h: h["best"])).alias("later"))
+        F.get(F.filter("_hours", lambda h: h["hour"] == F.col("hour")), F.lit(0))["rides"].alias("_rides"),
+        F.array_min(F.transform(F.filter("_hours", lambda h: h["hour"] > F.col("hour")), lambda h: h["best"])).alias("later")).select(
+            "journey_date", "station", "destination", "hour", "_rides.*", "later")
 
 
 def earliest_arrivals(arrivals: DataFrame, stops: DataFrame, set_out: int = SET_OUT, tz: str = TIME_ZONE) -> DataFrame:
@@ -58,9 +74,23 @@ def earliest_arrivals(arrivals: DataFrame, stops: DataFrame, set_out: int = SET_
     that reach the station at its earliest arrival.
 
     Round n finds what n trains can reach: riders at stations that round n - 1 reached sooner than before take one more
-    train from there. The search ends with the first round that reaches nothing sooner. A round costs one lookup for each
-    station reached and ride from it, whatever the number of trains, and is stored, so a lost executor repeats one round.
+    train from there. The search ends with the first round that reaches nothing sooner. A round costs one binary search for
+    each station reached and destination from it, whatever the number of trains: riders who wait at a station in the same
+    hour look through its rides together. It is stored, so a lost executor repeats one round.
     """
+    @F.pandas_udf("array<bigint>")
+    def caught(times: pd.Series, boards: pd.Series, arrives: pd.Series, laters: pd.Series) -> pd.Series:
+        never = np.iinfo(np.int64).max
+        rows = []
+        for t, board, arrive, later in zip(times, boards, arrives, laters):
+            later = never if pd.isna(later) else int(later)
+            if board is None:
+                found = np.full(len(t), later)
+            else:
+                found = np.minimum(np.append(arrive, never)[np.searchsorted(board, t)], later)
+            rows.append([None if x == never else int(x) for x in found])
+        return pd.Series(rows)
+
     rides = materialize(day_rides(arrivals, stops, set_out, tz).repartition("journey_date", "station", "hour"))
     key = ["journey_date", "origin_station", "station"]
     start = _local_second(F.col("journey_date"), set_out, tz)
@@ -71,10 +101,13 @@ def earliest_arrivals(arrivals: DataFrame, stops: DataFrame, set_out: int = SET_
         waiting = reached.where(F.col("trains") == trains).withColumn(
             "hour", F.floor((F.col("t") - start) / PERIOD_SECONDS).cast("int"))
         trains += 1
-        caught = F.transform(F.filter("rides", lambda r: r["board"] >= F.col("t")), lambda r: r["arrive"])
-        arrived = waiting.join(rides, ["journey_date", "station", "hour"]).select(
-            "journey_date", "origin_station", F.col("destination").alias("station"),
-            F.least(F.array_min(caught), "later").alias("t"), F.lit(trains).alias("trains")).where("t is not null")
+        place = ["journey_date", "station", "hour"]
+        together = waiting.groupBy(*place).agg(F.collect_list(F.struct("origin_station", "t")).alias("_riders"))
+        arrived = together.join(rides, place).select(
+            "journey_date", F.col("destination").alias("station"),
+            F.explode(F.arrays_zip(F.col("_riders.origin_station").alias("origin_station"),
+                                   caught("_riders.t", "board", "arrive", "later").alias("t"))).alias("_")).select(
+            "journey_date", "_.origin_station", "station", "_.t", F.lit(trains).alias("trains")).where("t is not null")
         # Of equal arrivals the one with fewer trains stays.
         reached = materialize(reached.unionByName(arrived).groupBy(*key).agg(F.min(F.struct("t", "trains")).alias("_best"))
                               .select(*key, "_best.*"))

@@ -164,3 +164,10 @@ def test_estimates_never_run_backwards(spark):
     assert got.keys() == want.keys()
     for key, value in want.items():
         assert got[key] == value or math.isclose(got[key] - EIGHT, value - EIGHT, abs_tol=1e-6), key
+
+
+def test_rides_that_a_later_train_overtakes_are_left_out(spark):
+    calls = calls_frame(spark, {("slow", "1"): [("A", 0, 60), ("B", 1500, None)], ("fast", "1"): [("A", 0, 300), ("B", 900, None)],
+                                ("last", "1"): [("A", 0, 600), ("B", 1200, None)]})
+    ride = network.day_rides(calls, stops_frame(spark, [("A", None), ("B", None)])).where("station = 'A'").first()
+    assert (ride.board, ride.arrive, ride.later) == ([EIGHT + 300, EIGHT + 600], [EIGHT + 900, EIGHT + 1200], None)
