@@ -61,12 +61,12 @@ def _latest_per_group(df: DataFrame, group: Sequence[str], order: str, others: S
 
     Rows are compared as structs led by ``order``; struct ordering puts NULL
     fields lowest, and the remaining columns break ties so the choice is
-    repeatable.  Being an aggregate, it combines map-side before the shuffle.
+    repeatable.  ``order`` is also aggregated by itself: jobs that use no other
+    column then neither carry nor sort whole rows.
     """
     winner = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_w")
-    return df.groupBy(*group).agg(winner).select(
-        *group, F.col(f"_w.{order}").alias(order), *[F.col(f"_w.{c}").alias(c) for c in others]
-    )
+    return df.groupBy(*group).agg(F.max(order).alias(order), winner).select(
+        *group, order, *[F.col(f"_w.{c}").alias(c) for c in others])
 
 
 def dedup_trips(decoded: DataFrame) -> DataFrame:
@@ -128,8 +128,11 @@ def build_trip_history(raw: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
 
 
 def build_stop_time_history(raw: DataFrame) -> DataFrame:
-    """Decode, deduplicate per file and merge every daily stop-times file in one job."""
-    decoded = decode_stop_times(raw).repartition("trip_uid", "stop_id")
+    """Decode, deduplicate per file and merge every daily stop-times file in one job.
+
+    The rows are hash-partitioned on trip_uid alone, which also serves the join with the trips.
+    """
+    decoded = decode_stop_times(raw).repartition("trip_uid")
     return merge_stop_time_files(dedup_stop_times(decoded))
 
 

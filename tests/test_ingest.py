@@ -111,3 +111,12 @@ def test_key_violations(spark):
                                                       (None, "P", None, 1, 1, 1, 1, D1)]
     out = ingest.key_violations(spark.createDataFrame(rows, FEED_STOP_TIMES), ["trip_uid", "stop_id"]).collect()
     assert [(r["feed_date"], r["trip_uid"], r["rows"]) for r in out] == [(D1, "a", 2)]
+
+
+def test_arrival_times_alone_do_not_carry_whole_rows(spark):
+    from helpers import feed
+
+    raw = feed(spark, FEED_STOP_TIMES, {"trip_uid": "t", "stop_id": "A", "arrival_time": 5})
+    times = ingest.build_stop_time_history(raw).select("trip_uid", "stop_id", "arrival_time")
+    assert "max(struct(" not in times._jdf.queryExecution().optimizedPlan().toString()
+    assert times.count() == 1
