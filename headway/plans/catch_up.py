@@ -75,7 +75,8 @@ def merge_batch(spark: SparkSession, state: FeedState, which: str, batch: DataFr
     touched = history.select(*keys, ingest.FIRST_BATCH).join(batch_keys, keys, "left_semi")
     parts = materialize(touched.select(ingest.FIRST_BATCH).unionByName(
         batch.select(F.col(BATCH).alias(ingest.FIRST_BATCH))).distinct())
-    current = history.join(parts, ingest.FIRST_BATCH, "left_semi")
+    # One row a day; a shuffle by date would put each day's whole history into one task.
+    current = history.join(F.broadcast(parts), ingest.FIRST_BATCH, "left_semi")
     merged = (ingest.upsert_trips if trips else ingest.upsert_stop_times)(current, batch)
     replace_partitions(merged, history, path, ingest.FIRST_BATCH, parts)
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 from compare import spark_rows
+from helpers import feed
 from headway import queries
 from headway.operators import ingest
+from headway.schemas import FEED_STOP_TIMES
 
 
 def test_catch_up_loads_pending_days_and_matches_full_history(spark, sf001):
@@ -67,3 +70,21 @@ def test_daily_merge_rewrites_only_touched_partitions(spark, sf001):
     rewritten = {k for k in after if before.get(k) != after[k]}
     assert "first_feed_date=2024-11-06" in rewritten
     assert len(rewritten) < len(after) / 2
+
+
+def test_a_merge_does_not_shuffle_the_history_by_date(spark, monkeypatch):
+    from headway.plans import catch_up
+
+    plans = []
+    monkeypatch.setattr(catch_up, "replace_partitions", lambda merged, *_: plans.append(merged._jdf.queryExecution().toString()))
+    monkeypatch.setattr(catch_up, "materialize", lambda df: df)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        state = catch_up.FeedState(tempfile.mkdtemp(prefix="merge-"))
+        for day in (1, 2):
+            raw = feed(spark, FEED_STOP_TIMES, {"trip_uid": "t", "stop_id": "A", "feed_date": dt.date(2024, 11, day)})
+            catch_up.merge_batch(spark, state, "stop", catch_up.dedup_batch("stop", raw))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 1 and "BroadcastHashJoin [first_feed_date" in plans[0]
+    assert "SortMergeJoin [first_feed_date" not in plans[0]
