@@ -83,7 +83,11 @@ def refresh_hourly(spark: SparkSession, hourly_path: str, touched: DataFrame, ne
     needed = _shifted(affected, range(0, reach), period)
 
     hour_of = period_start(epoch("arrival_time"), period)
-    stop_slice = new_stops.withColumn(HOUR, hour_of).join(
+    # Arrivals outside the touched stretch of time are left unread.
+    first, last = affected.agg(F.min(HOUR), F.max(HOUR)).first()
+    near = new_stops.where((F.col("arrival_time") >= instant(F.lit(first).cast("bigint")))
+                           & (F.col("arrival_time") < instant(F.lit(last).cast("bigint") + reach * period)))
+    stop_slice = near.withColumn(HOUR, hour_of).join(
         needed.select("stop_id", HOUR).distinct(), ["stop_id", HOUR], "left_semi").drop(HOUR)
     enriched = arr.enrich_arrivals(stop_slice, new_trips, dimension).withColumn(HOUR, hour_of)
     window = _match(enriched, needed, [*SERIES_KEYS, HOUR], "left_semi").drop(HOUR)
@@ -93,7 +97,8 @@ def refresh_hourly(spark: SparkSession, hourly_path: str, touched: DataFrame, ne
 
     dates = affected.select(local_date(instant(F.col(HOUR)), tz).alias("arrival_date")).distinct()
     old = read_hourly(spark, hourly_path)
-    old_in_dates = old.join(dates, "arrival_date", "left_semi").withColumn(HOUR, epoch("start_timestamp"))
+    # One row a day; a shuffle by date would put each day into one task.
+    old_in_dates = old.join(F.broadcast(dates), "arrival_date", "left_semi").withColumn(HOUR, epoch("start_timestamp"))
     kept = _match(old_in_dates, affected, [*SERIES_KEYS, HOUR], "left_anti")
     rewritten = kept.unionByName(fresh).drop(HOUR).select(*waits.HOURLY_COLUMNS)
     replace_partitions(rewritten, old, hourly_path, "arrival_date", dates)
