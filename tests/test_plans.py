@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from headway import queries
+from headway.config import prepare_session
 from headway.plans import build
 
 LAZY_JOBS = ["hourly_average_wait", "wait_distribution", "wait_quantiles",
@@ -61,3 +63,13 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_history_build_shuffles_once(spark, sf001, which):
     frame = build.trip_history_frame(spark, sf001) if which == "trip" else build.stop_time_history_frame(spark, sf001)
     assert _plan(frame).count("Exchange hashpartitioning") == 1
+
+
+def test_larger_shuffles_get_more_parts(spark):
+    few = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        rows = prepare_session(spark).range(4_000_000).select(F.rand(1).alias("x")).repartition("x")
+        assert rows.select(F.spark_partition_id()).distinct().count() >= 4
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", few)
