@@ -119,8 +119,14 @@ def assign_period(df: DataFrame, period: int = PERIOD_SECONDS, tz: str = TIME_ZO
 
 
 def build_route_stop_arrivals(stop_times: DataFrame, trips: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Enriched arrivals with their neighbors (keeps the internal hour bucket)."""
-    return neighbor_arrivals(enrich_arrivals(stop_times, trips, dimension))
+    """Enriched arrivals with their neighbors (keeps the internal hour bucket).
+
+    The names of a platform are the same in all its rows, so they are added after the rows were shuffled.
+    """
+    names = ["stop_name", "stop_name_full"]
+    found = neighbor_arrivals(enrich_arrivals(stop_times, trips, dimension).drop(*names))
+    added = [c for c in found.columns if c not in ARRIVAL_COLUMNS]
+    return found.join(dimension.select("stop_id", *names), "stop_id").select(*ARRIVAL_COLUMNS, *added)
 
 
 def service_gaps(arrivals: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:

@@ -73,3 +73,11 @@ def test_larger_shuffles_get_more_parts(spark):
         assert rows.select(F.spark_partition_id()).distinct().count() >= 4
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", few)
+
+
+def test_names_of_platforms_are_not_shuffled_with_arrivals(spark, sf001):
+    plan = build.route_stop_arrivals_frame(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    below = plan[plan.index(windows[0]):]
+    assert not re.search(r"Project \[[^\n]*stop_name_full[^\n]*_period_start", below)
