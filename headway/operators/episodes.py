@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.config import MAX_GAP_SECONDS, PERIOD_SECONDS, SERIES_KEYS, TIME_ZONE
+from headway.config import MAX_GAP_SECONDS, PERIOD_SECONDS, SERIES_KEYS, TIME_ZONE, run_dir
 from headway.functions.timecols import epoch, instant, period_start
 from headway.operators.arrivals import BUCKET, SERIES
 from headway.operators.timetable import match_planned
+from headway.sources.sinks import replace_table
 
 BUNCHED_SECONDS = 120
 LATE_SECONDS = 300
@@ -75,9 +76,11 @@ def delay_propagation(arrivals: DataFrame, planned: DataFrame, late: int = LATE_
 
     Trains are compared with the timetable (:func:`headway.operators.timetable.match_planned`) and follow each other at a
     platform. A late train within ``max_gap`` seconds of a late one continues its delay; any other late train starts one.
+    The compared trains are stored first, as they are read several times.
     """
     rows = match_planned(arrivals.where("route_id is not null"), planned, tz, ["trip_uid"]).select(
         *SERIES_KEYS, "trip_uid", F.col("observed").alias("t"), (F.col("observed") - F.col("planned")).alias("late"))
+    rows = replace_table(rows, f"{run_dir(rows.sparkSession, 'delay_propagation')}/compared")
     order = ["t", "trip_uid"]
     rows = with_previous(rows, SERIES_KEYS, order, ["t", "late"])
     goes_on = (F.col("previous.late") >= late) & (F.col("t") - F.col("previous.t") <= max_gap)

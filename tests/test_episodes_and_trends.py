@@ -207,3 +207,14 @@ def test_alerts_follow_corrections_and_survive_a_restart(spark, monkeypatch):
             alerts()
     assert alerts() == {("A", 0, 7201), ("A", 7201, 12_799), ("B", 100, 8900)}
     assert alerts() == {("A", 0, 7201), ("A", 7201, 12_799), ("B", 100, 8900)}
+
+
+def test_delays_read_the_compared_trains_from_a_table(spark):
+    """Following trains need no second comparison with the timetable."""
+    arrivals = spark.createDataFrame([("1", "A", "u", "t", S0, S0)], "route_id string, stop_id string, trip_uid string, "
+                                     "trip_id string, start long, time long").selectExpr(
+        "route_id", "stop_id", "trip_uid", "trip_id", "timestamp_seconds(start) start_time", "timestamp_seconds(time) arrival_time")
+    planned = arrivals.selectExpr("trip_id", "stop_id", "date'2024-10-29' start_date", f"{S0 - 600}L arrival_time")
+    got = episodes.delay_propagation(arrivals, planned)
+    assert got.inputFiles() and all("/compared/" in f for f in got.inputFiles())
+    assert [tuple(r) for r in got.collect()] == [("1", 0, 1, 10.0, 1.0)]
