@@ -82,8 +82,11 @@ def merge_batch(spark: SparkSession, state: FeedState, which: str, batch: DataFr
 
 
 def dedup_batch(which: str, raw: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
-    """Decoded rows of raw daily files, one per key and file."""
-    return (_dedup_trips if which == "trip" else _dedup_stops)(raw, tz)
+    """Decoded rows of raw daily files, one per key and file.
+
+    The rows are dealt by trip before they are sorted and compared: a task that reads a large file would else hold all its rows.
+    """
+    return (_dedup_trips if which == "trip" else _dedup_stops)(raw.repartition("trip_uid"), tz)
 
 
 def merge_days(spark: SparkSession, state: FeedState, which: str, raw: DataFrame,

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from headway import queries
 from headway.config import prepare_session
 from headway.plans import build
+from headway.plans.catch_up import dedup_batch
+from headway.sources.tables import read_table
 
 LAZY_JOBS = ["hourly_average_wait", "wait_distribution", "wait_quantiles",
              "slice_quartile_report", "stop_feed_quality", "trip_feed_quality", "unknown_stop_sightings",
@@ -81,3 +83,10 @@ def test_names_of_platforms_are_not_shuffled_with_arrivals(spark, sf001):
     assert windows
     below = plan[plan.index(windows[0]):]
     assert not re.search(r"Project \[[^\n]*stop_name_full[^\n]*_period_start", below)
+
+
+@pytest.mark.parametrize("which,table", [("trip", "feed_trips"), ("stop", "feed_stop_times")])
+def test_daily_rows_are_dealt_before_they_are_compared(spark, sf001, which, table):
+    plan = _plan(dedup_batch(which, read_table(spark, sf001, table)))
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
