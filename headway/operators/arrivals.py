@@ -54,7 +54,8 @@ def enrich_arrivals(stop_times: DataFrame, trips: DataFrame, dimension: DataFram
 
 def neighbor_arrivals(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, time_col: str = "arrival_time",
                       tiebreak: Sequence[str] = ("trip_uid",), bucket_seconds: int = PERIOD_SECONDS,
-                      prev_col: str = "prev_arrival_time", next_col: str = "next_arrival_time") -> DataFrame:
+                      prev_col: str = "prev_arrival_time", next_col: str = "next_arrival_time",
+                      whole_rows: bool = False) -> DataFrame:
     """Previous and next ``time_col`` of each row within its series, however far away.
 
     Order within a series is by time ascending with NULL last, then by
@@ -65,29 +66,36 @@ def neighbor_arrivals(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, time_col
     ``_series`` and the hour ``_period_start`` (epoch seconds) with the
     partitioning on them, so an aggregation by (series, hour) needs no new
     shuffle.
+
+    The rows and the summary read the same shuffle if they take the same columns of it.
+    Set ``whole_rows`` where all columns of the result are used: the summary takes them all too then.
     """
     keys = list(keys)
     t = epoch(time_col)
     rows = df.withColumns({
         SERIES: F.struct(*[F.col(k) for k in keys]),
-        "_t": t,
         BUCKET: F.coalesce(period_start(t, bucket_seconds), NULL_BUCKET + F.pmod(F.xxhash64(*tiebreak), F.lit(NULL_BUCKETS))),
-    })
+    }).drop(*keys).repartition(SERIES, BUCKET)
+    shuffled = rows.columns
+    plain = rows.withColumn("_t", t)
     within = Window.partitionBy(SERIES, BUCKET).orderBy(
         F.col("_t").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak])
-    rows = rows.withColumns({
+    rows = plain.withColumns({
         "_lag": F.lag("_t").over(within),
         "_lead": F.lead("_t").over(within),
         "_first": F.row_number().over(within) == 1,
         "_last": F.lead(F.lit(1)).over(within).isNull(),
     })
     rank = F.struct(*[x for c in tiebreak for x in (F.col(c).isNull(), F.col(c))])
-    per_bucket = rows.groupBy(SERIES, BUCKET).agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"), F.min(rank).alias("_rank"))
+    if whole_rows:  # the last word among rows that are equal so far
+        rank = F.struct(rank, F.xxhash64(*shuffled))
+    per_bucket = plain.groupBy(SERIES, BUCKET).agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"), F.min(rank).alias("_rank"))
     across = Window.partitionBy(SERIES).orderBy(F.least(BUCKET, F.lit(NULL_BUCKET)), "_rank")
     bounds = per_bucket.select(SERIES, BUCKET, F.lag("_hi").over(across).alias("_before"),
                                F.lead("_lo").over(across).alias("_after"))
     out = rows.join(bounds, [SERIES, BUCKET], "left")
     return out.withColumns({
+        **{k: F.col(f"{SERIES}.{k}") for k in keys},
         prev_col: instant(F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_lag"))),
         next_col: instant(F.when(F.col("_last"), F.col("_after")).otherwise(F.col("_lead"))),
     }).drop("_t", "_lag", "_lead", "_first", "_last", "_before", "_after")
@@ -118,13 +126,13 @@ def assign_period(df: DataFrame, period: int = PERIOD_SECONDS, tz: str = TIME_ZO
     })
 
 
-def build_route_stop_arrivals(stop_times: DataFrame, trips: DataFrame, dimension: DataFrame) -> DataFrame:
+def build_route_stop_arrivals(stop_times: DataFrame, trips: DataFrame, dimension: DataFrame, whole_rows: bool = False) -> DataFrame:
     """Enriched arrivals with their neighbors (keeps the internal hour bucket).
 
     The names of a platform are the same in all its rows, so they are added after the rows were shuffled.
     """
     names = ["stop_name", "stop_name_full"]
-    found = neighbor_arrivals(enrich_arrivals(stop_times, trips, dimension).drop(*names))
+    found = neighbor_arrivals(enrich_arrivals(stop_times, trips, dimension).drop(*names), whole_rows=whole_rows)
     added = [c for c in found.columns if c not in ARRIVAL_COLUMNS]
     return found.join(dimension.select("stop_id", *names), "stop_id").select(*ARRIVAL_COLUMNS, *added)
 

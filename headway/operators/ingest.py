@@ -56,39 +56,46 @@ def decode_stop_times(raw: DataFrame) -> DataFrame:
     return decode_epochs(raw, STOP_TIME_EPOCHS)
 
 
-def _latest_per_group(df: DataFrame, group: Sequence[str], order: str, others: Sequence[str]) -> DataFrame:
-    """Keep, per group, the whole row with the greatest ``order`` (NULL lowest).
+def _latest_per_file(decoded: DataFrame, keys: Sequence[str], order: str, others: Sequence[str]) -> DataFrame:
+    """Keep, per file and key, the whole row with the greatest ``order`` (NULL lowest).
 
     Rows are compared as structs led by ``order``; struct ordering puts NULL
     fields lowest, and the remaining columns break ties so the choice is
     repeatable.  ``order`` is also aggregated by itself: jobs that use no other
-    column then neither carry nor sort whole rows.
+    column then neither carry nor sort whole rows.  The groups start with the
+    key and ``_mk``, as those of the merge do, so that rows sorted here stay in order for it.
     """
     winner = F.max(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_w")
-    return df.groupBy(*group).agg(F.max(order).alias(order), winner).select(
-        *group, order, *[F.col(f"_w.{c}").alias(c) for c in others])
+    return decoded.withColumn("_mk", _merge_key(keys, BATCH)).groupBy(*keys, "_mk", BATCH).agg(F.max(order).alias(order), winner).select(
+        BATCH, *keys, "_mk", order, *[F.col(f"_w.{c}").alias(c) for c in others])
+
+
+def _trips_per_file(decoded: DataFrame) -> DataFrame:
+    others = [c for c in TRIP_HISTORY_COLUMNS if c not in ("trip_uid", "last_observed")]
+    return _latest_per_file(decoded, TRIP_KEY, "last_observed", others)
+
+
+def _stop_times_per_file(decoded: DataFrame) -> DataFrame:
+    others = [c for c in STOP_HISTORY_COLUMNS if c not in ("trip_uid", "stop_id", "arrival_time")]
+    return _latest_per_file(decoded, STOP_KEY, "arrival_time", others)
 
 
 def dedup_trips(decoded: DataFrame) -> DataFrame:
     """Per daily file and trip_uid, the row with the latest ``last_observed``."""
-    others = [c for c in TRIP_HISTORY_COLUMNS if c not in ("trip_uid", "last_observed")]
-    out = _latest_per_group(decoded, [BATCH, "trip_uid"], "last_observed", others)
-    return out.select(BATCH, *TRIP_HISTORY_COLUMNS)
+    return _trips_per_file(decoded).select(BATCH, *TRIP_HISTORY_COLUMNS)
 
 
 def dedup_stop_times(decoded: DataFrame) -> DataFrame:
     """Per daily file and (trip_uid, stop_id), the row with the latest ``arrival_time``."""
-    others = [c for c in STOP_HISTORY_COLUMNS if c not in ("trip_uid", "stop_id", "arrival_time")]
-    out = _latest_per_group(decoded, [BATCH, "trip_uid", "stop_id"], "arrival_time", others)
-    return out.select(BATCH, *STOP_HISTORY_COLUMNS)
+    return _stop_times_per_file(decoded).select(BATCH, *STOP_HISTORY_COLUMNS)
 
 
-def _merge_key(keys: Sequence[str]) -> Column:
+def _merge_key(keys: Sequence[str], batch: str = FIRST_BATCH) -> Column:
     """NULL for mergeable keys; the file date for keys with a NULL part, which never merge."""
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    return F.when(any_null, F.col(FIRST_BATCH))
+    return F.when(any_null, F.col(batch))
 
 
 def _merge(rows: DataFrame, keys: Sequence[str], kept: Sequence[str], maxed: Sequence[str]) -> DataFrame:
@@ -100,7 +107,9 @@ def _merge(rows: DataFrame, keys: Sequence[str], kept: Sequence[str], maxed: Seq
     """
     first = F.min_by(F.struct(*[F.col(c) for c in kept]), F.col(FIRST_BATCH)).alias("_first")
     aggs = [first, F.min(FIRST_BATCH).alias(FIRST_BATCH)] + [F.max(c).alias(c) for c in maxed]
-    merged = rows.withColumn("_mk", _merge_key(keys)).groupBy(*keys, "_mk").agg(*aggs)
+    if "_mk" not in rows.columns:
+        rows = rows.withColumn("_mk", _merge_key(keys))
+    merged = rows.groupBy(*keys, "_mk").agg(*aggs)
     return merged.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in kept], *maxed, FIRST_BATCH)
 
 
@@ -121,10 +130,10 @@ def build_trip_history(raw: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
 
     The rows are hash-partitioned on trip_uid once; the per-file deduplication
     (grouped by file and trip) and the merge (grouped by trip) both run on that
-    partitioning, so the whole feed crosses the network a single time.
+    partitioning, so the whole feed crosses the network a single time.  Times are
+    decoded after that, as epoch seconds take less room.
     """
-    decoded = decode_trips(raw, tz).repartition("trip_uid")
-    return merge_trip_files(dedup_trips(decoded))
+    return merge_trip_files(_trips_per_file(decode_trips(raw.repartition("trip_uid"), tz)))
 
 
 def build_stop_time_history(raw: DataFrame) -> DataFrame:
@@ -132,8 +141,7 @@ def build_stop_time_history(raw: DataFrame) -> DataFrame:
 
     The rows are hash-partitioned on trip_uid alone, which also serves the join with the trips.
     """
-    decoded = decode_stop_times(raw).repartition("trip_uid")
-    return merge_stop_time_files(dedup_stop_times(decoded))
+    return merge_stop_time_files(_stop_times_per_file(decode_stop_times(raw.repartition("trip_uid"))))
 
 
 def upsert_trips(history: DataFrame, batch: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def run_route_stop_arrivals(spark: SparkSession, data_dir: str, out_dir: str) ->
     """Write the stop dimension and the enriched arrivals; return the stored arrivals."""
     dimension = run_stops_cleaned(spark, data_dir, out_dir)
     frame = arr.build_route_stop_arrivals(stop_time_history_frame(spark, data_dir),
-                                          trip_history_frame(spark, data_dir), dimension)
+                                          trip_history_frame(spark, data_dir), dimension, whole_rows=True)
     return replace_table(frame.drop(arr.BUCKET, arr.SERIES), f"{out_dir}/route_stop_arrivals")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from headway import queries
 from headway.config import prepare_session
+from headway.operators import arrivals
 from headway.plans import build
 from headway.plans.catch_up import dedup_batch
 from headway.sources.tables import read_table
@@ -85,6 +86,25 @@ def test_names_of_platforms_are_not_shuffled_with_arrivals(spark, sf001):
     assert not re.search(r"Project \[[^\n]*stop_name_full[^\n]*_period_start", below)
 
 
+def test_stored_arrivals_are_shuffled_by_hour_once(spark, sf001):
+    stops, trips = build.stop_time_history_frame(spark, sf001), build.trip_history_frame(spark, sf001)
+    dimension = build.stops_cleaned_frame(spark, sf001)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows which shuffles are read again
+    try:
+        plan = _plan(arrivals.build_route_stop_arrivals(stops, trips, dimension, whole_rows=True))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(re.findall(r"FileScan parquet .*feed_stop_times", plan)) == 1
+    assert re.search(r"ReusedExchange .*hashpartitioning\(_series", plan)
+
+
+@pytest.mark.parametrize("which", ["trip", "stop_time"])
+def test_history_build_sorts_once(spark, sf001, which):
+    frame = build.trip_history_frame(spark, sf001) if which == "trip" else build.stop_time_history_frame(spark, sf001)
+    assert len(re.findall(r"[-:] Sort \[", _plan(frame))) == 1
+
+
 @pytest.mark.parametrize("which,table", [("trip", "feed_trips"), ("stop", "feed_stop_times")])
 def test_daily_rows_are_dealt_before_they_are_compared(spark, sf001, which, table):
     plan = _plan(dedup_batch(which, read_table(spark, sf001, table)))
