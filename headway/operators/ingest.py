@@ -150,10 +150,11 @@ def upsert_trips(history: DataFrame, batch: DataFrame) -> DataFrame:
     ``history`` carries ``first_feed_date``; ``batch`` carries ``feed_date``.
     New trips are inserted whole; known trips raise ``last_observed`` and
     ``marked_past`` and keep every other stored value, even a NULL one.
+    Few rows share a key, so they are dealt before they are sorted and merged, not merged twice.
     """
     rows = history.select(*TRIP_HISTORY_COLUMNS, FIRST_BATCH).unionByName(
         batch.select(*TRIP_HISTORY_COLUMNS, F.col(BATCH).alias(FIRST_BATCH)))
-    return _merge(rows, TRIP_KEY, TRIP_KEPT, TRIP_MAXED).select(*TRIP_HISTORY_COLUMNS, FIRST_BATCH)
+    return _merge(rows.repartition("trip_uid"), TRIP_KEY, TRIP_KEPT, TRIP_MAXED).select(*TRIP_HISTORY_COLUMNS, FIRST_BATCH)
 
 
 def upsert_stop_times(history: DataFrame, batch: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def upsert_stop_times(history: DataFrame, batch: DataFrame) -> DataFrame:
     """
     rows = history.select(*STOP_HISTORY_COLUMNS, FIRST_BATCH).unionByName(
         batch.select(*STOP_HISTORY_COLUMNS, F.col(BATCH).alias(FIRST_BATCH)))
-    return _merge(rows, STOP_KEY, STOP_KEPT, STOP_MAXED).select(*STOP_HISTORY_COLUMNS, FIRST_BATCH)
+    return _merge(rows.repartition("trip_uid"), STOP_KEY, STOP_KEPT, STOP_MAXED).select(*STOP_HISTORY_COLUMNS, FIRST_BATCH)
 
 
 def key_violations(df: DataFrame, keys: Sequence[str], batch: str = BATCH) -> DataFrame:

@@ -54,9 +54,17 @@ def day_counts(raw: DataFrame, batch: DataFrame) -> DataFrame:
         F.col(BATCH).alias("load_date"), "rows_read", F.coalesce("rows_kept", F.lit(0)).alias("rows_kept"))
 
 
-def merge_batch(spark: SparkSession, state: FeedState, which: str, batch: DataFrame) -> None:
+def stored_rows(history: DataFrame, which: str, batch: DataFrame) -> DataFrame:
+    """The rows of a stored history that have a key of the batch."""
+    keys = ingest.TRIP_KEY if which == "trip" else ingest.STOP_KEY
+    return history.join(batch.select(*keys), keys, "left_semi")
+
+
+def merge_batch(spark: SparkSession, state: FeedState, which: str, batch: DataFrame, known: DataFrame | None = None) -> None:
     """Merge deduplicated daily rows (with ``feed_date``) into the stored history.
 
+    ``known`` are the :func:`stored_rows` of the batch, if they were looked up before.
+
     The history is partitioned by ``first_feed_date``.  Only the partitions
     holding a key of the batch, and those of the batch's own dates, can change;
     they are found from the key column alone, recomputed, and overwritten in
@@ -65,14 +73,12 @@ def merge_batch(spark: SparkSession, state: FeedState, which: str, batch: DataFr
     """
     trips = which == "trip"
     path = state.trip_history if trips else state.stop_history
-    keys = ingest.TRIP_KEY if trips else ingest.STOP_KEY
     history = read_if_present(spark, path)
     if history is None:
         merged = ingest.merge_trip_files(batch) if trips else ingest.merge_stop_time_files(batch)
         replace_table(merged, path, [ingest.FIRST_BATCH])
         return
-    batch_keys = batch.select(*keys).distinct()
-    touched = history.select(*keys, ingest.FIRST_BATCH).join(batch_keys, keys, "left_semi")
+    touched = known if known is not None else stored_rows(history, which, batch)
     parts = materialize(touched.select(ingest.FIRST_BATCH).unionByName(
         batch.select(F.col(BATCH).alias(ingest.FIRST_BATCH))).distinct())
     # One row a day; a shuffle by date would put each day's whole history into one task.
@@ -81,6 +87,16 @@ def merge_batch(spark: SparkSession, state: FeedState, which: str, batch: DataFr
     replace_partitions(merged, history, path, ingest.FIRST_BATCH, parts)
 
 
+def merge_raw(spark: SparkSession, state: FeedState, which: str, raw: DataFrame, tz: str = TIME_ZONE) -> None:
+    """Merge raw daily rows into the stored history; the first ones are compared and merged in a single pass."""
+    path = state.trip_history if which == "trip" else state.stop_history
+    if read_if_present(spark, path) is None:
+        merged = ingest.build_trip_history(raw, tz) if which == "trip" else ingest.build_stop_time_history(raw)
+        replace_table(merged, path, [ingest.FIRST_BATCH])
+    else:
+        merge_batch(spark, state, which, materialize(dedup_batch(which, raw, tz)))
+
+
 def dedup_batch(which: str, raw: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
     """Decoded rows of raw daily files, one per key and file.
 

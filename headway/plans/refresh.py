@@ -9,9 +9,9 @@ recomputing a period P needs only the arrivals in [S, S + L + max_gap).
 
 The refresh therefore
 
-1. collects the (series, hour) of every arrival that a day's merge touches:
+1. collects the (series, hour) of every arrival that the merges touch:
    old and new arrival times of the merged stop-time keys, and the arrivals
-   of trips the merge adds (their stop times may have come earlier);
+   of trips the merges add (their stop times may have come earlier);
 2. widens them to the affected periods and the hours needed to recompute them;
 3. recomputes those periods from a pruned slice of the new histories;
 4. rewrites only the date partitions of the hourly table holding them.
@@ -29,12 +29,15 @@ from headway.config import MAX_GAP_SECONDS, PERIOD_SECONDS, SERIES_KEYS, TIME_ZO
 from headway.functions.timecols import epoch, instant, local_date, period_start
 from headway.operators import arrivals as arr
 from headway.operators import waits
+from headway.operators.ingest import FIRST_BATCH
+from headway.plans.catch_up import FeedState, dedup_batch, merge_batch, merge_raw, stored_rows
 from headway.schemas import HOURLY_TABLE
-from headway.sources.sinks import finish_replacement, materialize, replace_partitions, replace_table
+from headway.sources.sinks import (finish_replacement, materialize, path_exists, read_if_present, replace_partitions, replace_table,
+                                   table_exists)
 
 HOUR = "_hour"
-# What merges may have changed since the last refresh: stop-time keys, added trips, and hours of earlier arrivals.
-PENDING = "kind string, trip_uid string, stop_id string, route_id string, _hour long"
+# Hours of the arrivals that merges may have changed since the last refresh. A row without an hour stands for all hours.
+PENDING = "trip_uid string, stop_id string, _hour long"
 
 
 def _match(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
@@ -47,24 +50,6 @@ def _match(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) ->
     return left.join(keyed, cond, how)
 
 
-def touched_hours(stop_keys: DataFrame | None, added_trips: DataFrame | None, stops: DataFrame | None,
-                  trips: DataFrame | None, dimension: DataFrame, period: int = PERIOD_SECONDS) -> DataFrame | None:
-    """(route_id, stop_id, hour start) of the arrivals of some stop-time keys and trips in one state."""
-    if stops is None or trips is None:
-        return None
-    parts = []
-    if stop_keys is not None:
-        parts.append(stops.join(stop_keys, ["trip_uid", "stop_id"], "left_semi"))
-    if added_trips is not None:
-        parts.append(stops.join(added_trips, "trip_uid", "left_semi"))
-    out = None
-    for p in parts:
-        rows = arr.enrich_arrivals(p, trips, dimension).where(F.col("arrival_time").isNotNull()).select(
-            *SERIES_KEYS, period_start(epoch("arrival_time"), period).alias(HOUR))
-        out = rows if out is None else out.unionByName(rows)
-    return out
-
-
 def _shifted(touched: DataFrame, steps: range, period: int) -> DataFrame:
     hours = F.array(*[F.col(HOUR) + F.lit(k * period) for k in steps])
     return touched.select(*SERIES_KEYS, F.explode(hours).alias(HOUR)).distinct()
@@ -115,50 +100,64 @@ def read_hourly(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HOURLY_TABLE).parquet(path).select(*waits.HOURLY_COLUMNS)
 
 
-def apply_batch(spark: SparkSession, state, dimension: DataFrame, hourly_path: str,
-                trips_raw: DataFrame | None = None, stops_raw: DataFrame | None = None,
-                period: int = PERIOD_SECONDS, max_gap: int = MAX_GAP_SECONDS, tz: str = TIME_ZONE) -> None:
-    """Merge raw daily rows into the histories and refresh the hourly periods they change.
+def merge_noted(spark: SparkSession, state: FeedState, which: str, raw: DataFrame, period: int = PERIOD_SECONDS,
+                tz: str = TIME_ZONE) -> None:
+    """Merge raw daily rows into a history, after noting the hours of the arrivals that this can change.
+
+    Stop times change the hours in which their keys had an arrival, and those of their own arrivals: a merge keeps the
+    latest time. Trips new to the history bring in the stop times that were merged earlier without a trip.
+    """
+    def note(arrivals: DataFrame) -> None:
+        arrivals.where(F.col("arrival_time").isNotNull()).select(
+            "trip_uid", "stop_id", period_start(epoch("arrival_time"), period).alias(HOUR)
+        ).write.mode("append").parquet(f"{state.folder}/pending_refresh")
+
+    stops, trips = read_if_present(spark, state.stop_history), read_if_present(spark, state.trip_history)
+    if (trips if which == "trip" else stops) is None:
+        spark.createDataFrame([(None, None, None)], PENDING).write.mode("append").parquet(f"{state.folder}/pending_refresh")
+        merge_raw(spark, state, which, raw, tz)
+        return
+    batch, known = materialize(dedup_batch(which, raw, tz)), None
+    if which == "stop":
+        known = materialize(stored_rows(stops, which, batch).select("trip_uid", "stop_id", "arrival_time", FIRST_BATCH))
+        note(known.drop(FIRST_BATCH).unionByName(batch.select("trip_uid", "stop_id", "arrival_time")))
+    elif stops is not None:
+        added = batch.select("trip_uid").join(trips.select("trip_uid"), "trip_uid", "left_anti")
+        note(stops.join(added, "trip_uid", "left_semi"))
+    merge_batch(spark, state, which, batch, known)
+
 
-    The arrivals the merge can move are located in the state before and after
-    it; the ones before are computed (and kept) before the histories are
-    rewritten.  Trips new to the history bring in stop times that were merged
-    earlier without a trip.  All this is noted in a table before the merge and
-    cleared after the refresh, so a run that stops in between is made up for by the next.
+def refresh_noted(spark: SparkSession, state: FeedState, dimension: DataFrame, hourly_path: str, period: int = PERIOD_SECONDS,
+                  max_gap: int = MAX_GAP_SECONDS, tz: str = TIME_ZONE) -> None:
+    """Bring the stored hourly table up to date with all merges since the last refresh.
+
+    After the first load of a history, or without a table, it is built whole.
     """
-    from headway.plans.catch_up import dedup_batch, merge_batch, read_if_present
-
-    old_trips = read_if_present(spark, state.trip_history)
-    old_stops = read_if_present(spark, state.stop_history)
-    trip_batch = materialize(dedup_batch("trip", trips_raw, tz)) if trips_raw is not None else None
-    stop_batch = materialize(dedup_batch("stop", stops_raw, tz)) if stops_raw is not None else None
-    stop_keys = added = None
-    if stop_batch is not None:
-        stop_keys = materialize(stop_batch.select("trip_uid", "stop_id").where(
-            F.col("trip_uid").isNotNull() & F.col("stop_id").isNotNull()).distinct())
-    if trip_batch is not None:
-        added = trip_batch.select("trip_uid").where(F.col("trip_uid").isNotNull()).distinct()
-        if old_trips is not None:
-            added = added.join(old_trips.select("trip_uid"), "trip_uid", "left_anti")
-        added = materialize(added)
-    before = touched_hours(stop_keys, None, old_stops, old_trips, dimension, period)
     pending = f"{state.folder}/pending_refresh"
-    for kind, rows in (("stop", stop_keys), ("trip", added), ("hour", before)):
-        if rows is not None:
-            (rows.select(F.lit(kind).alias("kind"), *[F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c) for c, t in (
-                ("trip_uid", "string"), ("stop_id", "string"), ("route_id", "string"), (HOUR, "long"))])
-             .write.mode("append").parquet(pending))
-    if trip_batch is not None:
-        merge_batch(spark, state, "trip", trip_batch)
-    if stop_batch is not None:
-        merge_batch(spark, state, "stop", stop_batch)
-    new_trips = read_if_present(spark, state.trip_history)
-    new_stops = read_if_present(spark, state.stop_history)
-    if new_stops is None or new_trips is None:
+    stops, trips = read_if_present(spark, state.stop_history), read_if_present(spark, state.trip_history)
+    if stops is None or trips is None or not path_exists(spark, pending):
         return
     noted = spark.read.schema(PENDING).parquet(pending)
-    after = touched_hours(noted.where("kind = 'stop'").select("trip_uid", "stop_id").distinct(),
-                          noted.where("kind = 'trip'").select("trip_uid").distinct(), new_stops, new_trips, dimension, period)
-    hours = noted.where("kind = 'hour'").select(*SERIES_KEYS, HOUR).unionByName(after)
-    refresh_hourly(spark, hourly_path, hours.distinct(), new_stops, new_trips, dimension, period, max_gap, tz)
+    if noted.isEmpty():
+        return
+    finish_replacement(spark, hourly_path)
+    if not table_exists(spark, hourly_path) or not noted.where(F.col(HOUR).isNull()).isEmpty():
+        write_hourly(waits.hourly_waits(arr.enrich_arrivals(stops, trips, dimension), period=period, max_gap=max_gap, tz=tz), hourly_path)
+    else:
+        touched = noted.join(trips.select("trip_uid", "route_id"), "trip_uid").select(*SERIES_KEYS, HOUR).distinct()
+        refresh_hourly(spark, hourly_path, touched, stops, trips, dimension, period, max_gap, tz)
     spark.createDataFrame([], PENDING).write.mode("overwrite").parquet(pending)
+
+
+def apply_batch(spark: SparkSession, state: FeedState, dimension: DataFrame, hourly_path: str,
+                trips_raw: DataFrame | None = None, stops_raw: DataFrame | None = None,
+                period: int = PERIOD_SECONDS, max_gap: int = MAX_GAP_SECONDS, tz: str = TIME_ZONE) -> None:
+    """Merge raw daily rows into the histories and refresh the hourly periods they change.
+
+    What a merge can change is noted in a table before it and cleared after the refresh, so a run that stops in
+    between is made up for by the next.
+    """
+    for which, raw in (("trip", trips_raw), ("stop", stops_raw)):
+        if raw is not None:
+            merge_noted(spark, state, which, raw, period, tz)
+    refresh_noted(spark, state, dimension, hourly_path, period, max_gap, tz)

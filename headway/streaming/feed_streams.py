@@ -1,8 +1,9 @@
 """Structured Streaming ingestion of the daily feed files.
 
 Daily files land in a folder per feed; a file stream per feed picks up new
-files, and ``foreachBatch`` merges each micro-batch into the stored history
-(and, when asked, refreshes the hourly periods it changes).  The stream's
+files, and ``foreachBatch`` merges each micro-batch into the stored history.
+Tables made from both histories are brought up to date once, after all files of
+a run are merged; what they still lack is noted until then.  The stream's
 checkpoint records which files were processed, so a stopped stream resumes
 where it left off.  A micro-batch replayed after a failure is merged again
 harmlessly: the merge is idempotent.
@@ -26,11 +27,11 @@ from pyspark.sql.streaming.readwriter import DataStreamReader
 from headway.config import TIME_ZONE
 from headway.operators.arrivals import enrich_arrivals
 from headway.operators.episodes import platform_silences
-from headway.plans.catch_up import FeedState, dedup_batch, merge_batch
-from headway.plans.refresh import apply_batch, read_hourly
+from headway.plans.catch_up import FeedState, merge_raw
+from headway.plans.refresh import merge_noted, read_hourly, refresh_noted
 from headway.schemas import FEED_STOP_TIMES, FEED_TRIPS, HOURLY_TABLE
 from headway.sources.feed_files import DATE_PATTERN, read_feed_csv
-from headway.sources.sinks import create_table_if_missing, materialize, path_exists, read_if_present, replace_table
+from headway.sources.sinks import create_table_if_missing, path_exists, read_if_present, read_text, replace_table, write_text
 
 SCHEMAS = {"trip": FEED_TRIPS, "stop": FEED_STOP_TIMES}
 WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
@@ -62,37 +63,34 @@ def batch_rows(which: str, batch: DataFrame, fmt: str) -> DataFrame:
 def run_feed_streams(spark: SparkSession, landings: dict[str, str], folder: str, checkpoints: str,
                      dimension: DataFrame | None = None, hourly_path: str | None = None, fmt: str = "parquet",
                      files_per_trigger: int | None = None, tz: str = TIME_ZONE,
-                     after_merge: Callable[[SparkSession, FeedState], None] | None = None) -> FeedState:
+                     before_merge: Callable[[SparkSession], None] | None = None) -> FeedState:
     """Process every file now in the landing folders and stop (``availableNow``).
 
     ``landings`` maps ``"trip"`` and/or ``"stop"`` to a landing folder.
     ``files_per_trigger`` caps the files per micro-batch (one daily file per
     batch when set to 1); by default a run takes all files present.  With
-    ``hourly_path`` and ``dimension``, each merged batch also refreshes the
-    stored hourly table.  Run it again later to pick up newer files.
+    ``hourly_path`` and ``dimension``, the stored hourly table is then refreshed for
+    all merged batches together.  Run it again later to pick up newer files.
 
-    ``after_merge`` is called after every merge, before its files count as processed.
+    ``before_merge`` is called before every merge.
 
     A history that is gone although its stream has taken files before is loaded again from all
     landed files first; the stream wouldn't return to them.
     """
     state = FeedState(folder)
     lock = threading.Lock()
-    if hourly_path is not None:
-        create_table_if_missing(spark, hourly_path, HOURLY_TABLE, ["arrival_date"])
 
     def handler(which: str):
         def handle(batch: DataFrame, batch_id: int) -> None:
             with lock:
                 session = batch.sparkSession
                 rows = batch_rows(which, batch, fmt)
+                if before_merge is not None:
+                    before_merge(session)
                 if hourly_path is not None:
-                    raw = {"trips_raw" if which == "trip" else "stops_raw": rows}
-                    apply_batch(session, state, dimension, hourly_path, tz=tz, **raw)
+                    merge_noted(session, state, which, rows, tz=tz)
                 else:
-                    merge_batch(session, state, which, materialize(dedup_batch(which, rows, tz)))
-                if after_merge is not None:
-                    after_merge(session, state)
+                    merge_raw(session, state, which, rows, tz)
         return handle
 
     for which, landing in landings.items():
@@ -110,6 +108,9 @@ def run_feed_streams(spark: SparkSession, landings: dict[str, str], folder: str,
         running.append(query)
     for query in running:
         query.awaitTermination()
+    if hourly_path is not None:
+        refresh_noted(spark, state, dimension, hourly_path, tz=tz)
+        create_table_if_missing(spark, hourly_path, HOURLY_TABLE, ["arrival_date"])
     return state
 
 
@@ -125,16 +126,18 @@ def stream_silence_alerts(spark: SparkSession, landings: dict[str, str], folder:
                           fmt: str = "parquet", files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for platforms where no train comes, kept current from both feed streams; returns the table.
 
-    After every merged batch the alerts are worked out from the histories and replaced as a whole: silences that still
-    last are open alerts, and those that a correction disproves vanish or change. A batch counts as processed only after that,
-    so a restart after a stop repeats it, and alerts are neither lost nor doubled.
+    When all new files are merged, the alerts are worked out from the histories and replaced as a whole: silences that still
+    last are open alerts, and those that a correction disproves vanish or change. A note beside the table says that it is out of
+    date from before the first merge until then, so a restart after a stop makes up for it, and alerts are neither lost nor doubled.
     """
     path = f"{folder.rstrip('/')}/silence_alerts"
-
-    def publish(session: SparkSession, state: FeedState) -> None:
-        stops, trips = read_if_present(session, state.stop_history), read_if_present(session, state.trip_history)
-        if stops is not None and trips is not None:
+    state = run_feed_streams(spark, landings, folder, checkpoints, fmt=fmt, files_per_trigger=files_per_trigger,
+                             before_merge=lambda session: write_text(session, f"{path}.outdated", "yes"))
+    stops, trips = read_if_present(spark, state.stop_history), read_if_present(spark, state.trip_history)
+    if stops is not None and trips is not None and read_text(spark, f"{path}.outdated"):
+        try:
             replace_table(platform_silences(enrich_arrivals(stops, trips, dimension)), path)
-
-    run_feed_streams(spark, landings, folder, checkpoints, fmt=fmt, files_per_trigger=files_per_trigger, after_merge=publish)
+        except Exception as error:
+            raise RuntimeError(f"the files are merged, but their alerts are still missing: {error!r}") from error
+        write_text(spark, f"{path}.outdated", "")
     return spark.read.parquet(path)

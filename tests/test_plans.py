@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from headway import queries
 from headway.config import prepare_session
-from headway.operators import arrivals
+from headway.operators import arrivals, ingest
 from headway.plans import build
 from headway.plans.catch_up import dedup_batch
 from headway.sources.tables import read_table
@@ -105,6 +105,14 @@ def test_history_build_sorts_once(spark, sf001, which):
     assert len(re.findall(r"[-:] Sort \[", _plan(frame))) == 1
 
 
+@pytest.mark.parametrize("which,table", [("trip", "feed_trips"), ("stop", "feed_stop_times")])
+def test_upsert_sorts_once(spark, sf001, which, table):
+    upsert = ingest.upsert_trips if which == "trip" else ingest.upsert_stop_times
+    batch = dedup_batch(which, read_table(spark, sf001, table)).localCheckpoint()
+    plan = _plan(upsert(batch.withColumnRenamed("feed_date", "first_feed_date"), batch))
+    assert len(re.findall(r"[-:] Sort \[", plan)) == 1
+
+
 @pytest.mark.parametrize("which,table", [("trip", "feed_trips"), ("stop", "feed_stop_times")])
 def test_daily_rows_are_dealt_before_they_are_compared(spark, sf001, which, table):
     plan = _plan(dedup_batch(which, read_table(spark, sf001, table)))

@@ -17,6 +17,7 @@ from headway.plans.catch_up import FeedState, dedup_batch, merge_batch
 from headway.schemas import FEED_STOP_TIMES, FEED_TRIPS, HOURLY_TABLE
 from headway.sources import sinks
 from headway.sources.sinks import create_table_if_missing, materialize, read_if_present
+from headway.streaming import feed_streams
 from headway.streaming.feed_streams import run_feed_streams
 
 EVENING = int(dt.datetime(2024, 11, 6, 4, 30, tzinfo=dt.timezone.utc).timestamp())  # 23:30 in New York
@@ -191,3 +192,24 @@ def test_mixed_period_lengths_fail_for_any_columns(spark):
     for use in (mixed, mixed.select("k"), mixed.select("periods")):
         with pytest.raises(Exception, match="mixes period lengths"):
             use.count()
+
+
+@pytest.mark.parametrize("table", ["hourly", "alerts"])
+def test_tables_of_both_feeds_are_updated_once_a_run(spark, monkeypatch, tables, table):
+    _, dimension, _, _ = tables
+    base = run_dir(spark, "once")
+    landings = {kind: f"{base}/landing/{kind}" for kind in ("trip", "stop")}
+    state, calls = FeedState(f"{base}/state"), []
+    module, name = (refresh, "refresh_hourly") if table == "hourly" else (feed_streams, "platform_silences")
+    real = getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *args, **more: calls.append(1) or real(*args, **more))
+    stream = feed_streams.stream_hourly if table == "hourly" else feed_streams.stream_silence_alerts
+    for days in (DAY[:2], DAY[2:]):
+        for kind, rows in zip(landings, one_trip_a_day(spark, DAY)):
+            rows.where(rows.feed_date.isin(days)).coalesce(1).write.mode("append").parquet(landings[kind])
+        calls.clear()
+        found = stream(spark, landings, state.folder, f"{base}/checkpoints", dimension)
+    assert len(calls) == 1
+    arrivals = arr.enrich_arrivals(read_if_present(spark, state.stop_history), read_if_present(spark, state.trip_history), dimension)
+    rebuilt = waits.hourly_waits(arrivals) if table == "hourly" else real(arrivals)
+    assert sorted(map(str, found.collect())) == sorted(map(str, rebuilt.collect()))
